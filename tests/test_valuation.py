@@ -28,3 +28,42 @@ def test_trades_usd_value(spark, duck, scale):
     con = duck(root)
     assert_same_rows(marts.trades_usd_value(spark, root), con, VALUED_SQL)
     assert_same_rows(marts.net_holdings(spark, root), con, NET_HOLDINGS_SQL.format(valued=VALUED_SQL))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_coverage_monitors(spark, duck, scale):
+    from tradeloom.operators.coverage import PRICE_HOUR_GAPS_SQL, UNPRICED_TRADE_SHARE_SQL
+    from tradeloom.plans import prices
+
+    root = data_dir(scale)
+    con = duck(root)
+    assert_same_rows(marts.unpriced_trade_share(spark, root), con, UNPRICED_TRADE_SHARE_SQL.format(valued=VALUED_SQL))
+    assert_same_rows(prices.price_hour_gaps(spark, root), con, PRICE_HOUR_GAPS_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_monitors_within_bounds(spark, duck, scale):
+    import math
+
+    root = data_dir(scale)
+    con = duck(root)
+    lags = con.sql(
+        f"SELECT coin, list(price_lag_seconds::DOUBLE ORDER BY price_lag_seconds) AS l FROM ({VALUED_SQL}) "
+        "WHERE price_usd IS NOT NULL GROUP BY coin"
+    ).fetchall()
+    got = {r["coin"]: r for r in marts.approx_lag_quantiles(spark, root).collect()}
+    assert set(got) == {c for c, _ in lags}
+    for coin, values in lags:
+        n = len(values)
+        assert got[coin]["n"] == n
+        for p, name in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            exact = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got[coin][name]]
+            assert ranks and min(abs(r - exact) for r in ranks) <= max(1, 0.01 * n)
+    exact_users = dict(con.sql(
+        f"SELECT CAST(trade_time AS DATE), count(DISTINCT user_id) FROM ({STAGE_TRADES_SQL}) GROUP BY 1"
+    ).fetchall())
+    est = marts.approx_daily_active_users(spark, root).collect()
+    assert {r["trade_date"] for r in est} == set(exact_users)
+    within = sum(abs(r["users"] - exact_users[r["trade_date"]]) <= 0.02 * exact_users[r["trade_date"]] for r in est)
+    assert within >= 0.95 * len(est)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators import constraints, staging, valuation
+from tradeloom.operators import constraints, coverage, staging, valuation
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import read_table, table_path
 
@@ -115,3 +115,18 @@ def not_null_profile(spark: SparkSession, root: str) -> DataFrame:
 def accepted_values_violations(spark: SparkSession, root: str) -> DataFrame:
     """Staged coins and sides outside the accepted lists, with counts."""
     return constraints.accepted_values_report(staged_trades(spark, root))
+
+
+def unpriced_trade_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin and trade date, the share of staged trades left without a price."""
+    return coverage.unpriced_trade_share(trades_usd_value(spark, root))
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per coin, approximate quantiles of the trade-to-price distance."""
+    return coverage.approx_lag_quantiles(trades_usd_value(spark, root))
+
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per trade date, trades and an estimate of distinct trading users."""
+    return coverage.approx_daily_active_users(staged_trades(spark, root))
