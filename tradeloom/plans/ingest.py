@@ -40,38 +40,49 @@ class LoadResult:
     raw: DataFrame  # the raw trade table after the reload
 
 
-def stamp(spark: SparkSession, lines: DataFrame, raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Stamped ids and ingest time for every data line (not persisted)."""
-    top = raw.agg(F.max("id")).first()[0] or 0
-    return trade_files.stamp_ids(lines, int(top), as_of)
+def highest_id(raw: DataFrame) -> int:
+    """The highest id in the raw table (0 when empty); one number to the driver."""
+    return int(raw.agg(F.max("id")).first()[0] or 0)
 
 
-def stage_landed(spark: SparkSession, lines: DataFrame, raw: DataFrame, as_of: dt.datetime, out: str) -> DataFrame:
-    """Conform every landed data line, stamp it, and persist the result.
+def stage_landed(spark: SparkSession, lines: DataFrame, id_base: int, as_of: dt.datetime, out: str) -> DataFrame:
+    """Conform every landed data line, stamp ids above ``id_base``, and persist.
 
     Persisting fixes the ids, so grading, loading and checking all see the
     same rows even if a task is re-run.
     """
     conformed = trade_files.conform_trade_rows(trade_files.read_trade_files(lines))
-    ids = stamp(spark, lines, raw, as_of).select("path", "line_no", "id", "ingested_at")
+    ids = trade_files.stamp_ids(lines, id_base, as_of).select("path", "line_no", "id", "ingested_at")
     staged = conformed.join(ids, ["path", "line_no"], "left")
     staged.write.mode("overwrite").parquet(f"{out}/landed_rows.parquet")
     return spark.read.parquet(f"{out}/landed_rows.parquet")
 
 
-def load_landed(wh: Warehouse, lines: DataFrame, as_of: dt.datetime = INGEST_AS_OF) -> LoadResult:
-    """Load all landed files into ``raw_trades``, replacing each accepted batch."""
+def load_landed(
+    wh: Warehouse,
+    lines: DataFrame,
+    as_of: dt.datetime = INGEST_AS_OF,
+    id_base: int | None = None,
+    work: str | None = None,
+) -> LoadResult:
+    """Load all landed files into ``raw_trades``, replacing each accepted batch.
+
+    Rejected batches keep their earlier rows; their lines go to ``quarantine``
+    with the reasons.  ``work`` is the folder for this load's intermediate
+    tables (the warehouse root by default).
+    """
     spark = wh.spark
+    work = work or wh.root
     raw = wh.table("raw_trades")
-    staged = stage_landed(spark, lines, raw, as_of, wh.root)
+    staged = stage_landed(spark, lines, highest_id(raw) if id_base is None else id_base, as_of, work)
     grades = trade_files.contract_violations(lines, staged)
-    grades.write.mode("overwrite").parquet(f"{wh.root}/batch_grades.parquet")
-    grades = spark.read.parquet(f"{wh.root}/batch_grades.parquet")
+    grades.write.mode("overwrite").parquet(f"{work}/batch_grades.parquet")
+    grades = spark.read.parquet(f"{work}/batch_grades.parquet")
 
     accepted = grades.where("accepted").select("path", "source_file")
     rejected = grades.where(~F.col("accepted"))
     staged.join(rejected.select("path", "reasons"), "path").write.mode("overwrite").parquet(
-        f"{wh.root}/quarantine.parquet"
+        f"{work}/quarantine.parquet"
     )
 
     loaded = staged.join(accepted.select("path"), "path", "left_semi").select(
@@ -236,7 +247,7 @@ def stamp_trade_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids rising in file order above every raw id, plus the ingest time."""
     lines, _ = _inputs(spark, root)
     wh = _warehouse(spark, root, "stamp")
-    staged = stage_landed(spark, lines, wh.table("raw_trades"), INGEST_AS_OF, wh.root)
+    staged = stage_landed(spark, lines, highest_id(wh.table("raw_trades")), INGEST_AS_OF, wh.root)
     return staged.select("source_file", "line_no", "id", "ingested_at")
 
 
