@@ -32,9 +32,11 @@ def stage_trades(raw: DataFrame) -> DataFrame:
 
 
 def valid_prices(raw: DataFrame) -> DataFrame:
-    """Prices with a cleaned coin and a positive price (NULL prices are invalid)."""
+    """Prices with a cleaned coin, a time and a positive price (NULL prices are invalid)."""
     coin = F.upper(F.trim("coin"))
-    return raw.where(coin.isNotNull() & (F.col("price_usd") > 0)).withColumn("coin", coin)
+    return raw.where(coin.isNotNull() & F.col("fetched_at").isNotNull() & (F.col("price_usd") > 0)).withColumn(
+        "coin", coin
+    )
 
 
 def latest_per_bucket(
@@ -56,9 +58,12 @@ def latest_per_bucket(
     )
 
 
-def staged_prices(raw_prices: DataFrame) -> DataFrame:
-    """The staged price view: valid prices, latest per coin and clock hour."""
-    return latest_per_bucket(valid_prices(raw_prices), ["coin"], "fetched_at", ["id"]).select(
+def staged_prices(raw_prices: DataFrame, tie_breakers: tuple[str, ...] = ("id",)) -> DataFrame:
+    """The staged price view: valid prices, latest per coin and clock hour.
+
+    Ties on time go to the highest value of each tie breaker in turn.
+    """
+    return latest_per_bucket(valid_prices(raw_prices), ["coin"], "fetched_at", list(tie_breakers)).select(
         "id", "coin", "price_usd", "fetched_at", "source"
     )
 
