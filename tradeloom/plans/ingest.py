@@ -314,3 +314,27 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def schema_diff(spark: SparkSession, root: str) -> DataFrame:
     lines, _ = _inputs(spark, root)
     return trade_files.schema_diff(lines, read_table(spark, root, "expected_schemas"))
+
+
+# Registry rows the loader's own columns need; existing rows win.
+REGISTRY_AS_OF = dt.datetime(2024, 6, 12, 6, 0, 0)
+
+
+def register_schema(wh: Warehouse, entries: list[tuple[str, str, str, bool]], as_of: dt.datetime = REGISTRY_AS_OF) -> DataFrame:
+    """Insert-if-absent into the schema registry; returns the whole registry."""
+    registry = wh.table("expected_schemas")
+    new = wh.spark.createDataFrame(
+        entries, "table_name string, column_name string, data_type string, is_nullable boolean"
+    ).withColumn("updated_at", ntz(as_of))
+    added = trade_files.missing_registry_entries(registry, new).select(*registry.columns)
+    path = f"{wh.root}/registry_additions.parquet"
+    added.write.mode("overwrite").parquet(path)
+    wh.append("expected_schemas", wh.spark.read.parquet(path))
+    return wh.table("expected_schemas")
+
+
+def register_schema_entries(spark: SparkSession, root: str) -> DataFrame:
+    """The registry after adding the loader's column entries where absent."""
+    from tradeloom.schemas import LOADER_REGISTRY_ENTRIES
+
+    return register_schema(_warehouse(spark, root, "registry"), list(LOADER_REGISTRY_ENTRIES))

@@ -238,3 +238,8 @@ def schema_diff(lines: DataFrame, registry: DataFrame, table: str = "raw.trades"
         )
     )
     return missing.unionByName(extra)
+
+
+def missing_registry_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
+    """Entries whose (table_name, column_name) the registry does not hold yet."""
+    return entries.join(registry.select("table_name", "column_name"), ["table_name", "column_name"], "left_anti")
