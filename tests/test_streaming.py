@@ -16,10 +16,25 @@ from tradeloom.streaming import check_failures, hourly_prices, trade_files, trad
 
 
 def _split_table(spark, src_root: str, name: str, parts: int, order: str) -> str:
-    """Copy a table into a folder of several files, in ``order``, for a multi-batch stream."""
+    """Copy a table into a folder of several files landed one after another in ``order``.
+
+    A file stream takes files in landing order, so each file is written (and
+    timestamped) after the previous one.
+    """
+    import time
+
     root = tempfile.mkdtemp(prefix="tradeloom-stream-src-")
     df = spark.read.parquet(f"{src_root}/{name}.parquet")
-    df.repartitionByRange(parts, order).sortWithinPartitions(order).write.parquet(f"{root}/{name}.parquet")
+    bounds = df.approxQuantile(order, [i / parts for i in range(1, parts)], 0.0)
+    edges = [None, *bounds, None]
+    for lo, hi in zip(edges, edges[1:]):
+        part = df
+        if lo is not None:
+            part = part.where(F.col(order) > lo)
+        if hi is not None:
+            part = part.where(F.col(order) <= hi)
+        part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+        time.sleep(1.1)
     for other in ("coin_ids", "raw_prices", "expected_files", "raw_trades"):
         if other != name and os.path.exists(f"{src_root}/{other}.parquet"):
             spark.read.parquet(f"{src_root}/{other}.parquet").write.parquet(f"{root}/{other}.parquet")

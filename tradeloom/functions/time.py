@@ -1,8 +1,10 @@
 """Time arithmetic on ``timestamp_ntz`` columns that ignores the session time zone.
 
 Trade and price times are UTC wall-clock values without a zone.  Spark's
-``date_trunc`` and ``unix_micros`` go through the session zone, so these helpers
-use field extraction and ``timestamp_diff`` instead, which read the wall clock.
+``date_trunc``, ``timestamp_diff``, ``unix_micros`` and ``date_format`` go
+through the session zone, which shifts values around daylight-saving changes.
+These helpers only use field extraction, date arithmetic and casts, which
+read the wall clock as it is.
 """
 
 from __future__ import annotations
@@ -29,12 +31,16 @@ def epoch_ntz() -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp (bigint)."""
-    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts).cast("timestamp_ntz"))
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit(EPOCH.date())).cast("bigint")
+    whole = days * 86_400 + F.hour(c).cast("bigint") * 3_600 + F.minute(c).cast("bigint") * 60
+    fraction = (F.extract(F.lit("SECOND"), c) * MICROS_PER_SECOND).cast("bigint")
+    return whole * MICROS_PER_SECOND + fraction
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """``end - start`` in microseconds (bigint, signed)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -51,8 +57,13 @@ def day_of(ts: Column | str) -> Column:
 
 
 def iso_date(c: Column | str) -> Column:
-    """A date or timestamp written ``yyyy-MM-dd``."""
-    return F.date_format(_col(c), "yyyy-MM-dd")
+    """A date or wall-clock timestamp written ``yyyy-MM-dd``."""
+    return F.to_date(_col(c)).cast("string")
+
+
+def iso_timestamp(c: Column | str) -> Column:
+    """A wall-clock timestamp written ``yyyy-MM-dd HH:mm:ss`` (fraction dropped)."""
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def seconds_from_micros(micros: Column) -> Column:

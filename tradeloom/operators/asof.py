@@ -3,25 +3,47 @@
 Spark has no as-of join, and a join on the key alone compares every trade with
 every price of its coin (four coins, so four huge groups).  Instead time is cut
 into buckets twice the tolerance wide.  Each right row is copied into the (at
-most two) buckets its +/- tolerance range touches, each left row keeps its one
-bucket, and the two meet in an ordinary equi-join on (key, bucket) with the
-inclusive range as a residual filter.  The best candidate per left row is then
-picked with ``row_number() = 1`` over a window whose partition keys include the
-join keys, so it reuses the join's shuffle.
+most two) buckets its +/- tolerance range touches, and the right rows of one
+(key, bucket) are gathered into a small candidate array.  Left rows keep their
+one bucket and meet the arrays in an ordinary equi-join on (key, bucket); the
+nearest candidate is then picked per row with array functions.  The large side
+is shuffled at most once (not at all when the arrays are broadcast) and never
+sorted.
+
+A candidate array holds the right rows of one key within two tolerances of
+time, so its size is bounded by how densely the right side is sampled in
+time, not by the data volume.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.time import MICROS_PER_SECOND, epoch_micros, micros_between
+from tradeloom.functions.time import MICROS_PER_SECOND, epoch_micros
 
 DISTANCE = "_distance_us"
 
 
+def candidate_buckets(
+    right: DataFrame, by: Sequence[str], right_on: str, tol: int, width: int, fields: Sequence[str]
+) -> DataFrame:
+    """Right rows gathered per (key, bucket) into arrays of candidate structs."""
+    us = epoch_micros(right_on)
+    spread = right.select(
+        *[F.col(c).alias(f"_r_{c}") for c in by],
+        F.struct(us.alias("us"), F.col(right_on).alias("time"), *[F.col(c).alias(c) for c in fields]).alias("_cand"),
+        F.explode(
+            F.array_distinct(
+                F.array(F.floor((us - F.lit(tol)) / F.lit(width)), F.floor((us + F.lit(tol)) / F.lit(width)))
+            )
+        ).alias("_r_bucket"),
+    )
+    return spread.groupBy(*[f"_r_{c}" for c in by], "_r_bucket").agg(F.collect_list("_cand").alias("_cands"))
+
+
 def nearest_join(
     left: DataFrame,
     right: DataFrame,
@@ -30,7 +52,6 @@ def nearest_join(
     right_on: str,
     tolerance_seconds: float,
     right_cols: Sequence[str],
-    left_key: str | None = None,
     right_tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Left as-of join, nearest in either direction within an inclusive tolerance.
@@ -39,51 +60,34 @@ def nearest_join(
     right row of the same ``by`` key lies within the tolerance), the matched
     ``right_on`` as ``_match_time`` and the absolute distance in microseconds as
     ``_distance_us``.  Equal distances go to the earlier right time, then to the
-    smallest ``right_tiebreak`` values.  ``left_key`` must identify a left row;
-    without it a row id is generated on the left input.
+    smallest ``right_tiebreak`` values, then to the smallest ``right_cols``.
     """
     tol = int(round(tolerance_seconds * MICROS_PER_SECOND))
     width = 2 * tol if tol > 0 else 1
     by = list(by)
     right_cols = list(right_cols)
+    extra = [c for c in right_tiebreak if c not in right_cols]
+    cands = candidate_buckets(right, by, right_on, tol, width, [*extra, *right_cols])
 
-    if left_key is None:
-        left = left.withColumn("_left_row", F.monotonically_increasing_id())
-        key = "_left_row"
-    else:
-        key = left_key
+    lft = left.withColumn("_left_us", epoch_micros(left_on)).withColumn(
+        "_bucket", F.floor(F.col("_left_us") / F.lit(width))
+    )
+    cond = [F.col(c) == F.col(f"_r_{c}") for c in by]
+    cond.append(F.col("_bucket") == F.col("_r_bucket"))
+    joined = lft.join(cands, on=cond, how="left")
 
-    lft = left.withColumn("_bucket", F.floor(epoch_micros(left_on) / F.lit(width)))
+    order = [*right_tiebreak, *[c for c in right_cols if c not in right_tiebreak]]
 
-    r_us = epoch_micros(right_on)
-    rgt = right.select(
-        *[F.col(c).alias(f"_r_{c}") for c in by],
-        F.col(right_on).alias("_match_time"),
-        *[F.col(c).alias(f"_r_{c}") for c in right_cols],
-        *[F.col(c).alias(f"_rt_{c}") for c in right_tiebreak if c not in right_cols],
-        F.explode(
-            F.array_distinct(
-                F.array(F.floor((r_us - F.lit(tol)) / F.lit(width)), F.floor((r_us + F.lit(tol)) / F.lit(width)))
-            )
-        ).alias("_r_bucket"),
-    )
+    def ranked(c):
+        # Out-of-range candidates become NULL, which array_min skips.
+        d = F.abs(c["us"] - F.col("_left_us"))
+        ranked_c = F.struct(d.alias("d"), c["us"].alias("us"), c["time"].alias("time"), *[c[f].alias(f) for f in order])
+        return F.when(d <= F.lit(tol), ranked_c)
 
-    dist = F.abs(micros_between(F.col(left_on), F.col("_match_time")))
-    cond = [F.col(c) == F.col(f"_r_{c}") for c in by]
-    cond += [F.col("_bucket") == F.col("_r_bucket"), dist <= F.lit(tol)]
-    joined = lft.join(rgt, on=cond, how="left").withColumn(DISTANCE, dist)
-
-    tiebreak = [
-        F.col(f"_r_{c}") if c in right_cols else F.col(f"_rt_{c}") for c in right_tiebreak
-    ]
-    w = Window.partitionBy(*by, "_bucket", key).orderBy(
-        F.col(DISTANCE).asc_nulls_last(), F.col("_match_time").asc_nulls_last(), *tiebreak
-    )
-    best = joined.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-    out_cols = [c for c in left.columns if not (left_key is None and c == "_left_row")]
-    return best.select(
-        *out_cols,
-        *[F.col(f"_r_{c}").alias(c) for c in right_cols],
-        "_match_time",
-        DISTANCE,
+    best = F.array_min(F.transform("_cands", ranked))
+    return joined.select(
+        *left.columns,
+        *[best[c].alias(c) for c in right_cols],
+        best["time"].alias("_match_time"),
+        best["d"].alias(DISTANCE),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions.time import hour_start
@@ -44,17 +44,18 @@ def latest_per_bucket(
 ) -> DataFrame:
     """Keep the latest row per ``keys`` and clock hour of ``ts``, with its original time.
 
-    Ties on ``ts`` go to the highest value of each tie breaker in turn.  Spark
-    plans the ``row_number() = 1`` filter as a ``WindowGroupLimit``, so each task
-    keeps one row per group before the shuffle.
+    Ties on ``ts`` go to the highest value of each tie breaker in turn.  This is
+    a ``max_by`` hash aggregate: every task keeps one row per group before the
+    shuffle, so a busy coin-hour costs no more than a quiet one, and nothing is
+    sorted.
     """
-    order = [F.col(ts).desc()] + [F.col(c).desc() for c in (tie_breakers or [])]
-    w = Window.partitionBy(*keys, "_hour").orderBy(*order)
+    order = F.struct(F.col(ts), *[F.col(c) for c in (tie_breakers or [])])
+    others = [c for c in df.columns if c not in keys]
     return (
-        df.withColumn("_hour", hour_start(ts))
-        .withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .drop("_rn", "_hour")
+        df.groupBy(*keys, hour_start(ts).alias("_hour"))
+        .agg(F.max_by(F.struct(*others), order).alias("_row"))
+        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+        .select(*df.columns)
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import ratio
 from tradeloom.functions.text import base_name, strict_timestamp
-from tradeloom.functions.time import epoch_micros, ntz
+from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks
 from tradeloom.schemas import RAW_TRADES, TRADE_FILE_COLUMNS
 from tradeloom.session import new_run_dir
@@ -134,7 +134,7 @@ def check_batches(
     avg = F.when(peers > 0, (F.lit(total_rows) - own) / peers)
     return base.select(
         F.col("file_name").alias("source_file"),
-        F.date_format("logical_date", "yyyy-MM-dd").alias("date"),
+        iso_date("logical_date").alias("date"),
         rows.cast("bigint").alias("rows"),
         groups.cast("bigint").alias("duplicate_groups"),
         bad_rows.cast("bigint").alias("bad_rows"),

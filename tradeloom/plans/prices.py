@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.time import ntz
+from tradeloom.functions.time import iso_timestamp, ntz
 from tradeloom.plans.ingest import _json, _warehouse
 from tradeloom.operators import staging
 from tradeloom.sources import prices
@@ -34,7 +34,7 @@ def hourly_price_completeness(spark: SparkSession, root: str) -> DataFrame:
 def completeness_log_rows(graded: DataFrame) -> DataFrame:
     """Check-log rows of completeness results, details as JSON."""
     details = _json(
-        F.concat(F.date_format("fetched_at", "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00")).alias("fetched_at"),
+        F.concat(iso_timestamp("fetched_at"), F.lit("+00:00")).alias("fetched_at"),
         F.col("rows_loaded"),
         F.col("expected"),
     )

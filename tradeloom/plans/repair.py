@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.time import ntz
+from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks, incidents, repair, replies, reports
 from tradeloom.plans.ingest import _warehouse
 from tradeloom.sources.warehouse import Warehouse, next_ids
@@ -59,7 +59,7 @@ def policy_actions(decisions: DataFrame, fixes: DataFrame) -> DataFrame:
         "decision",
         F.when(F.col("decision") == "auto_fix", F.col("action_taken")).otherwise(note).alias("action_taken"),
         conf.cast("decimal(5,4)").alias("confidence_score"),
-        F.concat(F.lit("Open issues on "), F.date_format("check_date", "yyyy-MM-dd"), F.lit(": "), issues).alias("diagnosis"),
+        F.concat(F.lit("Open issues on "), iso_date("check_date"), F.lit(": "), issues).alias("diagnosis"),
         F.lit(TRIGGER).alias("trigger_type"),
         F.lit(None).cast("string").alias("human_feedback"),
     )

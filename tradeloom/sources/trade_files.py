@@ -24,7 +24,7 @@ from tradeloom.functions.text import (
     lenient_decimal,
     strict_timestamp,
 )
-from tradeloom.functions.time import ntz
+from tradeloom.functions.time import iso_date, ntz
 from tradeloom.schemas import BOUND_CELLS, MAX_COIN, MAX_SIDE, MAX_USER_ID, TRADE_FILE_COLUMNS
 
 BOUND_COLUMNS = ["source_file", "line_no", *BOUND_CELLS]
@@ -175,7 +175,7 @@ def daily_row_count(expected: DataFrame, lines: DataFrame) -> DataFrame:
     counts = lines.where(F.col("line_no") >= 1).groupBy("path").agg(F.count("*").alias("_n"))
     return expected.join(counts, "path", "left").select(
         F.col("file_name").alias("source_file"),
-        F.date_format("logical_date", "yyyy-MM-dd").alias("date"),
+        iso_date("logical_date").alias("date"),
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("rows_loaded"),
         F.when(F.coalesce("_n", F.lit(0)) > 0, "pass").otherwise("fail").alias("status"),
     )
