@@ -204,38 +204,61 @@ def schema_drift(expected: DataFrame, lines: DataFrame, columns=TRADE_FILE_COLUM
     )
 
 
+# A table's column registry is schema metadata; more entries than this means
+# the registry is not what it should be.
+MAX_REGISTRY_COLUMNS = 10_000
+
+
+def registry_columns(registry: DataFrame, table: str) -> list[tuple[str, str, bool]]:
+    """(column, type, nullable) entries of one table, read once as metadata."""
+    rows = (
+        registry.where(F.col("table_name") == table)
+        .select("column_name", "data_type", "is_nullable")
+        .dropDuplicates(["column_name"])
+        .limit(MAX_REGISTRY_COLUMNS + 1)
+        .collect()
+    )
+    if len(rows) > MAX_REGISTRY_COLUMNS:
+        raise ValueError(f"registry of {table} lists more than {MAX_REGISTRY_COLUMNS} columns")
+    return [(r["column_name"], r["data_type"], r["is_nullable"]) for r in rows]
+
+
 def schema_diff(lines: DataFrame, registry: DataFrame, table: str = "raw.trades", ignore=None) -> DataFrame:
     """Per landed file: registry columns its header lacks, and unknown header names.
 
-    Every landed file loads into ``table``, so files meet the registry by an
-    equi-join on the table name; header names then meet registry names in an
-    anti join each way.  Missing columns carry their expected type and
-    nullability; the loader's own columns never count as extra.
+    The table's registry entries become literal arrays, so each file's header
+    is compared with them by array functions on the file's own row; no file is
+    paired with registry rows in a join.  Missing columns carry their expected
+    type and nullability; the loader's own columns never count as extra.
     """
     from tradeloom.schemas import LOADER_COLUMNS
 
     ignore = list(ignore if ignore is not None else LOADER_COLUMNS)
-    reg = registry.where(F.col("table_name") == table).select(
-        "table_name", F.col("column_name").alias("_name"), F.col("data_type").alias("expected_type"), "is_nullable"
-    ).dropDuplicates(["table_name", "_name"])
-    files = lines.select(base_name("path").alias("source_file"), F.lit(table).alias("table_name")).distinct()
-    header = file_headers(lines).select(
-        base_name("path").alias("_file"), F.explode(F.array_distinct("raw_names")).alias("_hname")
+    entries = registry_columns(registry, table)
+    known = F.array(*[F.lit(n) for n, _, _ in entries]).cast("array<string>")
+    types = F.create_map(*[x for n, t, _ in entries for x in (F.lit(n), F.lit(t))]) if entries else None
+    nullable = F.create_map(*[x for n, _, b in entries for x in (F.lit(n), F.lit(b))]) if entries else None
+    skip = F.array(*[F.lit(n) for n in ignore]).cast("array<string>")
+    files = lines.select("path").distinct().join(file_headers(lines).select("path", "raw_names"), "path", "left")
+    names = F.coalesce(F.array_distinct("raw_names"), F.array().cast("array<string>"))
+    diffs = files.select(
+        base_name("path").alias("source_file"),
+        F.array_except(known, names).alias("_missing"),
+        F.array_except(F.array_except(names, known), skip).alias("_extra"),
     )
-    expected_per_file = files.join(reg, "table_name")
-    missing = expected_per_file.join(
-        header, (F.col("source_file") == F.col("_file")) & (F.col("_name") == F.col("_hname")), "left_anti"
-    ).select("source_file", F.lit("missing").alias("kind"), F.col("_name").alias("column_name"), "expected_type", "is_nullable")
-    extra = (
-        header.join(reg, F.col("_hname") == F.col("_name"), "left_anti")
-        .where(~F.col("_hname").isin(ignore))
-        .select(
-            F.col("_file").alias("source_file"),
-            F.lit("extra").alias("kind"),
-            F.col("_hname").alias("column_name"),
-            F.lit(None).cast("string").alias("expected_type"),
-            F.lit(None).cast("boolean").alias("is_nullable"),
-        )
+    missing = diffs.select("source_file", F.explode("_missing").alias("column_name")).select(
+        "source_file",
+        F.lit("missing").alias("kind"),
+        "column_name",
+        (F.element_at(types, F.col("column_name")) if types is not None else F.lit(None)).cast("string").alias("expected_type"),
+        (F.element_at(nullable, F.col("column_name")) if nullable is not None else F.lit(None)).cast("boolean").alias("is_nullable"),
+    )
+    extra = diffs.select("source_file", F.explode("_extra").alias("column_name")).select(
+        "source_file",
+        F.lit("extra").alias("kind"),
+        "column_name",
+        F.lit(None).cast("string").alias("expected_type"),
+        F.lit(None).cast("boolean").alias("is_nullable"),
     )
     return missing.unionByName(extra)
 
