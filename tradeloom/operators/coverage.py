@@ -11,7 +11,7 @@ ONE_HOUR = "INTERVAL 1 HOUR"
 # Relative standard deviation of the distinct-user sketch (HyperLogLog++).
 USERS_RSD = 0.005
 # Rank accuracy of the lag quantile sketch: rank error at most n / accuracy.
-LAG_ACCURACY = 10_000
+LAG_ACCURACY = 1_000
 
 
 def _hours(start, stop):

@@ -338,3 +338,13 @@ def register_schema_entries(spark: SparkSession, root: str) -> DataFrame:
     from tradeloom.schemas import LOADER_REGISTRY_ENTRIES
 
     return register_schema(_warehouse(spark, root, "registry"), list(LOADER_REGISTRY_ENTRIES))
+
+
+def load_landed_files(spark: SparkSession, root: str, landing: str, as_of: dt.datetime = INGEST_AS_OF) -> LoadResult:
+    """Load the trade files found under ``landing`` (CSV on storage) into the warehouse at ``root``."""
+    from tradeloom.sources.landing import read_landed_lines
+
+    work = new_run_dir(spark, "landed")
+    read_landed_lines(spark, landing).write.mode("overwrite").parquet(f"{work}/trade_lines.parquet")
+    lines = spark.read.parquet(f"{work}/trade_lines.parquet")
+    return load_landed(Warehouse(spark, root), lines, as_of, work=work)
