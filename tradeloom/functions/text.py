@@ -38,16 +38,18 @@ def csv_cells(line: Column | str) -> Column:
     """Cells of one CSV line: split on commas outside double quotes, then unquote.
 
     A cell wrapped in double quotes loses them and a doubled quote inside becomes
-    one quote.  Empty cells stay ''.
+    one quote.  Empty cells stay ''.  Lines without any double quote, the usual
+    case, take a plain split, which gives the same cells.
     """
-    parts = F.split(_col(line), _CSV_SEPARATOR, -1)
-    return F.transform(
-        parts,
-        lambda c: F.when(
-            (F.length(c) >= 2) & c.startswith('"') & c.endswith('"'),
-            F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit('""'), F.lit('"')),
-        ).otherwise(c),
+    c = _col(line)
+    quoted = F.transform(
+        F.split(c, _CSV_SEPARATOR, -1),
+        lambda cell: F.when(
+            (F.length(cell) >= 2) & cell.startswith('"') & cell.endswith('"'),
+            F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(cell),
     )
+    return F.when(c.contains('"'), quoted).otherwise(F.split(c, ",", -1))
 
 
 def header_names(line: Column | str) -> Column:
