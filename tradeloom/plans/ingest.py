@@ -52,8 +52,7 @@ def stage_landed(spark: SparkSession, lines: DataFrame, id_base: int, as_of: dt.
     same rows even if a task is re-run.
     """
     conformed = trade_files.conform_trade_rows(trade_files.read_trade_files(lines))
-    ids = trade_files.stamp_ids(lines, id_base, as_of).select("path", "line_no", "id", "ingested_at")
-    staged = conformed.join(ids, ["path", "line_no"], "left")
+    staged = trade_files.with_ids(conformed, trade_files.id_blocks(lines), id_base, as_of)
     staged.write.mode("overwrite").parquet(f"{out}/landed_rows.parquet")
     return spark.read.parquet(f"{out}/landed_rows.parquet")
 
@@ -209,10 +208,13 @@ def check_log_rows(wide: DataFrame, write_time: dt.datetime) -> DataFrame:
 
 
 def append_check_log(wh: Warehouse, log_rows: DataFrame) -> None:
-    """Append check-log rows with fresh ids above the log's current ids."""
+    """Append check-log rows with fresh ids above the log's current ids.
+
+    ``log_rows`` must come from a written table so the ids are stable.
+    """
     log = wh.table("check_results")
     top = log.agg(F.max("id")).first()[0] or 0
-    numbered = next_ids(log_rows, int(top), [F.col("source_file"), F.col("_order")])
+    numbered = next_ids(log_rows, int(top))
     wh.append("check_results", numbered.select(*log.columns))
 
 

@@ -12,7 +12,7 @@ from tradeloom.plans.ingest import _json, _warehouse
 from tradeloom.operators import staging
 from tradeloom.sources import prices
 from tradeloom.sources.tables import read_table
-from tradeloom.sources.warehouse import Warehouse, next_ids
+from tradeloom.sources.warehouse import Warehouse
 
 
 def _inputs(spark: SparkSession, root: str):
@@ -60,10 +60,12 @@ def load_polls(wh: Warehouse, payloads: DataFrame, coin_ids: DataFrame, write_ti
     graded = prices.completeness(payloads, coin_ids, coin_ids.count())
     write_time = write_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     log = wh.table("check_results")
-    log_top = log.agg(F.max("id")).first()[0] or 0
-    entries = next_ids(completeness_log_rows(graded), int(log_top), [F.col("fetch_id")]).withColumn(
-        "timestamp", ntz(write_time)
-    )
+    log_top = int(log.agg(F.max("id")).first()[0] or 0)
+    first_fetch = int(payloads.agg(F.min("fetch_id")).first()[0] or 0)
+    # Fetch ids are unique, so each poll's result gets its own id without any ordering.
+    entries = completeness_log_rows(graded).withColumn(
+        "id", (F.lit(log_top + 1) + F.col("fetch_id") - F.lit(first_fetch)).cast("bigint")
+    ).withColumn("timestamp", ntz(write_time))
     wh.append("check_results", entries.select(*log.columns))
     return rows
 

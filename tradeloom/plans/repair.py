@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.time import iso_date, ntz
@@ -65,11 +65,14 @@ def policy_actions(decisions: DataFrame, fixes: DataFrame) -> DataFrame:
     )
 
 
-def record_actions(wh: Warehouse, actions: DataFrame, write_time: dt.datetime, order: list[Column]) -> DataFrame:
-    """Append one audit row per action and one alert message per audit row."""
+def record_actions(wh: Warehouse, actions: DataFrame, write_time: dt.datetime) -> DataFrame:
+    """Append one audit row per action and one alert message per audit row.
+
+    ``actions`` must come from a written table so the new ids are stable.
+    """
     log = wh.table("agent_actions")
     top = log.agg(F.max("id")).first()[0] or 0
-    audit = next_ids(actions, int(top), order).withColumn("timestamp", ntz(write_time))
+    audit = next_ids(actions, int(top)).withColumn("timestamp", ntz(write_time))
     audit = _persist(wh, audit.select(*log.columns), "new_actions")
     wh.append("agent_actions", audit)
     wh.append("alert_outbox", reports.alert_outbox(audit))
@@ -87,7 +90,7 @@ def triage_and_fix(wh: Warehouse, results: DataFrame, write_time: dt.datetime |
         (F.col("decision") == "auto_fix") & F.array_contains("issues", "duplicate_rows")
     ).select(checks.BATCH)
     remove_batch_duplicates(wh, dup_batches)
-    record_actions(wh, actions, write_time or _now(), [F.col("check_date"), F.col(checks.BATCH)])
+    record_actions(wh, actions, write_time or _now())
     return actions
 
 
@@ -163,7 +166,7 @@ def record_reply_decisions(spark: SparkSession, root: str) -> DataFrame:
     )
     actions = _persist(wh, actions, "reply_actions")
     remove_batch_duplicates(wh, actions.where("_dedup").select(checks.BATCH))
-    record_actions(wh, actions.drop("_dedup"), _now(), [F.col("reply_id")])
+    record_actions(wh, actions.drop("_dedup"), _now())
     return actions.drop("_dedup")
 
 
@@ -215,7 +218,7 @@ def heal_until_stable(spark: SparkSession, root: str, max_rounds: int = 5) -> Da
         results = _persist(wh, raw_batch_results(raw, now), f"round_{round_no}_results")
         log = wh.table("check_results")
         top = log.agg(F.max("id")).first()[0] or 0
-        wh.append("check_results", next_ids(results, int(top), [F.col(checks.BATCH), F.col("check_name")]).select(*log.columns))
+        wh.append("check_results", next_ids(results, int(top)).select(*log.columns))
         decisions = incidents.triage(results.withColumn("id", F.lit(0).cast("bigint"))).where(
             F.col("decision") != incidents.NO_ACTION
         )

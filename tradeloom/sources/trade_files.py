@@ -127,25 +127,33 @@ def contract_violations(lines: DataFrame, conformed: DataFrame) -> DataFrame:
     )
 
 
-def stamp_ids(lines: DataFrame, max_existing_id: Column | int, as_of: dt.datetime) -> DataFrame:
-    """Give each data line an id above ``max_existing_id`` that rises in file order.
+def id_blocks(lines: DataFrame) -> DataFrame:
+    """Per file: the start of its block of ids, laid out in path order.
 
-    Each file gets a block of ids as long as its highest line number, laid out
-    in path order: id = base + block start + line_no.  The ids depend only on
-    the paths and line numbers, never on how the input is split into tasks.
-    The block layout runs over one row per file.
+    Each file gets as many ids as its highest line number.  The layout runs
+    over one row per file (file metadata, not lines).
     """
-    data = lines.where(F.col("line_no") >= 1)
-    blocks = data.groupBy("path").agg(F.max("line_no").alias("_span"))
+    spans = lines.where(F.col("line_no") >= 1).groupBy("path").agg(F.max("line_no").alias("_span"))
     w = Window.partitionBy(F.lit(0)).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_start", F.coalesce(F.sum("_span").over(w), F.lit(0)))
-    base = max_existing_id if isinstance(max_existing_id, Column) else F.lit(max_existing_id)
-    return data.select("path", "line_no").join(blocks.select("path", "_start"), "path").select(
-        base_name("path").alias("source_file"),
-        "line_no",
-        (F.coalesce(base, F.lit(0)).cast("bigint") + F.col("_start") + F.col("line_no")).alias("id"),
-        ntz(as_of).alias("ingested_at"),
-        "path",
+    return spans.select("path", F.coalesce(F.sum("_span").over(w), F.lit(0)).alias("_start"))
+
+
+def with_ids(rows: DataFrame, blocks: DataFrame, base: int, as_of: dt.datetime) -> DataFrame:
+    """Add ``id`` = base + block start + line_no, and ``ingested_at``, to data rows with a path."""
+    return rows.join(blocks, "path", "left").withColumn(
+        "id", (F.lit(base).cast("bigint") + F.col("_start") + F.col("line_no"))
+    ).withColumn("ingested_at", ntz(as_of)).drop("_start")
+
+
+def stamp_ids(lines: DataFrame, max_existing_id: int, as_of: dt.datetime) -> DataFrame:
+    """Give each data line an id above ``max_existing_id`` that rises in file order.
+
+    id = base + block start + line_no.  The ids depend only on the paths and
+    line numbers, never on how the input is split into tasks.
+    """
+    data = lines.where(F.col("line_no") >= 1).select("path", "line_no")
+    return with_ids(data, id_blocks(lines), max_existing_id, as_of).select(
+        base_name("path").alias("source_file"), "line_no", "id", "ingested_at", "path"
     )
 
 

@@ -165,9 +165,28 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {view}")
 
 
-def next_ids(df: DataFrame, start: int, order: list) -> DataFrame:
-    """Number rows from ``start + 1`` in a total ``order``, as a rising id."""
+def dense_index(df: DataFrame) -> DataFrame:
+    """Add ``_index``: 0, 1, 2, ... over the rows, computed without a global sort.
+
+    Each row's position in its task comes from ``monotonically_increasing_id``
+    (task number in the high bits, position in the low bits); per-task row
+    counts, one row per task, give each task its offset.  The input must read
+    the same rows in the same order on every evaluation, as a scan of a
+    written table does.
+    """
+    tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
     from pyspark.sql import Window
 
-    w = Window.partitionBy(F.lit(0)).orderBy(*order)
-    return df.withColumn("id", F.lit(start).cast("bigint") + F.row_number().over(w))
+    counts = tagged.groupBy("_task").agg(F.count("*").alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.partitionBy(F.lit(0)).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (
+        tagged.join(counts, "_task")
+        .withColumn("_index", F.col("_offset") + F.col("_seq") - F.col("_first"))
+        .drop("_task", "_seq", "_n", "_first", "_offset")
+    )
+
+
+def next_ids(df: DataFrame, start: int) -> DataFrame:
+    """Number rows ``start + 1``, ``start + 2``, ... as a new unique id column."""
+    return dense_index(df).withColumn("id", F.lit(start).cast("bigint") + 1 + F.col("_index")).drop("_index")
