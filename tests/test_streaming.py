@@ -84,3 +84,21 @@ def test_trade_file_stream_matches_batch_load(spark, scale):
     assert again.count() == got.count()
     log = trade_files.stream_check_log(spark, out)
     assert log.groupBy("source_file").count().where("count != 5").count() == 0
+
+
+def test_check_failures_stream_resumes_with_new_files(spark):
+    """Stop after part of the log, land the rest, restart: counts equal the batch counts."""
+    import time
+
+    full = spark.read.parquet(f"{data_dir('sf0.01')}/check_results.parquet")
+    src = tempfile.mkdtemp(prefix="tradeloom-stream-src-")
+    out = tempfile.mkdtemp(prefix="tradeloom-stream-out-")
+    cut = full.approxQuantile("id", [0.5], 0.0)[0]
+    full.where(F.col("id") <= cut).coalesce(1).write.parquet(f"{src}/check_results.parquet")
+    first = check_failures.stream_check_failures(spark, src, out)
+    assert first.count() > 0
+    time.sleep(1.1)
+    full.where(F.col("id") > cut).coalesce(1).write.mode("append").parquet(f"{src}/check_results.parquet")
+    final = check_failures.stream_check_failures(spark, src, out)
+    batch = reports.daily_failures(full)
+    assert sorted(rows_of(final)) == sorted(rows_of(batch.select("check_date", "check_name", "failures")))
