@@ -57,10 +57,15 @@ def build_marts(
 
     The staged views are exposed as temporary views; the trade value mart is
     written first and the portfolio mart is computed from the written table, so
-    the nearest join runs once per refresh.
+    the nearest join runs once per refresh.  Staged prices are materialised
+    next to the marts because both marts read them.
     """
     stg_trades = staging.stage_trades(raw_trades)
-    stg_prices = staging.staged_prices(raw_prices)
+    # Staged prices feed both the nearest join and the latest price; they hold
+    # one row per coin and hour, so they are written once and read twice.
+    prices_path = table_path(out_root, "stg_raw_crypto_prices")
+    staging.staged_prices(raw_prices).write.mode("overwrite").parquet(prices_path)
+    stg_prices = spark.read.parquet(prices_path)
     stg_trades.createOrReplaceTempView("stg_raw_trades")
     stg_prices.createOrReplaceTempView("stg_raw_crypto_prices")
 
