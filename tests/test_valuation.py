@@ -67,3 +67,29 @@ def test_approximate_monitors_within_bounds(spark, duck, scale):
     assert {r["trade_date"] for r in est} == set(exact_users)
     within = sum(abs(r["users"] - exact_users[r["trade_date"]]) <= 0.02 * exact_users[r["trade_date"]] for r in est)
     assert within >= 0.95 * len(est)
+
+
+def _model_views(con):
+    from tradeloom.operators.valuation import PORTFOLIO_SQL
+
+    con.execute(f"CREATE VIEW stg_raw_trades AS {STAGE_TRADES_SQL}")
+    con.execute(f"CREATE VIEW stg_raw_crypto_prices AS {STAGED_PRICES_SQL}")
+    con.execute(f"CREATE VIEW fct_trades_usd_value AS {VALUED_SQL}")
+    holdings = NET_HOLDINGS_SQL.format(valued="SELECT * FROM fct_trades_usd_value")
+    portfolio = PORTFOLIO_SQL.format(
+        valued="SELECT * FROM fct_trades_usd_value", holdings=holdings,
+        staged_prices="SELECT * FROM stg_raw_crypto_prices", as_of="2024-06-12 08:00:00",
+    )
+    con.execute(f"CREATE VIEW fct_user_portfolio_value AS {portfolio}")
+    return portfolio
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refresh_marts_and_constraints(spark, duck, scale):
+    from tradeloom.operators.constraints import RUN_CONSTRAINTS_SQL
+
+    root = data_dir(scale)
+    con = duck(root)
+    portfolio = _model_views(con)
+    assert_same_rows(marts.refresh_marts(spark, root), con, portfolio)
+    assert_same_rows(marts.run_constraints(spark, root), con, RUN_CONSTRAINTS_SQL)

@@ -119,3 +119,21 @@ UNION ALL
 SELECT 'side', side, count(*) FROM s
 WHERE side IS NOT NULL AND side NOT IN ('buy','sell') GROUP BY side
 """
+
+
+def _constraint_sql(model: str, column: str, test: str) -> str:
+    if test == "not_null":
+        body = f"SELECT count(*) FROM {model} WHERE {column} IS NULL"
+    elif test == "unique":
+        body = f"SELECT count(*) FROM (SELECT {column} FROM {model} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"
+    else:
+        values = ", ".join(f"'{v}'" for v in ACCEPTED_VALUES[(model, column)])
+        body = f"SELECT count(DISTINCT {column}) FROM {model} WHERE {column} NOT IN ({values})"
+    return (
+        f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, ({body}) AS failures, "
+        f"CASE WHEN ({body}) = 0 THEN 'pass' ELSE 'fail' END AS status"
+    )
+
+
+# The declared constraints as one statement over views named after the models.
+RUN_CONSTRAINTS_SQL = "\nUNION ALL\n".join(_constraint_sql(m, c, t) for m, c, t in CONSTRAINTS)

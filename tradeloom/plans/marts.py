@@ -135,3 +135,26 @@ def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Per trade date, trades and an estimate of distinct trading users."""
     return coverage.approx_daily_active_users(staged_trades(spark, root))
+
+
+def _mart_statements() -> tuple[str, str]:
+    from tradeloom.operators.constraints import RUN_CONSTRAINTS_SQL as constraints_sql
+    from tradeloom.operators.staging import STAGE_TRADES_SQL, STAGED_PRICES_SQL
+    from tradeloom.operators.valuation import NET_HOLDINGS_SQL, PORTFOLIO_SQL, TRADES_USD_VALUE_SQL
+
+    valued = TRADES_USD_VALUE_SQL.format(stage_trades=STAGE_TRADES_SQL, staged_prices=STAGED_PRICES_SQL)
+    portfolio = PORTFOLIO_SQL.format(
+        valued=valued,
+        holdings=NET_HOLDINGS_SQL.format(valued=valued),
+        staged_prices=STAGED_PRICES_SQL,
+        as_of=MART_AS_OF.isoformat(sep=" "),
+    )
+    models = (
+        f"WITH stg_raw_trades AS ({STAGE_TRADES_SQL}), stg_raw_crypto_prices AS ({STAGED_PRICES_SQL}), "
+        f"fct_trades_usd_value AS ({valued}), fct_user_portfolio_value AS ({portfolio})\n"
+    )
+    return portfolio, models + constraints_sql
+
+
+# The portfolio mart and the 20 constraints as DuckDB statements over the raw tables.
+REFRESH_MARTS_SQL, RUN_CONSTRAINTS_SQL = _mart_statements()
