@@ -52,3 +52,14 @@ def test_completeness_grades(spark, scale):
         n = per_fetch.get(r["fetch_id"], 0)
         assert r["rows_loaded"] == n and r["expected"] == n_coins
         assert r["status"] == ("pass" if n == n_coins else "warning" if n > 0 else "fail")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_polls_against_duckdb(spark, duck, scale):
+    from tests.compare import assert_same_rows
+    from tradeloom.sources.prices import HOURLY_PRICE_COMPLETENESS_SQL, PARSE_PRICE_PAYLOADS_SQL
+
+    root = data_dir(scale)
+    con = duck(root)
+    assert_same_rows(prices.parse_price_payloads(spark, root), con, PARSE_PRICE_PAYLOADS_SQL)
+    assert_same_rows(prices.hourly_price_completeness(spark, root), con, HOURLY_PRICE_COMPLETENESS_SQL)

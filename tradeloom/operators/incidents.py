@@ -181,3 +181,13 @@ SELECT check_date, source_file,
        ['no_action', 'auto_fix', 'needs_approval', 'escalate'][coalesce(max(sev) FILTER (WHERE is_open), 0) + 1] AS decision
 FROM r GROUP BY check_date, source_file
 """
+
+BATCH_INCIDENTS_SQL = """
+SELECT CAST(timestamp AS DATE) AS check_date, source_file,
+       list({'id': id, 'check_name': check_name, 'status': status, 'details': details, 'timestamp': timestamp}
+            ORDER BY CASE WHEN status = 'fail' THEN 0 ELSE 1 END, timestamp DESC, id DESC) AS issues,
+       count(*) FILTER (WHERE status = 'fail') AS n_fail,
+       count(*) FILTER (WHERE status = 'warning') AS n_warning
+FROM check_results WHERE status IN ('fail', 'warning') AND timestamp IS NOT NULL
+GROUP BY ALL
+"""

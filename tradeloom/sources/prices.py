@@ -81,3 +81,22 @@ def _by_provider():
     from pyspark.sql import Window
 
     return Window.partitionBy(F.lit(0)).orderBy("provider_id")
+
+
+PARSE_PRICE_PAYLOADS_SQL = """
+WITH p AS (SELECT fetch_id, payload FROM price_payloads
+           WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'),
+v AS (SELECT p.fetch_id, c.symbol AS coin, '$."' || c.provider_id || '".usd' AS usd_path, p.payload
+      FROM p JOIN coin_ids c ON json_exists(p.payload::JSON, '$."' || c.provider_id || '"'))
+SELECT fetch_id, coin, CAST(json_extract_string(payload, usd_path) AS DECIMAL(24,8)) AS price_usd FROM v
+WHERE json_type(payload::JSON, usd_path) IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+  AND CAST(json_extract_string(payload, usd_path) AS DOUBLE) > 0
+"""
+
+HOURLY_PRICE_COMPLETENESS_SQL = f"""
+WITH v AS ({PARSE_PRICE_PAYLOADS_SQL}), n AS (SELECT count(*) AS k FROM coin_ids)
+SELECT p.fetch_id, p.logical_time AS fetched_at, count(v.coin)::INTEGER AS rows_loaded, n.k::INTEGER AS expected,
+       CASE WHEN count(v.coin) = n.k THEN 'pass' WHEN count(v.coin) > 0 THEN 'warning' ELSE 'fail' END AS status
+FROM price_payloads p LEFT JOIN v USING (fetch_id), n
+GROUP BY p.fetch_id, p.logical_time, n.k
+"""

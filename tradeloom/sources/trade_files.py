@@ -274,3 +274,35 @@ def schema_diff(lines: DataFrame, registry: DataFrame, table: str = "raw.trades"
 def missing_registry_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """Entries whose (table_name, column_name) the registry does not hold yet."""
     return entries.join(registry.select("table_name", "column_name"), ["table_name", "column_name"], "left_anti")
+
+
+PROFILE_SOURCE_FILES_SQL = """
+WITH s AS (SELECT path, sum(octet_length(encode(line)) + 1)::BIGINT AS bytes,
+                  count(*) FILTER (WHERE line_no >= 1) AS data_rows,
+                  max(CASE WHEN line_no = 0 THEN regexp_replace(line, '\\r$', '') END) AS header
+           FROM trade_lines GROUP BY path)
+SELECT e.file_name, e.path, s.path IS NOT NULL AS file_exists, s.bytes, s.header, s.data_rows
+FROM expected_files e LEFT JOIN s USING (path)
+"""
+
+DAILY_ROW_COUNT_SQL = """
+SELECT e.file_name AS source_file, strftime(e.logical_date, '%Y-%m-%d') AS date,
+       count(l.line_no)::BIGINT AS rows_loaded,
+       CASE WHEN count(l.line_no) > 0 THEN 'pass' ELSE 'fail' END AS status
+FROM expected_files e LEFT JOIN trade_lines l ON l.path = e.path AND l.line_no >= 1
+GROUP BY e.file_name, e.logical_date
+"""
+
+SCHEMA_DRIFT_SQL = """
+WITH h AS (SELECT path, string_split(regexp_replace(line, '\\r$', ''), ',') AS names
+           FROM trade_lines WHERE line_no = 0),
+d AS (SELECT e.file_name,
+             list_sort(list_distinct(list_filter(['user_id','coin','side','quantity','trade_time'],
+                                                 lambda x: NOT list_contains(coalesce(h.names, []), x)))) AS missing_columns,
+             list_sort(list_distinct(list_filter(coalesce(h.names, []),
+                                                 lambda x: NOT list_contains(['user_id','coin','side','quantity','trade_time'], x)))) AS unexpected_columns
+      FROM expected_files e LEFT JOIN h USING (path))
+SELECT file_name AS source_file, missing_columns, unexpected_columns,
+       CASE WHEN len(missing_columns) > 0 OR len(unexpected_columns) > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM d
+"""
