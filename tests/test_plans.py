@@ -48,3 +48,10 @@ def test_nearest_join_is_an_equi_join(spark):
 def test_display_jobs_use_arrow_batches(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_samples_and_top_k_limit_before_the_shuffle(spark):
+    root = data_dir("sf0.001")
+    samples = _plan(quality.sample_bad_rows(spark, root))
+    assert "WindowGroupLimit" in samples and "Partial" in samples
+    assert "TakeOrderedAndProject" in _plan(quality.recent_actions(spark, root))
