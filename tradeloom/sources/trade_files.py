@@ -25,7 +25,7 @@ from tradeloom.functions.text import (
     strict_timestamp,
 )
 from tradeloom.functions.time import iso_date, ntz
-from tradeloom.schemas import BOUND_CELLS, MAX_COIN, MAX_SIDE, MAX_USER_ID, TRADE_FILE_COLUMNS
+from tradeloom.schemas import BOUND_CELLS, MAX_COIN, MAX_SIDE, MAX_USER_ID, TRADE_FILE_COLUMNS, USER_ALIAS
 
 BOUND_COLUMNS = ["source_file", "line_no", *BOUND_CELLS]
 CONFORMED_COLUMNS = ["source_file", "line_no", "user_id", "coin", "side", "quantity", "raw_quantity", "trade_time"]
@@ -67,18 +67,32 @@ def read_trade_files(lines: DataFrame) -> DataFrame:
     return bound.select(base_name("path").alias("source_file"), "line_no", *cells, "path")
 
 
-def conform_trade_rows(bound: DataFrame) -> DataFrame:
+def resolve_aliases(df: DataFrame, aliases: dict[str, list[str]]) -> DataFrame:
+    """Fill each column from its aliases, row by row, where it is absent or ''.
+
+    ``aliases`` maps a contract column to the header names that may stand in
+    for it, in order of preference.
+    """
+    for column, names in aliases.items():
+        value = F.col(column)
+        for name in names:
+            value = F.when(value.isNotNull() & (value != ""), value).otherwise(F.col(name))
+        df = df.withColumn(column, value)
+    return df
+
+
+def conform_trade_rows(bound: DataFrame, aliases: dict[str, list[str]] | None = None) -> DataFrame:
     """Map header-bound text rows onto the raw trade contract.
 
     ``user_id`` falls back to the uid cell when it is absent or ''; the quantity
     text is kept in ``raw_quantity`` and parsed leniently into ``quantity``.
     No row is dropped and no value is cleaned.
     """
-    user = F.when(F.col("user_id").isNotNull() & (F.col("user_id") != ""), F.col("user_id")).otherwise(F.col("uid"))
-    return bound.select(
+    resolved = resolve_aliases(bound, aliases if aliases is not None else {"user_id": [USER_ALIAS]})
+    return resolved.select(
         "source_file",
         "line_no",
-        user.alias("user_id"),
+        "user_id",
         "coin",
         "side",
         lenient_decimal("quantity").alias("quantity"),
