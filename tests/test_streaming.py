@@ -102,3 +102,31 @@ def test_check_failures_stream_resumes_with_new_files(spark):
     final = check_failures.stream_check_failures(spark, src, out)
     batch = reports.daily_failures(full)
     assert sorted(rows_of(final)) == sorted(rows_of(batch.select("check_date", "check_name", "failures")))
+
+
+def test_trade_file_stream_resumes_with_new_files(spark):
+    """Half of the files land, the stream runs; the rest land, it restarts: all load once."""
+    import time
+
+    root = data_dir("sf0.01")
+    lines = spark.read.parquet(f"{root}/trade_lines.parquet")
+    src = tempfile.mkdtemp(prefix="tradeloom-stream-src-")
+    for name in ("raw_trades", "expected_files"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    paths = sorted(r["path"] for r in lines.select("path").distinct().collect())
+    first, second = paths[: len(paths) // 2], paths[len(paths) // 2:]
+    lines.where(F.col("path").isin(first)).coalesce(1).write.parquet(f"{src}/trade_lines.parquet")
+    out = tempfile.mkdtemp(prefix="tradeloom-stream-out-")
+    trade_files.stream_trade_files(spark, src, out)
+    time.sleep(1.1)
+    lines.where(F.col("path").isin(second)).coalesce(1).write.mode("append").parquet(f"{src}/trade_lines.parquet")
+    got = trade_files.stream_trade_files(spark, src, out)
+
+    want = ingest.load_trade_files(spark, root)
+    cols = [c for c in want.columns if c not in ("id",)]
+    assert sorted(rows_of(got.select(*cols))) == sorted(rows_of(want.select(*cols)))
+    ids = [r["id"] for r in got.select("id").collect()]
+    top = spark.read.parquet(f"{root}/raw_trades.parquet").agg(F.max("id")).first()[0]
+    assert len(ids) == len(set(ids)) and min(ids) > top
+    log = trade_files.stream_check_log(spark, out)
+    assert log.groupBy("source_file").count().where("count != 5").count() == 0
