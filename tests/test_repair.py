@@ -80,3 +80,25 @@ def test_details_reencoding():
     )
     assert reencode_details('{"7day_avg": null, "today": 5, "note": "é"}') == '{"note": "\\u00e9", "today": 5, "7day_avg": null}'
     assert reencode_details(None) == "None"
+
+
+def test_heal_until_stable_converges(spark):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tradeloom.plans import repair as repair_jobs
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    summary = repair_jobs.heal_until_stable(spark, root)
+    rounds = sorted({r["round"] for r in summary.select("round").collect()})
+    fixed_first = {
+        r["source_file"] for r in summary.where((F.col("round") == 1) & (F.col("removed") > 0)).collect()
+    }
+    assert fixed_first, "the first round should remove duplicates"
+    assert rounds == [1, 2]
+    last = summary.where(F.col("round") == 2).collect()
+    assert all(r["removed"] == 0 for r in last)
+    for r in last:
+        if r["source_file"] in fixed_first:
+            assert "duplicate_rows" not in r["issues"]
