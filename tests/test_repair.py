@@ -102,3 +102,31 @@ def test_heal_until_stable_converges(spark):
     for r in last:
         if r["source_file"] in fixed_first:
             assert "duplicate_rows" not in r["issues"]
+
+
+def test_repair_run_writes_fixes_audit_and_alerts(spark):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from tradeloom.operators import checks
+    from tradeloom.plans import repair as repair_jobs
+    from tradeloom.sources.warehouse import Warehouse
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tradeloom-repair-"), snapshot=root, fresh=True)
+    before_actions = wh.table("agent_actions").count()
+    actions = repair_jobs.triage_and_fix(wh, wh.table("check_results"))
+    n = actions.count()
+    assert n > 0 and actions.where(F.col("decision") == "no_action").count() == 0
+    assert wh.table("agent_actions").count() == before_actions + n
+    assert wh.table("alert_outbox").count() == n
+    fixed = [
+        r["source_file"]
+        for r in actions.where((F.col("decision") == "auto_fix") & F.col("action_taken").startswith("Removed")).collect()
+    ]
+    groups = checks.duplicate_groups(wh.table("raw_trades")).where(F.col("source_file").isin(fixed))
+    assert fixed and groups.count() == 0
+    ids = [r["id"] for r in wh.table("agent_actions").select("id").collect()]
+    assert len(ids) == len(set(ids))
