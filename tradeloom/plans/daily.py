@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.time import day_of, ntz
 from tradeloom.operators import constraints
 from tradeloom.plans import ingest, marts, prices, repair
+from tradeloom.plans.common import utc_now
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.warehouse import Warehouse
@@ -23,7 +22,7 @@ def run_day(wh: Warehouse, lines: DataFrame, expected: DataFrame, polls: DataFra
     3. Triage the day's open issues, fix what is safe, write audit rows and alerts.
     4. Rebuild both marts from the repaired raw tables and evaluate the constraints.
     """
-    write_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_time = utc_now()
     result, wide = ingest.run_trade_checks(wh, lines, expected, write_time)
     prices.load_polls(wh, polls, coin_ids, write_time)
 

@@ -12,14 +12,15 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import ratio
-from tradeloom.functions.text import base_name, strict_timestamp
+from tradeloom.functions.text import strict_timestamp
 from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks
-from tradeloom.schemas import RAW_TRADES, TRADE_FILE_COLUMNS
+from tradeloom.plans.common import details_json, fresh_warehouse, utc_now
+from tradeloom.schemas import RAW_TRADES
 from tradeloom.session import new_run_dir
 from tradeloom.sources import trade_files
 from tradeloom.sources.tables import read_table
@@ -159,31 +160,27 @@ def tally(wide: DataFrame) -> DataFrame:
     )
 
 
-def _json(*fields: Column) -> Column:
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-
-
 def check_log_rows(wide: DataFrame, write_time: dt.datetime) -> DataFrame:
     """Five check-log rows per batch with JSON details."""
     avg = F.col("avg")
     has_history = avg.isNotNull() & (avg > 0)
     details = {
-        "daily_row_count": _json(F.col("date"), F.col("rows").alias("rows_loaded")),
-        "schema_drift": _json(F.col("missing_columns"), F.col("unexpected_columns")),
-        "duplicate_rows": _json(
+        "daily_row_count": details_json(F.col("date"), F.col("rows").alias("rows_loaded")),
+        "schema_drift": details_json(F.col("missing_columns"), F.col("unexpected_columns")),
+        "duplicate_rows": details_json(
             F.col("duplicate_groups"),
             F.bround(ratio(F.col("duplicate_groups"), F.greatest("rows", F.lit(1))), 4).alias("ratio"),
         ),
-        "quantity_type_error": _json(F.col("bad_rows")),
+        "quantity_type_error": details_json(F.col("bad_rows")),
         "volume_anomaly": F.when(
             has_history,
-            _json(
+            details_json(
                 F.col("rows").alias("today"),
                 F.bround(avg, 1).alias("7day_avg"),
                 F.bround(ratio(F.col("rows"), avg), 4).alias("ratio"),
             ),
         ).otherwise(
-            _json(
+            details_json(
                 F.col("rows").alias("today"),
                 F.lit(None).cast("double").alias("7day_avg"),
                 F.lit("insufficient history").alias("note"),
@@ -222,10 +219,6 @@ def _inputs(spark: SparkSession, root: str):
     return read_table(spark, root, "trade_lines"), read_table(spark, root, "expected_files")
 
 
-def _warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, label), snapshot=root, fresh=True)
-
-
 def read_trade_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed data lines with cells bound by each file's own header."""
     lines, _ = _inputs(spark, root)
@@ -248,7 +241,7 @@ def trade_contract_violations(spark: SparkSession, root: str) -> DataFrame:
 def stamp_trade_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids rising in file order above every raw id, plus the ingest time."""
     lines, _ = _inputs(spark, root)
-    wh = _warehouse(spark, root, "stamp")
+    wh = fresh_warehouse(spark, root, "stamp")
     staged = stage_landed(spark, lines, highest_id(wh.table("raw_trades")), INGEST_AS_OF, wh.root)
     return staged.select("source_file", "line_no", "id", "ingested_at")
 
@@ -256,14 +249,14 @@ def stamp_trade_ids(spark: SparkSession, root: str) -> DataFrame:
 def load_trade_files(spark: SparkSession, root: str) -> DataFrame:
     """Load every landed file; returns the rows stored for accepted batches."""
     lines, _ = _inputs(spark, root)
-    result = load_landed(_warehouse(spark, root, "load"), lines)
+    result = load_landed(fresh_warehouse(spark, root, "load"), lines)
     return result.loaded.select(*LOADED_COLUMNS)
 
 
 def replace_trade_batches(spark: SparkSession, root: str) -> DataFrame:
     """The whole raw trade table after reloading the landed batches."""
     lines, _ = _inputs(spark, root)
-    return load_landed(_warehouse(spark, root, "replace"), lines).raw
+    return load_landed(fresh_warehouse(spark, root, "replace"), lines).raw
 
 
 def run_trade_checks(wh: Warehouse, lines: DataFrame, expected: DataFrame, write_time: dt.datetime | None = None):
@@ -272,7 +265,7 @@ def run_trade_checks(wh: Warehouse, lines: DataFrame, expected: DataFrame, write
     wide = check_batches(wh, expected, lines, result)
     wide.write.mode("overwrite").parquet(f"{wh.root}/batch_checks.parquet")
     wide = wh.spark.read.parquet(f"{wh.root}/batch_checks.parquet")
-    write_time = write_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_time = write_time or utc_now()
     append_check_log(wh, check_log_rows(wide, write_time))
     return result, wide
 
@@ -280,17 +273,17 @@ def run_trade_checks(wh: Warehouse, lines: DataFrame, expected: DataFrame, write
 def check_trade_batches(spark: SparkSession, root: str) -> DataFrame:
     """Load the landed batches, run the five checks and tally each batch."""
     lines, expected = _inputs(spark, root)
-    _, wide = run_trade_checks(_warehouse(spark, root, "checks"), lines, expected)
+    _, wide = run_trade_checks(fresh_warehouse(spark, root, "checks"), lines, expected)
     return tally(wide)
 
 
 def trade_check_log(spark: SparkSession, root: str) -> DataFrame:
     """The check-log rows written for every expected file."""
     lines, expected = _inputs(spark, root)
-    wh = _warehouse(spark, root, "checklog")
+    wh = fresh_warehouse(spark, root, "checklog")
     result = load_landed(wh, lines)
     wide = check_batches(wh, expected, lines, result)
-    write_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_time = utc_now()
     rows = check_log_rows(wide, write_time)
     rows.write.mode("overwrite").parquet(f"{wh.root}/new_check_rows.parquet")
     rows = spark.read.parquet(f"{wh.root}/new_check_rows.parquet")
@@ -339,7 +332,7 @@ def register_schema_entries(spark: SparkSession, root: str) -> DataFrame:
     """The registry after adding the loader's column entries where absent."""
     from tradeloom.schemas import LOADER_REGISTRY_ENTRIES
 
-    return register_schema(_warehouse(spark, root, "registry"), list(LOADER_REGISTRY_ENTRIES))
+    return register_schema(fresh_warehouse(spark, root, "registry"), list(LOADER_REGISTRY_ENTRIES))
 
 
 def load_landed_files(spark: SparkSession, root: str, landing: str, as_of: dt.datetime = INGEST_AS_OF) -> LoadResult:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.time import iso_timestamp, ntz
-from tradeloom.plans.ingest import _json, _warehouse
-from tradeloom.operators import staging
+from tradeloom.plans.common import details_json, fresh_warehouse, utc_now
 from tradeloom.sources import prices
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.warehouse import Warehouse
@@ -33,7 +32,7 @@ def hourly_price_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 def completeness_log_rows(graded: DataFrame) -> DataFrame:
     """Check-log rows of completeness results, details as JSON."""
-    details = _json(
+    details = details_json(
         F.concat(iso_timestamp("fetched_at"), F.lit("+00:00")).alias("fetched_at"),
         F.col("rows_loaded"),
         F.col("expected"),
@@ -58,7 +57,7 @@ def load_polls(wh: Warehouse, payloads: DataFrame, coin_ids: DataFrame, write_ti
     wh.append("raw_prices", rows.select(*raw.columns))
 
     graded = prices.completeness(payloads, coin_ids, coin_ids.count())
-    write_time = write_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    write_time = write_time or utc_now()
     log = wh.table("check_results")
     log_top = int(log.agg(F.max("id")).first()[0] or 0)
     first_fetch = int(payloads.agg(F.min("fetch_id")).first()[0] or 0)
@@ -73,7 +72,7 @@ def load_polls(wh: Warehouse, payloads: DataFrame, coin_ids: DataFrame, write_ti
 def load_hourly_prices(spark: SparkSession, root: str) -> DataFrame:
     """Append valid poll prices to the raw price table; returns the appended rows."""
     payloads, coin_ids = _inputs(spark, root)
-    return load_polls(_warehouse(spark, root, "prices"), payloads, coin_ids)
+    return load_polls(fresh_warehouse(spark, root, "prices"), payloads, coin_ids)
 
 
 def price_hour_gaps(spark: SparkSession, root: str) -> DataFrame:

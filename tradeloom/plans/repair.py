@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks, incidents, repair, replies, reports
-from tradeloom.plans.ingest import _warehouse
+from tradeloom.plans.common import fresh_warehouse, persist, utc_now
 from tradeloom.sources.warehouse import Warehouse, next_ids
 
 TRIGGER = "dq_failure"
@@ -22,23 +22,13 @@ TRIGGER = "dq_failure"
 DECISION_CONFIDENCE = {"auto_fix": 0.9, "needs_approval": 0.7, "escalate": 0.8}
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
-def _persist(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
-    path = f"{wh.root}/{name}.parquet"
-    df.write.mode("overwrite").parquet(path)
-    return wh.spark.read.parquet(path)
-
-
 def remove_batch_duplicates(wh: Warehouse, batches: DataFrame) -> DataFrame:
     """Rewrite the listed batches of raw trades without their in-batch duplicates."""
     raw = wh.table("raw_trades")
     listed = batches.select(checks.BATCH).where(F.col(checks.BATCH).isNotNull()).distinct()
     in_scope = raw.join(listed, checks.BATCH, "left_semi")
     kept = in_scope.join(repair.survivors(in_scope), "id", "left_semi")
-    kept = _persist(wh, kept, "deduplicated_rows")
+    kept = persist(wh, kept, "deduplicated_rows")
     return wh.replace_batches("raw_trades", kept, listed)
 
 
@@ -73,7 +63,7 @@ def record_actions(wh: Warehouse, actions: DataFrame, write_time: dt.datetime) -
     log = wh.table("agent_actions")
     top = log.agg(F.max("id")).first()[0] or 0
     audit = next_ids(actions, int(top)).withColumn("timestamp", ntz(write_time))
-    audit = _persist(wh, audit.select(*log.columns), "new_actions")
+    audit = persist(wh, audit.select(*log.columns), "new_actions")
     wh.append("agent_actions", audit)
     wh.append("alert_outbox", reports.alert_outbox(audit))
     return audit
@@ -83,23 +73,23 @@ def triage_and_fix(wh: Warehouse, results: DataFrame, write_time: dt.datetime |
     """Triage every day and batch, fix auto_fix batches, and record each incident."""
     raw = wh.table("raw_trades")
     decisions = incidents.triage(results).where(F.col("decision") != incidents.NO_ACTION)
-    decisions = _persist(wh, decisions, "decisions")
+    decisions = persist(wh, decisions, "decisions")
     fixes = repair.apply_auto_fixes(decisions, raw)
-    actions = _persist(wh, policy_actions(decisions, fixes), "incident_actions")
+    actions = persist(wh, policy_actions(decisions, fixes), "incident_actions")
     dup_batches = decisions.where(
         (F.col("decision") == "auto_fix") & F.array_contains("issues", "duplicate_rows")
     ).select(checks.BATCH)
     remove_batch_duplicates(wh, dup_batches)
-    record_actions(wh, actions, write_time or _now())
+    record_actions(wh, actions, write_time or utc_now())
     return actions
 
 
 def apply_auto_fixes(spark: SparkSession, root: str) -> DataFrame:
     """Run the safe fixes of every auto_fix incident; returns what was done."""
-    wh = _warehouse(spark, root, "autofix")
+    wh = fresh_warehouse(spark, root, "autofix")
     decisions = incidents.triage(wh.table("check_results")).where(F.col("decision") == "auto_fix")
-    decisions = _persist(wh, decisions, "decisions")
-    fixes = _persist(wh, repair.apply_auto_fixes(decisions, wh.table("raw_trades")), "fixes")
+    decisions = persist(wh, decisions, "decisions")
+    fixes = persist(wh, repair.apply_auto_fixes(decisions, wh.table("raw_trades")), "fixes")
     remove_batch_duplicates(
         wh, decisions.where(F.array_contains("issues", "duplicate_rows")).select(checks.BATCH)
     )
@@ -108,7 +98,7 @@ def apply_auto_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_batches(spark: SparkSession, root: str) -> DataFrame:
     """Daily repair over all days: one audit row and one alert per incident."""
-    wh = _warehouse(spark, root, "repair")
+    wh = fresh_warehouse(spark, root, "repair")
     actions = triage_and_fix(wh, wh.table("check_results"))
     return actions.select(
         "check_date", checks.BATCH, "decision", "action_taken", "confidence_score", "trigger_type", "human_feedback"
@@ -159,14 +149,14 @@ def reply_actions(parsed: DataFrame, replies_df: DataFrame, results: DataFrame,
 
 def record_reply_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Turn every agent reply into an audit row, running safe fixes for auto_fix."""
-    wh = _warehouse(spark, root, "replies")
+    wh = fresh_warehouse(spark, root, "replies")
     replies_df = wh.table("agent_replies")
     actions = reply_actions(
         replies.parse_replies(replies_df), replies_df, wh.table("check_results"), wh.table("raw_trades")
     )
-    actions = _persist(wh, actions, "reply_actions")
+    actions = persist(wh, actions, "reply_actions")
     remove_batch_duplicates(wh, actions.where("_dedup").select(checks.BATCH))
-    record_actions(wh, actions.drop("_dedup"), _now())
+    record_actions(wh, actions.drop("_dedup"), utc_now())
     return actions.drop("_dedup")
 
 
@@ -179,8 +169,6 @@ def parse_agent_replies(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_batch_results(raw: DataFrame, write_time: dt.datetime) -> DataFrame:
     """Check-log rows of the checks that read only the raw table, per batch."""
-    from tradeloom.functions.numeric import ratio
-
     dup = checks.duplicate_rows(raw).select(
         checks.BATCH,
         F.lit("duplicate_rows").alias("check_name"),
@@ -210,12 +198,12 @@ def heal_until_stable(spark: SparkSession, root: str, max_rounds: int = 5) -> Da
     idempotent, so that is normally the second round.  Returns one row per
     round and batch with an open issue: its decision and the rows removed.
     """
-    wh = _warehouse(spark, root, "heal")
+    wh = fresh_warehouse(spark, root, "heal")
     summaries = []
     for round_no in range(1, max_rounds + 1):
         raw = wh.table("raw_trades")
-        now = _now()
-        results = _persist(wh, raw_batch_results(raw, now), f"round_{round_no}_results")
+        now = utc_now()
+        results = persist(wh, raw_batch_results(raw, now), f"round_{round_no}_results")
         log = wh.table("check_results")
         top = log.agg(F.max("id")).first()[0] or 0
         wh.append("check_results", next_ids(results, int(top)).select(*log.columns))
@@ -233,7 +221,7 @@ def heal_until_stable(spark: SparkSession, root: str, max_rounds: int = 5) -> Da
                 F.coalesce("removed", F.lit(0)),
             ).otherwise(F.lit(0)).cast("bigint").alias("removed"),
         )
-        summary = _persist(wh, summary, f"round_{round_no}_summary")
+        summary = persist(wh, summary, f"round_{round_no}_summary")
         summaries.append(summary)
         to_fix = summary.where(F.col("removed") > 0)
         if to_fix.limit(1).count() == 0:
