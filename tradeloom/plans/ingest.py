@@ -238,6 +238,13 @@ def trade_contract_violations(spark: SparkSession, root: str) -> DataFrame:
     return trade_files.contract_violations(lines, conformed).drop("path")
 
 
+def quarantined_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the landed batches the raw contract rejects, with the reasons."""
+    lines, _ = _inputs(spark, root)
+    conformed = trade_files.conform_trade_rows(trade_files.read_trade_files(lines))
+    return trade_files.quarantined_lines(conformed, trade_files.contract_violations(lines, conformed))
+
+
 def stamp_trade_ids(spark: SparkSession, root: str) -> DataFrame:
     """Ids rising in file order above every raw id, plus the ingest time."""
     lines, _ = _inputs(spark, root)

@@ -133,3 +133,8 @@ def check_history(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
     return reports.alert_outbox(_actions(spark, root))
+
+
+def alert_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The full alert message of every audit row."""
+    return reports.alert_text(reports.alert_outbox(_actions(spark, root)))

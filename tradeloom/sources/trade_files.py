@@ -141,6 +141,20 @@ def contract_violations(lines: DataFrame, conformed: DataFrame) -> DataFrame:
     )
 
 
+def row_violations() -> Column:
+    """Sorted violation kinds of one conformed row (empty when it is valid)."""
+    return F.array_compact(F.array(*[F.when(f, F.lit(k)) for k, f in zip(VIOLATIONS, violation_flags())]))
+
+
+def quarantined_lines(conformed: DataFrame, grades: DataFrame) -> DataFrame:
+    """Every data line of a rejected batch, with its own violations and the batch's reasons."""
+    rejected = grades.where(~F.col("accepted")).select("path", F.col("reasons").alias("batch_reasons"))
+    return conformed.join(rejected, "path").select(
+        "source_file", "line_no", "user_id", "coin", "side", "raw_quantity", "trade_time",
+        F.array_sort(row_violations()).alias("violations"), "batch_reasons",
+    )
+
+
 def id_blocks(lines: DataFrame) -> DataFrame:
     """Per file: the start of its block of ids, laid out in path order.
 
