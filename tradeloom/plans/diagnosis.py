@@ -46,9 +46,14 @@ def diagnose(
     profile = lines.groupBy(base_name("path").alias("source_file")).agg(
         F.count_if(F.col("line_no") >= 1).alias("data_rows")
     )
+    def by_incident(left: DataFrame, right: DataFrame) -> DataFrame:
+        # The price checks have no batch; a NULL batch is one incident key.
+        r = right.withColumnRenamed("check_date", "_d").withColumnRenamed("source_file", "_s")
+        cond = (left["check_date"] == r["_d"]) & left["source_file"].eqNullSafe(r["_s"])
+        return left.join(r, cond, "left").drop("_d", "_s")
+
     evidence = (
-        found.join(decided, ["check_date", "source_file"], "left")
-        .join(day_checks, ["check_date", "source_file"], "left")
+        by_incident(by_incident(found, decided), day_checks)
         .join(diff, "source_file", "left")
         .join(samples, "source_file", "left")
         .join(profile, "source_file", "left")

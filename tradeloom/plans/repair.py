@@ -42,7 +42,9 @@ def policy_actions(decisions: DataFrame, fixes: DataFrame) -> DataFrame:
         F.when(F.col("decision") == "needs_approval", F.concat(F.lit("Awaiting approval for: "), issues))
         .otherwise(F.concat(F.lit("Escalated for manual review: "), issues))
     )
-    joined = decisions.join(fixes, ["check_date", checks.BATCH], "left")
+    f = fixes.withColumnRenamed("check_date", "_d").withColumnRenamed(checks.BATCH, "_s")
+    cond = (decisions["check_date"] == f["_d"]) & decisions[checks.BATCH].eqNullSafe(f["_s"])
+    joined = decisions.join(f, cond, "left").drop("_d", "_s")
     return joined.select(
         "check_date",
         checks.BATCH,
