@@ -130,3 +130,27 @@ def test_trade_file_stream_resumes_with_new_files(spark):
     assert len(ids) == len(set(ids)) and min(ids) > top
     log = trade_files.stream_check_log(spark, out)
     assert log.groupBy("source_file").count().where("count != 5").count() == 0
+
+
+def test_trade_file_stream_ignores_a_path_that_reappears(spark):
+    """A path landed again with changed content is not reprocessed."""
+    import time
+
+    src = tempfile.mkdtemp(prefix="tradeloom-stream-src-")
+    out = tempfile.mkdtemp(prefix="tradeloom-stream-out-")
+    root = data_dir("sf0.01")
+    for name in ("raw_trades", "expected_files"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    schema = "path string, line_no bigint, line string"
+    # Made-up landed files: a.csv first, then a changed a.csv together with b.csv.
+    first = [("x/a.csv", 0, "user_id,coin,side,quantity,trade_time"), ("x/a.csv", 1, "u1,BTC,buy,1,2024-06-02 10:00:00")]
+    second = [
+        ("x/a.csv", 0, "user_id,coin,side,quantity,trade_time"), ("x/a.csv", 1, "u9,ETH,sell,7,2024-06-02 11:00:00"),
+        ("x/b.csv", 0, "user_id,coin,side,quantity,trade_time"), ("x/b.csv", 1, "u2,SOL,buy,3,2024-06-02 12:00:00"),
+    ]
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{src}/trade_lines.parquet")
+    trade_files.stream_trade_files(spark, src, out)
+    time.sleep(1.1)
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{src}/trade_lines.parquet")
+    got = {(r["source_file"], r["user_id"]) for r in trade_files.stream_trade_files(spark, src, out).collect()}
+    assert got == {("a.csv", "u1"), ("b.csv", "u2")}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,18 @@ def replay_safe_id_base(raw: DataFrame, batches: DataFrame, as_of: dt.datetime)
     return ingest.highest_id(others)
 
 
+def seen_paths(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+    """Paths processed by micro-batches before ``batch_id`` (None before the first).
+
+    Only earlier micro-batches count, so a replayed micro-batch sees the same set.
+    """
+    try:
+        seen = spark.read.parquet(f"{out}/seen")
+    except AnalysisException:
+        return None
+    return seen.where(F.col(BATCH_ID) < batch_id).select("path").distinct()
+
+
 def stream_trade_files(
     spark: SparkSession, root: str, out: str | None = None, as_of: dt.datetime = ingest.INGEST_AS_OF
 ) -> DataFrame:
@@ -34,7 +47,8 @@ def stream_trade_files(
     Each micro-batch holds whole files.  It replaces their batches in the raw
     table, then writes its loaded rows and its five check results per batch to
     folders keyed by the micro-batch id, so a replay after a restart rewrites
-    rather than repeats them.
+    rather than repeats them.  A path seen by an earlier micro-batch is not
+    processed again, even if it reappears with changed content.
     """
     out = out or new_run_dir(spark, "trade-files")
     wh = Warehouse(spark, f"{out}/warehouse", snapshot=root)
@@ -42,8 +56,12 @@ def stream_trade_files(
 
     def process(lines: DataFrame, batch_id: int) -> None:
         work = f"{out}/work/{BATCH_ID}={batch_id}"
+        earlier = seen_paths(spark, out, batch_id)
+        if earlier is not None:
+            lines = lines.join(earlier, "path", "left_anti")
         lines.write.mode("overwrite").parquet(f"{work}/lines.parquet")
         lines = spark.read.parquet(f"{work}/lines.parquet")
+        lines.select("path").distinct().write.mode("overwrite").parquet(f"{out}/seen/{BATCH_ID}={batch_id}")
         batches = lines.select(base_name("path").alias("source_file")).distinct()
         base = replay_safe_id_base(wh.table("raw_trades"), batches, as_of)
         result = ingest.load_landed(wh, lines, as_of, id_base=base, work=work)
