@@ -272,16 +272,21 @@ def run_trade_checks(wh: Warehouse, lines: DataFrame, expected: DataFrame, write
     wide = check_batches(wh, expected, lines, result)
     wide.write.mode("overwrite").parquet(f"{wh.root}/batch_checks.parquet")
     wide = wh.spark.read.parquet(f"{wh.root}/batch_checks.parquet")
+    tally(wide).write.mode("overwrite").parquet(f"{wh.root}/batch_check_totals.parquet")
     write_time = write_time or utc_now()
     append_check_log(wh, check_log_rows(wide, write_time))
     return result, wide
 
 
 def check_trade_batches(spark: SparkSession, root: str) -> DataFrame:
-    """Load the landed batches, run the five checks and tally each batch."""
+    """Load the landed batches, run the five checks and tally each batch.
+
+    Returns the recorded totals (``batch_check_totals`` next to the warehouse).
+    """
     lines, expected = _inputs(spark, root)
-    _, wide = run_trade_checks(fresh_warehouse(spark, root, "checks"), lines, expected)
-    return tally(wide)
+    wh = fresh_warehouse(spark, root, "checks")
+    run_trade_checks(wh, lines, expected)
+    return spark.read.parquet(f"{wh.root}/batch_check_totals.parquet")
 
 
 def trade_check_log(spark: SparkSession, root: str) -> DataFrame:
