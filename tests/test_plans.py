@@ -22,7 +22,6 @@ JOBS = [
     ingest.profile_source_files, ingest.daily_row_count, ingest.schema_drift, ingest.schema_diff,
     repair.parse_agent_replies, diagnosis.agent_diagnosis,
 ]
-PYTHON_ALLOWED = {"recent_checks", "check_history"}
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
