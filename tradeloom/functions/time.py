@@ -26,7 +26,7 @@ def _col(c: Column | str) -> Column:
 
 def epoch_ntz() -> Column:
     """1970-01-01 00:00:00 as a ``timestamp_ntz`` literal."""
-    return F.lit(EPOCH).cast("timestamp_ntz")
+    return ntz(EPOCH)
 
 
 def epoch_micros(ts: Column | str) -> Column:
@@ -74,10 +74,14 @@ def seconds_from_micros(micros: Column) -> Column:
 
 
 def ntz(value: dt.datetime | str) -> Column:
-    """A ``timestamp_ntz`` literal from a datetime or ``yyyy-MM-dd HH:mm:ss`` text."""
+    """A ``timestamp_ntz`` literal from a datetime or ``yyyy-MM-dd HH:mm:ss`` text.
+
+    Built from text: a Python datetime literal would pass through a zoned
+    timestamp and move with the session time zone.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_of_ltz(value: dt.datetime | str) -> Column:

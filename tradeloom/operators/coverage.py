@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions.time import day_of, hour_start
+from tradeloom.functions.time import day_of, hour_start, ntz
 
 ONE_HOUR = "INTERVAL 1 HOUR"
 # Relative standard deviation of the distinct-user sketch (HyperLogLog++).
@@ -36,8 +36,8 @@ def price_hour_gaps(raw_prices: DataFrame, coin_ids: DataFrame) -> DataFrame:
     bounds = present.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
     if bounds["lo"] is None:
         return present.select("coin", F.col("hour").alias("hour_start")).limit(0)
-    lo = F.lit(bounds["lo"]).cast("timestamp_ntz")
-    hi = F.lit(bounds["hi"]).cast("timestamp_ntz")
+    lo = ntz(bounds["lo"])
+    hi = ntz(bounds["hi"])
 
     w = Window.partitionBy("coin").orderBy("hour")
     step = F.expr(ONE_HOUR)
