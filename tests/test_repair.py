@@ -130,3 +130,38 @@ def test_repair_run_writes_fixes_audit_and_alerts(spark):
     assert fixed and groups.count() == 0
     ids = [r["id"] for r in wh.table("agent_actions").select("id").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_samples_take_min_n_five_offenders(spark):
+    import os
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from tradeloom.plans import quality
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = pq.read_table(f"{root}/raw_trades.parquet").to_pylist()
+    by_id = {r["id"]: r for r in rows}
+    offenders = Counter()
+    groups = Counter((r["source_file"], r["user_id"], r["coin"], r["side"], r["quantity"], r["trade_time"]) for r in rows)
+    for r in rows:
+        if r["quantity"] is None and r["raw_quantity"] is not None:
+            offenders[("null_quantity", r["source_file"])] += 1
+        if r["side"] is None:
+            offenders[("null_side", r["source_file"])] += 1
+        if r["user_id"] is None:
+            offenders[("null_user_id", r["source_file"])] += 1
+    for key, n in groups.items():
+        if n > 1:
+            offenders[("duplicate", key[0])] += 1
+    got = quality.sample_bad_rows(spark, root).collect()
+    per = Counter((r["issue"], r["source_file"]) for r in got)
+    assert per == Counter({k: min(n, 5) for k, n in offenders.items()})
+    assert len({(r["issue"], r["id"]) for r in got}) == len(got)
+    for r in got:
+        src = by_id[r["id"]]
+        assert (r["user_id"], r["coin"], r["side"], r["raw_quantity"]) == (
+            src["user_id"], src["coin"], src["side"], src["raw_quantity"]
+        )
+        assert (r["cnt"] is None) == (r["issue"] != "duplicate")
