@@ -26,6 +26,42 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def _pow2(k: Column) -> Column:
+    """2**k as an exact ``decimal(38,0)`` for 0 <= k <= 124."""
+    one = F.lit(1).cast("bigint")
+    low = F.call_function("shiftleft", one, F.least(k, F.lit(62)).cast("int"))
+    high = F.call_function("shiftleft", one, F.greatest(k - 62, F.lit(0)).cast("int"))
+    return (low.cast("decimal(38,0)") * high.cast("decimal(38,0)")).cast("decimal(38,0)")
+
+
 def round_half_even(c: Column, places: int) -> Column:
-    """Round a double half to even, as Python's ``round`` does."""
-    return F.bround(c, places)
+    """Round a double to ``places`` decimals the way Python's ``round`` does.
+
+    Python rounds the double's exact binary value, ties to even.  Spark's
+    ``bround`` rounds the double's shortest decimal text instead, which differs
+    only when that text is a tie (…5 in the next place): 0.15 is stored a hair
+    below 0.15, so Python gives 0.1 where ``bround`` gives 0.2.  At such ties
+    the exact value m * 2**e is compared with the decimal text D / 10**20 in
+    exact ``decimal(38,0)`` arithmetic.  Meant for magnitudes from about 1e-6
+    to 1e9, as ratios, means and fractions are.
+    """
+    x = c.cast("double")
+    ax = F.abs(x)
+    text = ax.cast("decimal(38,20)")
+    scaled = text * F.lit(10**places)
+    is_tie = (scaled - F.floor(scaled)) == F.lit(0.5)
+    exp = F.floor(F.log2(ax)).cast("int") - 52
+    mant = (ax * F.pow(F.lit(2.0), -exp)).cast("bigint")
+    # m * 10**20 compared with D * 2**-e, with D = text * 10**20.
+    e20 = F.lit(str(10**20)).cast("decimal(38,0)")
+    left = (mant.cast("decimal(38,0)") * e20).cast("decimal(38,0)")
+    right = ((text * e20).cast("decimal(38,0)") * _pow2(-exp)).cast("decimal(38,0)")
+    down = F.floor(scaled) / F.lit(10**places)
+    up = (F.floor(scaled) + 1) / F.lit(10**places)
+    magnitude = (
+        F.when(~is_tie | (ax == 0), F.bround(ax, places))
+        .when(left > right, up.cast("double"))
+        .when(left < right, down.cast("double"))
+        .otherwise(F.bround(ax, places))
+    )
+    return F.when(x.isNull(), F.lit(None).cast("double")).when(x < 0, -magnitude).otherwise(magnitude)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.numeric import ratio
+from tradeloom.functions.numeric import ratio, round_half_even
 from tradeloom.functions.time import MICROS_PER_SECOND, epoch_micros
 
 BATCH = "source_file"
@@ -52,7 +52,7 @@ def duplicate_rows(raw: DataFrame, keys: Sequence[str] = BUSINESS_KEY, batch: st
         batch,
         "rows",
         "duplicate_groups",
-        F.bround(ratio(F.col("duplicate_groups"), F.greatest("rows", F.lit(1))), 4).alias("ratio"),
+        round_half_even(ratio(F.col("duplicate_groups"), F.greatest("rows", F.lit(1))), 4).alias("ratio"),
         duplicate_status(F.col("duplicate_groups"), F.col("rows")).alias("status"),
     )
 
@@ -135,8 +135,8 @@ def volume_anomaly(raw: DataFrame, batch: str = BATCH) -> DataFrame:
     return base.select(
         batch,
         F.col("rows").cast("bigint").alias("today"),
-        F.when(history, F.bround(avg, 1)).alias("avg_7day"),
-        F.when(history, F.bround(ratio(F.col("rows"), avg), 4)).alias("ratio"),
+        F.when(history, round_half_even(avg, 1)).alias("avg_7day"),
+        F.when(history, round_half_even(ratio(F.col("rows"), avg), 4)).alias("ratio"),
         volume_status(F.col("rows"), avg).alias("status"),
         F.when(~history, F.lit("insufficient history")).alias("note"),
     )
@@ -172,7 +172,7 @@ WITH g AS (SELECT source_file, count(*) AS cnt FROM raw_trades
 b AS (SELECT source_file, sum(cnt)::BIGINT AS rows, count(*) FILTER (WHERE cnt > 1) AS duplicate_groups
       FROM g GROUP BY source_file)
 SELECT source_file, rows, duplicate_groups,
-       round_even(duplicate_groups / greatest(rows, 1), 4) AS ratio,
+       round_even(CAST(format('{:.30f}', duplicate_groups / greatest(rows, 1)) AS DECIMAL(38,30)), 4)::DOUBLE AS ratio,
        CASE WHEN duplicate_groups / greatest(rows, 1) > 0.05 THEN 'fail'
             WHEN duplicate_groups > 0 THEN 'warning' ELSE 'pass' END AS status
 FROM b
@@ -196,8 +196,8 @@ GROUP BY b.source_file, b.rows, b.load_time
 VOLUME_ANOMALY_SQL = f"""
 WITH v AS ({VOLUME_BASELINE_SQL})
 SELECT source_file, rows AS today,
-       CASE WHEN baseline > 0 THEN round_even(baseline, 1) END AS avg_7day,
-       CASE WHEN baseline > 0 THEN round_even(rows / baseline, 4) END AS ratio,
+       CASE WHEN baseline > 0 THEN round_even(CAST(format('{{:.30f}}', baseline) AS DECIMAL(38,30)), 1)::DOUBLE END AS avg_7day,
+       CASE WHEN baseline > 0 THEN round_even(CAST(format('{{:.30f}}', rows / baseline) AS DECIMAL(38,30)), 4)::DOUBLE END AS ratio,
        CASE WHEN baseline IS NULL OR baseline <= 0 THEN 'pass'
             WHEN rows / baseline < 0.2 THEN 'fail'
             WHEN rows / baseline < 0.5 THEN 'warning' ELSE 'pass' END AS status,

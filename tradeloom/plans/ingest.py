@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.numeric import ratio
+from tradeloom.functions.numeric import ratio, round_half_even
 from tradeloom.functions.text import strict_timestamp
 from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks
@@ -169,15 +169,15 @@ def check_log_rows(wide: DataFrame, write_time: dt.datetime) -> DataFrame:
         "schema_drift": details_json(F.col("missing_columns"), F.col("unexpected_columns")),
         "duplicate_rows": details_json(
             F.col("duplicate_groups"),
-            F.bround(ratio(F.col("duplicate_groups"), F.greatest("rows", F.lit(1))), 4).alias("ratio"),
+            round_half_even(ratio(F.col("duplicate_groups"), F.greatest("rows", F.lit(1))), 4).alias("ratio"),
         ),
         "quantity_type_error": details_json(F.col("bad_rows")),
         "volume_anomaly": F.when(
             has_history,
             details_json(
                 F.col("rows").alias("today"),
-                F.bround(avg, 1).alias("7day_avg"),
-                F.bround(ratio(F.col("rows"), avg), 4).alias("ratio"),
+                round_half_even(avg, 1).alias("7day_avg"),
+                round_half_even(ratio(F.col("rows"), avg), 4).alias("ratio"),
             ),
         ).otherwise(
             details_json(
