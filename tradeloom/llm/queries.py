@@ -12,8 +12,8 @@ from tradeloom.llm import bpe, exact_dedup, language, licenses, mixing, passages
 from tradeloom.llm.encoder import default_tokenizer
 from tradeloom.sources.tables import read_table
 
-#: Rows that may train the language model: two thirds by the checksum of doc_id; the rest measures it.
-HELD_OUT = F.expr("coalesce(crc32(cast(cast(doc_id as string) as binary)) % 3 = 1, false)")
+#: Rows that never train the language model but measure it: a third by the checksum of doc_id.
+HELD_OUT = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 3 = 1, false)"
 
 
 def license_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -37,9 +37,9 @@ def token_file_index(spark: SparkSession, root: str) -> DataFrame:
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The predicted language of each document, learned from two thirds of them."""
     docs = read_table(spark, root, "documents")
-    model = language.fit_language_model(docs, usable=F.col("doc_id").isNotNull() & ~HELD_OUT)
+    model = language.fit_language_model(docs, usable=F.col("doc_id").isNotNull() & ~F.expr(HELD_OUT))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "accepted")
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "accepted")
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
