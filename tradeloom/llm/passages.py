@@ -31,7 +31,7 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 #: Text behind one group of hashes; the number of groups grows with the corpus.
-GROUP_BYTES = 12_000_000
+GROUP_BYTES = 2_000_000
 
 PACKED = "part bigint, hashes binary, doc_ids binary, starts binary"
 PLACES = "doc_id bigint, starts binary"
@@ -82,7 +82,8 @@ def deal(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, parts: int
     """Send the first place of each hash to the hash's group, and the places already known to be wanted.
 
     Wanted are all places of a repeated hash, or with ``later_only`` all but its first.  Known places travel
-    without their hash.
+    without their hash.  Of the others' hashes the group takes a part and the rest is sent: 64 bits where it
+    decides, and 32 bits where it only tells what to look at closer, which few of a group's hashes share.
     """
     order = np.lexsort((starts, doc_ids, hashes))
     hashes, doc_ids, starts = hashes[order], doc_ids[order], starts[order]
@@ -93,6 +94,7 @@ def deal(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, parts: int
     if not later_only:
         known[:-1] |= known[1:]
     group = (hashes % np.uint64(parts)).astype(np.int64)
+    rest = (hashes // np.uint64(parts)).astype(rest_type(later_only))
     for chosen, with_hash in ((first, True), (known, False)):
         some = np.flatnonzero(chosen)
         some = some[np.lexsort((starts[some], doc_ids[some], group[some]))]
@@ -100,7 +102,7 @@ def deal(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, parts: int
         rows = [
             {
                 "part": int(group[own[0]]),
-                "hashes": hashes[own].tobytes() if with_hash else b"",
+                "hashes": rest[own].tobytes() if with_hash else b"",
                 "doc_ids": doc_ids[own].tobytes(),
                 "starts": starts[own].astype("<i4").tobytes(),
             }
@@ -111,6 +113,10 @@ def deal(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, parts: int
             yield pa.RecordBatch.from_pylist(rows, PACKED_ROWS)
 
 
+def rest_type(later_only: bool) -> str:
+    return "<u8" if later_only else "<u4"
+
+
 PACKED_ROWS = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("doc_ids", pa.binary()), ("starts", pa.binary())])
 
 
@@ -120,7 +126,7 @@ def settle(dealt: DataFrame, later_only: bool) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         own, known = (rows.filter(pa.array([bool(h) == keep for h in rows.column("hashes").to_pylist()], pa.bool_())) for keep in (True, False))
         joined = lambda table, name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        hashes, doc_ids, starts = joined(own, "hashes", "<u8"), joined(own, "doc_ids", "<i8"), joined(own, "starts", "<i4")
+        hashes, doc_ids, starts = joined(own, "hashes", rest_type(later_only)), joined(own, "doc_ids", "<i8"), joined(own, "starts", "<i4")
         order = np.lexsort((starts, doc_ids, hashes))
         hashes, doc_ids, starts = hashes[order], doc_ids[order], starts[order]
         again = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
@@ -166,7 +172,8 @@ def windows(marked: DataFrame, parts: int) -> DataFrame:
     """The windows around the marked anchors of each document, dealt by the hash of all their words."""
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        marked_only = (batch.filter(batch.column("places").is_valid()) for batch in batches)
+        for rows in text_slices(marked_only):
             words = Words(rows.column("text").to_pylist())
             hashes = run_hashes(words.hashes, WINDOW)
             near = np.zeros(len(words.hashes) + 1, np.int64)
@@ -178,7 +185,7 @@ def windows(marked: DataFrame, parts: int) -> DataFrame:
             at = np.flatnonzero((np.cumsum(near)[:size] > 0) & (words.left[:size] >= WINDOW))
             yield from deal(hashes[at], rows.column("doc_id").to_numpy()[words.doc[at]], words.position[at], parts, later_only=True)
 
-    return marked.where("places is not null").mapInArrow(extend, PACKED)
+    return marked.mapInArrow(extend, PACKED)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -193,7 +200,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     known = texts.where("doc_id is not null and text is not null")
     size = known.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     parts = 1 + size // GROUP_BYTES
-    marked = with_places(known, settle(anchors(known, parts), later_only=False))
+    # Both joins take the same rows of ``texts``, so that Spark shuffles the texts once and reads them twice.
+    marked = with_places(texts, settle(anchors(known, parts), later_only=False))
     repeated = settle(windows(marked, parts), later_only=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
