@@ -10,6 +10,7 @@ without such a boundary is taken into the repaired text as a whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -19,7 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tradeloom.llm.common import text_slices
-from tradeloom.llm.encoder import PIECES, TextEncoder, text_encoder
+from tradeloom.llm.encoder import TextEncoder, text_encoder
+
+#: A token always ends where white space follows another character, whatever stands around.
+#: White space is as the tokenizer has it: Python's without four separator controls.
+FIRST_BOUNDARY = re.compile(r"[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
+LAST_BOUNDARY = re.compile(r"(?s:.*)[\S\x1c-\x1f](?=[^\S\x1c-\x1f])")
 
 #: A cut falls where the hash of the last 16 characters is under one in 256.
 WINDOW_STEPS = ((1, 0x9E3779B1), (2, 0x85EBCA77), (4, 0xC2B2AE3D), (8, 0x27D4EB2F))
@@ -63,9 +69,12 @@ class ChunkedEncoder:
     def chunk(self, text: str) -> Chunk:
         known = self.chunks.get(text)
         if known is None:
-            pieces = PIECES.findall(text)
-            inner = b"".join(map(self.encoder.pieces.__getitem__, pieces[1:-1])) if len(pieces) > 1 else None
-            known = Chunk(pieces[0], inner, pieces[-1] if len(pieces) > 1 else "")
+            first = FIRST_BOUNDARY.search(text)
+            if first:
+                start, end = first.end(), LAST_BOUNDARY.match(text).end()
+                known = Chunk(text[:start], self.encoder.encode_plain(text[start:end]), text[end:])
+            else:
+                known = Chunk(text, None, "")
             if len(text) <= LONGEST_REMEMBERED:
                 if len(self.chunks) >= REMEMBERED:
                     self.chunks.clear()
@@ -74,10 +83,7 @@ class ChunkedEncoder:
 
     def encode(self, text: str) -> bytes:
         """Ids of the whole text, as the tokenizer gives them for the text in one piece."""
-        special = self.encoder.special_pattern
-        if special is None or not special.search(text):
-            return self.encode_plain(text)
-        return b"".join(self.encoder.special.get(part) or self.encode_plain(part) for part in special.split(text))
+        return b"".join(self.encoder.special.get(part) or self.encode_plain(part) for part in self.encoder.split_special(text))
 
     def encode_plain(self, text: str) -> bytes:
         if not text:
