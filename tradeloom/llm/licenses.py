@@ -13,6 +13,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +112,10 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
 
     paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n"), lambda p: p.contains("\n"))
     passages = F.transform(F.concat(F.split("text", "\n"), paragraphs), with_words)
-    hopeful = docs.select("doc_id", F.posexplode(passages).alias("passage", "found")).where(
+    # Most documents name no key word at all; these are found without splitting the text.
+    lowered = docs.select("doc_id", "text", F.explode(F.array(F.lower("text"))).alias("lowered"))
+    named = lowered.where(reduce(or_, (F.col("lowered").contains(key) for key in keys)))
+    hopeful = named.select("doc_id", F.posexplode(passages).alias("passage", "found")).where(
         F.arrays_overlap("found.words", F.array(*map(F.lit, keys)))
     )
     words = F.col("found.words")
