@@ -123,6 +123,15 @@ def mean_path(n: int) -> float:
     return 0.0 if n < 2 else 2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
+def rare_anomalies(rows: np.ndarray, good: np.ndarray, share: float = 0.02) -> np.ndarray:
+    """The good rows and so many bad ones that these are ``share`` of them.
+
+    Many alike anomalies would hide each other: a forest isolates only what is rare among its rows.
+    """
+    bad = np.random.default_rng(3).permutation(rows[~good])
+    return np.concatenate([rows[good], bad[: math.ceil(share * good.sum())]])
+
+
 def shortest_kept_path(paths: np.ndarray, good: np.ndarray, keep_good: float) -> float:
     """The cut-off that drops most bad rows per good row lost and keeps at least ``keep_good`` of the good ones.
 
@@ -144,9 +153,9 @@ def score_quality(
 ) -> DataFrame:
     """Statistics and verdict of every document.
 
-    ``labels`` has (doc_id, quality), quality 1 for good documents.  The forest grows on about
-    ``forest_rows`` documents and its cut-off comes from about ``label_rows`` labelled ones; both are
-    hash samples, and every other figure covers all rows.
+    ``labels`` has (doc_id, quality), quality 1 for good documents.  The forest grows on about ``label_rows``
+    labelled documents, which also give its cut-off, or on about ``forest_rows`` of any kind if only one
+    quality occurs; both are hash samples, and every other figure covers all rows.
 
     Returns doc_id, the statistics, ``base_failed`` (under 50 words, or over half of the words in
     repeated windows), ``path_length`` and ``kept``.  Null texts count as empty and fail.  Rows without
@@ -158,14 +167,19 @@ def score_quality(
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
     )
     judged = stats.where(~F.col("base_failed"))
-    pool = bounded_sample(judged, forest_rows, F.col("doc_id"), seed=1).select(*STATISTICS).toPandas()
-    if pool.empty:
-        return stats.withColumns({"path_length": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
-    forest = IsolationForest.fit(features(*(pool[name].to_numpy() for name in STATISTICS)))
     marked = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     known = bounded_sample(judged.join(marked, "doc_id"), label_rows, F.col("doc_id"), seed=2).select(*STATISTICS, "quality").toPandas()
+    good = known["quality"].to_numpy() == 1
+    if good.any() and not good.all():
+        rows = rare_anomalies(features(*(known[name].to_numpy() for name in STATISTICS)), good)
+    else:
+        pool = bounded_sample(judged, forest_rows, F.col("doc_id"), seed=1).select(*STATISTICS).toPandas()
+        if pool.empty:
+            return stats.withColumns({"path_length": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
+        rows = features(*(pool[name].to_numpy() for name in STATISTICS))
+    forest = IsolationForest.fit(rows)
     paths = forest.path_lengths(features(*(known[name].to_numpy() for name in STATISTICS)))
-    cutoff = shortest_kept_path(paths, known["quality"].to_numpy() == 1, keep_good) if len(known) else -math.inf
+    cutoff = shortest_kept_path(paths, good, keep_good) if len(known) else -math.inf
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
