@@ -61,3 +61,13 @@ def _reencode_udf(details: pd.Series) -> pd.Series:
 def details_text(details: Column | str) -> Column:
     """Column of display text for a JSON details column."""
     return _reencode_udf(F.col(details) if isinstance(details, str) else details)
+
+
+def parse_whole_json(text: Column) -> Column:
+    """The value of a text that is JSON from end to end; NULL if it is invalid or anything follows.
+
+    Spark's parser stops after the first value.  Text after it breaks the text in brackets or as a member.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(listed.isNotNull() & member.isNotNull(), F.try_parse_json(text))

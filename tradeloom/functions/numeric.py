@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Narrow operand types whose product Spark keeps at full scale: decimal(18,8) x
 # decimal(19,8) is decimal(38,16).  Wider operands would make Spark round the
-# product to 6 places, so values beyond these bounds fall back to that rounding.
+# product to 6 places, so larger values are multiplied part by part.
 _NARROW_LEFT = "decimal(18,8)"
 _NARROW_RIGHT = "decimal(19,8)"
 _LEFT_BOUND = 10**10
@@ -15,10 +15,21 @@ _RIGHT_BOUND = 10**11
 
 
 def exact_product(left: Column, right: Column, result: str = "decimal(38,16)") -> Column:
-    """``left * right`` with all 16 decimal places when the operands allow it."""
+    """``left * right`` with all 16 decimal places below 1e21, and 6 from there on."""
     fits = (F.abs(left) < F.lit(_LEFT_BOUND)) & (F.abs(right) < F.lit(_RIGHT_BOUND))
     exact = left.cast(_NARROW_LEFT) * right.cast(_NARROW_RIGHT)
-    return F.when(fits, exact.cast(result)).otherwise(F.try_multiply(left, right).try_cast(result))
+    return F.when(fits, exact.cast(result)).otherwise(F.coalesce(_by_parts(left, right).try_cast(result), F.try_multiply(left, right).try_cast(result)))
+
+
+def _by_parts(left: Column, right: Column) -> Column:
+    """The exact product below 1e21 as the sum of the products of whole parts and fractions; NULL beyond."""
+    wide = "decimal(37,16)"
+    whole_left, whole_right = F.floor(left), F.floor(right)
+    part_left, part_right = (left - whole_left).cast("decimal(9,8)"), (right - whole_right).cast("decimal(9,8)")
+    total = F.try_multiply(whole_left, whole_right).try_cast(wide)
+    for a, b in ((whole_left, part_right), (whole_right, part_left), (part_left, part_right)):
+        total = F.try_add(total, F.try_multiply(a, b).try_cast(wide)).try_cast(wide)
+    return total
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -8,15 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is followed by an even number of double quotes up to the end of
-# the line lies outside any quoted cell.
-_CSV_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-
 # A finite decimal number with optional sign and exponent, spaces around allowed.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # A timestamp written yyyy-MM-dd HH:mm:ss with an optional fraction of up to 6 digits.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,8 +38,12 @@ def csv_cells(line: Column | str) -> Column:
     case, take a plain split, which gives the same cells.
     """
     c = _col(line)
+    # A comma followed by an even number of quotes separates cells.  Only there it becomes a line
+    # feed, which a line cannot hold.
+    parts = F.split(c, '"', -1)
+    marked = F.transform(parts, lambda p, i: F.when((F.size(parts) - i) % 2 == 1, F.translate(p, ",", "\n")).otherwise(p))
     quoted = F.transform(
-        F.split(c, _CSV_SEPARATOR, -1),
+        F.split(F.array_join(marked, '"'), "\n", -1),
         lambda cell: F.when(
             (F.length(cell) >= 2) & cell.startswith('"') & cell.endswith('"'),
             F.replace(F.substring(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"')),

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeloom.functions.json_text import parse_whole_json
 from tradeloom.functions.time import day_of
 
 OPEN_STATUSES = ("fail", "warning")
@@ -112,7 +113,7 @@ def alias_covered_drift(details: Column) -> Column:
     covered = (parsed["missing_columns"] == F.array(*[F.lit(x) for x in ALIAS_MISSING])) & (
         parsed["unexpected_columns"] == F.array(*[F.lit(x) for x in ALIAS_UNEXPECTED])
     )
-    return F.coalesce(covered, F.lit(False))
+    return F.coalesce(covered & parse_whole_json(details).isNotNull(), F.lit(False))
 
 
 def issue_severity(check_name: Column, details: Column) -> Column:

@@ -8,6 +8,7 @@ then audit rows and alert messages are appended.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -191,7 +192,7 @@ def raw_batch_results(raw: DataFrame, write_time: dt.datetime) -> DataFrame:
     )
 
 
-def heal_until_stable(spark: SparkSession, root: str, max_rounds: int = 5) -> DataFrame:
+def heal_until_stable(spark: SparkSession, root: str) -> DataFrame:
     """Check, triage and fix the raw batches, round after round, until nothing changes.
 
     Each round grades every batch from the current raw table, logs the results,
@@ -202,7 +203,7 @@ def heal_until_stable(spark: SparkSession, root: str, max_rounds: int = 5) -> Da
     """
     wh = fresh_warehouse(spark, root, "heal")
     summaries = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         raw = wh.table("raw_trades")
         now = utc_now()
         results = persist(wh, raw_batch_results(raw, now), f"round_{round_no}_results")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeloom.functions.json_text import parse_whole_json
+
 # VARIANT type names of JSON numbers; a number written as a string is not one.
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 HOURLY_SOURCE = "hourly_poll"
@@ -28,7 +30,7 @@ def payload_prices(payloads: DataFrame, coin_ids: DataFrame) -> DataFrame:
     """
     parsed = payloads.select(
         *[c for c in payloads.columns if c != "payload"],
-        F.explode(F.try_variant_get(F.try_parse_json("payload"), "$", "map<string,variant>")).alias("_provider", "_value"),
+        F.explode(F.try_variant_get(parse_whole_json(F.col("payload")), "$", "map<string,variant>")).alias("_provider", "_value"),
     )
     usd = _usd(F.col("_value"))
     priced = parsed.where(
