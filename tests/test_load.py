@@ -50,7 +50,7 @@ def snapshot(spark):
 
 
 def _load(spark, snapshot, wh=None):
-    wh = wh or Warehouse(spark, tempfile.mkdtemp(prefix="tradeloom-wh-"), snapshot=snapshot, fresh=True)
+    wh = wh or Warehouse(spark, tempfile.mkdtemp(prefix="tradeloom-wh-"), snapshot=snapshot)
     lines = spark.read.parquet(f"{snapshot}/trade_lines.parquet")
     return wh, ingest.load_landed(wh, lines)
 

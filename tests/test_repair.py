@@ -115,7 +115,7 @@ def test_repair_run_writes_fixes_audit_and_alerts(spark):
     from tradeloom.sources.warehouse import Warehouse
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tradeloom-repair-"), snapshot=root, fresh=True)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tradeloom-repair-"), snapshot=root)
     before_actions = wh.table("agent_actions").count()
     actions = repair_jobs.triage_and_fix(wh, wh.table("check_results"))
     n = actions.count()

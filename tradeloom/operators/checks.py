@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import ratio, round_half_even
@@ -81,38 +81,44 @@ def batch_loads(raw: DataFrame, batch: str = BATCH) -> DataFrame:
 def volume_baseline(loads: DataFrame, days: int = VOLUME_WINDOW_DAYS, batch: str = BATCH) -> DataFrame:
     """Per batch: peers loaded in the ``days`` up to its own load, and their mean rows.
 
-    A range self-join over batches: each batch looks into the day buckets its
-    window covers, and peers are matched by their own day, so the work spreads
-    over tasks by day instead of running one global window.
+    A window's total is the running total at its end less that at its start, and a
+    batch's peers are that total less the batch itself.  Running totals are kept
+    within each day and over whole days, so no batch is ever paired with another.
+    Batches without a name or load time have no peers and are nobody's peer.
     """
-    window_us = days * DAY_MICROS
-    us = epoch_micros("load_time")
-    me = loads.select(
-        F.col(batch).alias("_b"),
-        F.col("load_time").alias("_load"),
-        us.alias("_us"),
-        F.explode(F.sequence(F.floor((us - F.lit(window_us)) / DAY_MICROS), F.floor(us / DAY_MICROS))).alias("_day"),
-    )
-    peers = loads.select(
-        F.col(batch).alias("_pb"), F.col("rows").alias("_prows"), us.alias("_pus"),
-        F.floor(us / DAY_MICROS).alias("_day"),
+    span = F.lit(days * DAY_MICROS)
+    named = loads.where(F.col(batch).isNotNull() & F.col("load_time").isNotNull())
+    at = named.groupBy("load_time").agg(F.count("*").alias("_n"), F.sum("rows").alias("_rows"))
+    us, none = epoch_micros("load_time"), F.lit(0).cast("bigint")
+
+    def point(when: Column, order: int, n: Column, rows: Column) -> Column:
+        return F.struct(when.alias("_us"), F.lit(order).alias("_order"), n.alias("_n"), rows.alias("_rows"))
+
+    # At equal times a window starts before the loads of that time count, and ends after them.
+    points = at.select(
+        "load_time",
+        F.inline(F.array(point(us - span, 0, none, none), point(us, 1, F.col("_n"), F.col("_rows")), point(us, 2, none, none))),
+    ).withColumn("_day", F.floor(F.col("_us") / DAY_MICROS))
+    whole_days = Window.partitionBy(F.lit(0)).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    before = points.groupBy("_day").agg(F.sum("_n").alias("_day_n"), F.sum("_rows").alias("_day_rows")).select(
+        "_day", *[F.coalesce(F.sum(c).over(whole_days), none).alias(c) for c in ("_day_n", "_day_rows")]
     )
-    cond = [
-        me["_day"] == peers["_day"],
-        peers["_pb"] != me["_b"],
-        peers["_pus"].between(me["_us"] - F.lit(window_us), me["_us"]),
-    ]
-    stats = (
-        me.join(peers, cond, "inner")
-        .groupBy("_b")
-        .agg(F.count("*").alias("peers"), F.avg("_prows").alias("baseline"))
+    same_day = Window.partitionBy("_day").orderBy("_us", "_order")
+    running = points.select(
+        "load_time", "_day", "_order", F.sum("_n").over(same_day).alias("_n"), F.sum("_rows").over(same_day).alias("_rows")
+    ).join(before, "_day")
+    sign = F.when(F.col("_order") == 2, 1).when(F.col("_order") == 0, -1).otherwise(0)
+    totals = running.groupBy(F.col("load_time").alias("_at")).agg(
+        F.sum(sign * (F.col("_n") + F.col("_day_n"))).alias("_n"),
+        F.sum(sign * (F.col("_rows") + F.col("_day_rows"))).alias("_total"),
     )
-    return loads.join(stats, loads[batch] == stats["_b"], "left").select(
+    peers = F.when(F.col(batch).isNotNull() & F.col("_n").isNotNull(), F.col("_n") - 1).otherwise(0)
+    return loads.join(totals, F.col("load_time") == F.col("_at"), "left").select(
         batch,
         "rows",
         "load_time",
-        F.coalesce("peers", F.lit(0)).cast("bigint").alias("peers"),
-        F.col("baseline").cast("double").alias("baseline"),
+        peers.cast("bigint").alias("peers"),
+        F.when(peers > 0, (F.col("_total") - F.col("rows")) / peers).cast("double").alias("baseline"),
     )
 
 

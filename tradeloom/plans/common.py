@@ -13,7 +13,7 @@ from tradeloom.sources.warehouse import Warehouse
 
 def fresh_warehouse(spark: SparkSession, root: str, label: str) -> Warehouse:
     """A new warehouse below the shared folder that reads ``root`` until it writes."""
-    return Warehouse(spark, new_run_dir(spark, label), snapshot=root, fresh=True)
+    return Warehouse(spark, new_run_dir(spark, label), snapshot=root)
 
 
 def persist(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:

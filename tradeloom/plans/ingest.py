@@ -12,14 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import ratio, round_half_even
 from tradeloom.functions.text import strict_timestamp
 from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks
-from tradeloom.plans.common import details_json, fresh_warehouse, utc_now
+from tradeloom.plans.common import details_json, fresh_warehouse, persist, utc_now
 from tradeloom.schemas import RAW_TRADES
 from tradeloom.session import new_run_dir
 from tradeloom.sources import trade_files
@@ -93,45 +93,25 @@ def load_landed(
     return LoadResult(loaded=loaded, grades=grades, raw=new_raw)
 
 
-def check_batches(
-    wh: Warehouse,
-    expected: DataFrame,
-    lines: DataFrame,
-    result: LoadResult,
-    as_of: dt.datetime = INGEST_AS_OF,
-) -> DataFrame:
-    """The five load checks per expected file, as one wide row per batch."""
-    stored = result.loaded.select("path", *checks.BUSINESS_KEY, "raw_quantity")
+def count_batches(expected: DataFrame, lines: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per expected file: rows loaded and the four checks that look at the file alone."""
+    stored = loaded.select("path", *checks.BUSINESS_KEY, "raw_quantity")
     dup = stored.groupBy("path", *checks.BUSINESS_KEY).agg(F.count("*").alias("cnt"))
     per_path = dup.groupBy("path").agg(
         F.sum("cnt").cast("bigint").alias("rows"),
         F.count_if(F.col("cnt") > 1).cast("bigint").alias("duplicate_groups"),
     )
     bad = stored.groupBy("path").agg(F.count_if(checks.unparsed_quantity()).cast("bigint").alias("bad_rows"))
-
-    # Volume: mean rows of the other batches loaded in the last 7 days,
-    # from one total over the raw table and a leave-one-out correction.
-    since = as_of - dt.timedelta(days=7)
-    recent = result.raw.where(F.col("ingested_at") >= ntz(since)).groupBy(
-        F.col("source_file").alias("_recent_batch")
-    ).agg(F.count("*").alias("_recent"))
-    totals = recent.agg(F.sum("_recent").alias("s"), F.count("*").alias("n")).first()
-    total_rows, total_batches = int(totals["s"] or 0), int(totals["n"] or 0)
-
     drift = trade_files.schema_drift(expected, lines)
     base = (
         expected.select("file_name", "path", "logical_date")
         .join(per_path, "path", "left")
         .join(bad, "path", "left")
-        .join(recent, F.col("file_name") == F.col("_recent_batch"), "left")
         .join(drift.withColumnRenamed("status", "_drift"), F.col("file_name") == drift["source_file"], "left")
     )
     rows = F.coalesce("rows", F.lit(0))
     groups = F.coalesce("duplicate_groups", F.lit(0))
     bad_rows = F.coalesce("bad_rows", F.lit(0))
-    own = F.coalesce("_recent", F.lit(0))
-    peers = F.lit(total_batches) - F.when(F.col("_recent").isNotNull(), 1).otherwise(0)
-    avg = F.when(peers > 0, (F.lit(total_rows) - own) / peers)
     return base.select(
         F.col("file_name").alias("source_file"),
         iso_date("logical_date").alias("date"),
@@ -140,15 +120,40 @@ def check_batches(
         bad_rows.cast("bigint").alias("bad_rows"),
         F.col("missing_columns"),
         F.col("unexpected_columns"),
-        avg.cast("double").alias("avg"),
         F.when(rows > 0, "pass").otherwise("fail").alias("daily_row_count"),
         F.col("_drift").alias("schema_drift"),
         checks.duplicate_status(groups, rows).alias("duplicate_rows"),
         F.when(bad_rows > 0, "fail").otherwise("pass").alias("quantity_type_error"),
-        checks.volume_status(rows, avg).alias("volume_anomaly"),
     )
 
 
+def grade_volume(counted: DataFrame, raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Add ``avg`` and ``volume_anomaly``: each batch against the mean rows of the others of the last 7 days.
+
+    One total over the raw table, less the batch itself, gives every mean.
+    """
+    recent = raw.where(F.col("ingested_at") >= ntz(as_of - dt.timedelta(days=7))).groupBy(
+        F.col("source_file").alias("_recent_batch")
+    ).agg(F.count("*").alias("_recent"))
+    totals = recent.agg(F.sum("_recent").alias("s"), F.count("*").alias("n")).first()
+    total_rows, total_batches = int(totals["s"] or 0), int(totals["n"] or 0)
+    peers = F.lit(total_batches) - F.when(F.col("_recent").isNotNull(), 1).otherwise(0)
+    avg = F.when(peers > 0, (F.lit(total_rows) - F.coalesce("_recent", F.lit(0))) / peers).cast("double")
+    return (
+        counted.join(recent, F.col("source_file") == F.col("_recent_batch"), "left")
+        .withColumn("avg", avg)
+        .withColumn("volume_anomaly", checks.volume_status(F.col("rows"), F.col("avg")))
+        .drop("_recent_batch", "_recent")
+    )
+
+
+def check_batches(
+    expected: DataFrame, lines: DataFrame, result: LoadResult, as_of: dt.datetime = INGEST_AS_OF
+) -> DataFrame:
+    """The five load checks per expected file, as one wide row per batch."""
+    return grade_volume(count_batches(expected, lines, result.loaded), result.raw, as_of)
+
+
 def tally(wide: DataFrame) -> DataFrame:
     """Statuses of the five checks with counts of failures and warnings."""
     statuses = [F.col(c) for c in CHECK_NAMES]
@@ -160,8 +165,8 @@ def tally(wide: DataFrame) -> DataFrame:
     )
 
 
-def check_log_rows(wide: DataFrame, write_time: dt.datetime) -> DataFrame:
-    """Five check-log rows per batch with JSON details."""
+def check_log_rows(wide: DataFrame, write_time: Column) -> DataFrame:
+    """Five check-log rows per batch with JSON details, stamped with ``write_time``."""
     avg = F.col("avg")
     has_history = avg.isNotNull() & (avg > 0)
     details = {
@@ -193,13 +198,13 @@ def check_log_rows(wide: DataFrame, write_time: dt.datetime) -> DataFrame:
             for i, name in enumerate(CHECK_NAMES)
         ]
     )
-    return wide.select("source_file", F.inline(entries)).select(
+    return wide.select("source_file", write_time.alias("timestamp"), F.inline(entries)).select(
         "source_file",
         F.lit("raw.trades").alias("table_name"),
         "check_name",
         "status",
         "details",
-        ntz(write_time).alias("timestamp"),
+        "timestamp",
         "_order",
     )
 
@@ -231,11 +236,14 @@ def conform_trade_rows(spark: SparkSession, root: str) -> DataFrame:
     return trade_files.conform_trade_rows(trade_files.read_trade_files(lines)).drop("path")
 
 
-def trade_contract_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Each landed batch graded against the raw contract."""
-    lines, _ = _inputs(spark, root)
+def trade_contract_violations(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """Each landed batch graded against the raw contract; lines of rejected ones go to ``quarantine``."""
+    lines = read_table(spark, root, "trade_lines")
+    wh = wh or fresh_warehouse(spark, root, "contract")
     conformed = trade_files.conform_trade_rows(trade_files.read_trade_files(lines))
-    return trade_files.contract_violations(lines, conformed).drop("path")
+    grades = persist(wh, trade_files.contract_violations(lines, conformed), "batch_grades")
+    persist(wh, trade_files.quarantined_lines(conformed, grades), "quarantine")
+    return grades.drop("path")
 
 
 def quarantined_batches(spark: SparkSession, root: str) -> DataFrame:
@@ -266,15 +274,17 @@ def replace_trade_batches(spark: SparkSession, root: str) -> DataFrame:
     return load_landed(fresh_warehouse(spark, root, "replace"), lines).raw
 
 
-def run_trade_checks(wh: Warehouse, lines: DataFrame, expected: DataFrame, write_time: dt.datetime | None = None):
-    """Load, check and log: returns (load result, wide check rows)."""
-    result = load_landed(wh, lines)
-    wide = check_batches(wh, expected, lines, result)
+def run_trade_checks(
+    wh: Warehouse, lines: DataFrame, expected: DataFrame,
+    as_of: dt.datetime = INGEST_AS_OF, write_time: dt.datetime | None = None,
+):
+    """Load as of ``as_of``, check and log: returns (load result, wide check rows)."""
+    result = load_landed(wh, lines, as_of)
+    wide = check_batches(expected, lines, result, as_of)
     wide.write.mode("overwrite").parquet(f"{wh.root}/batch_checks.parquet")
     wide = wh.spark.read.parquet(f"{wh.root}/batch_checks.parquet")
     tally(wide).write.mode("overwrite").parquet(f"{wh.root}/batch_check_totals.parquet")
-    write_time = write_time or utc_now()
-    append_check_log(wh, check_log_rows(wide, write_time))
+    append_check_log(wh, check_log_rows(wide, ntz(write_time or utc_now())))
     return result, wide
 
 
@@ -294,9 +304,7 @@ def trade_check_log(spark: SparkSession, root: str) -> DataFrame:
     lines, expected = _inputs(spark, root)
     wh = fresh_warehouse(spark, root, "checklog")
     result = load_landed(wh, lines)
-    wide = check_batches(wh, expected, lines, result)
-    write_time = utc_now()
-    rows = check_log_rows(wide, write_time)
+    rows = check_log_rows(check_batches(expected, lines, result), ntz(utc_now()))
     rows.write.mode("overwrite").parquet(f"{wh.root}/new_check_rows.parquet")
     rows = spark.read.parquet(f"{wh.root}/new_check_rows.parquet")
     append_check_log(wh, rows)

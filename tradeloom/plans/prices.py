@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.time import iso_timestamp, ntz
-from tradeloom.plans.common import details_json, fresh_warehouse, utc_now
+from tradeloom.plans.common import details_json, fresh_warehouse, persist, utc_now
 from tradeloom.sources import prices
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.warehouse import Warehouse
@@ -24,10 +24,10 @@ def parse_price_payloads(spark: SparkSession, root: str) -> DataFrame:
     return prices.parse_price_payloads(payloads, coin_ids)
 
 
-def hourly_price_completeness(spark: SparkSession, root: str) -> DataFrame:
-    """Each poll graded by how many of the known coins it delivered."""
-    payloads, coin_ids = _inputs(spark, root)
-    return prices.completeness(payloads, coin_ids, coin_ids.count())
+def hourly_price_completeness(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """Each poll graded by how many of the known coins it delivered; the check log gets every result."""
+    wh = wh or fresh_warehouse(spark, root, "completeness")
+    return log_completeness(wh, *_inputs(spark, root), utc_now())
 
 
 def completeness_log_rows(graded: DataFrame) -> DataFrame:
@@ -47,6 +47,20 @@ def completeness_log_rows(graded: DataFrame) -> DataFrame:
     )
 
 
+def log_completeness(wh: Warehouse, payloads: DataFrame, coin_ids: DataFrame, write_time: dt.datetime) -> DataFrame:
+    """Grade every poll, append the results to the check log and return them."""
+    graded = persist(wh, prices.completeness(payloads, coin_ids, coin_ids.count()), "poll_grades")
+    log = wh.table("check_results")
+    log_top = int(log.agg(F.max("id")).first()[0] or 0)
+    first_fetch = int(graded.agg(F.min("fetch_id")).first()[0] or 0)
+    # Fetch ids are unique, so each poll's result gets its own id without any ordering.
+    entries = completeness_log_rows(graded).withColumn(
+        "id", (F.lit(log_top + 1) + F.col("fetch_id") - F.lit(first_fetch)).cast("bigint")
+    ).withColumn("timestamp", ntz(write_time))
+    wh.append("check_results", entries.select(*log.columns))
+    return graded
+
+
 def load_polls(wh: Warehouse, payloads: DataFrame, coin_ids: DataFrame, write_time: dt.datetime | None = None) -> DataFrame:
     """Append every poll's valid prices to raw prices and log its completeness."""
     raw = wh.table("raw_prices")
@@ -55,17 +69,7 @@ def load_polls(wh: Warehouse, payloads: DataFrame, coin_ids: DataFrame, write_ti
     rows.write.mode("overwrite").parquet(f"{wh.root}/new_prices.parquet")
     rows = wh.spark.read.parquet(f"{wh.root}/new_prices.parquet")
     wh.append("raw_prices", rows.select(*raw.columns))
-
-    graded = prices.completeness(payloads, coin_ids, coin_ids.count())
-    write_time = write_time or utc_now()
-    log = wh.table("check_results")
-    log_top = int(log.agg(F.max("id")).first()[0] or 0)
-    first_fetch = int(payloads.agg(F.min("fetch_id")).first()[0] or 0)
-    # Fetch ids are unique, so each poll's result gets its own id without any ordering.
-    entries = completeness_log_rows(graded).withColumn(
-        "id", (F.lit(log_top + 1) + F.col("fetch_id") - F.lit(first_fetch)).cast("bigint")
-    ).withColumn("timestamp", ntz(write_time))
-    wh.append("check_results", entries.select(*log.columns))
+    log_completeness(wh, payloads, coin_ids, write_time or utc_now())
     return rows
 
 

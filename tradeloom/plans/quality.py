@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.operators import checks, incidents, repair, reports
+from tradeloom.plans.common import fresh_warehouse, persist
+from tradeloom.plans.repair import remove_batch_duplicates
 from tradeloom.sources.tables import read_table
+from tradeloom.sources.warehouse import Warehouse
 
 # Day whose check results ``checks_for_date`` lists by default.
 REVIEW_DATE = dt.date(2024, 4, 15)
@@ -55,9 +58,12 @@ def cross_batch_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return checks.cross_batch_duplicates(_raw(spark, root))
 
 
-def remove_duplicates(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch, how many rows in-batch de-duplication removes."""
-    return repair.remove_duplicates_report(_raw(spark, root))
+def remove_duplicates(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """Remove in-batch duplicates from the raw trades; returns the rows removed per batch."""
+    wh = wh or fresh_warehouse(spark, root, "duplicates")
+    report = persist(wh, repair.remove_duplicates_report(wh.table("raw_trades")), "removed_duplicates")
+    remove_batch_duplicates(wh, report.where("removed > 0"))
+    return report
 
 
 def verify_alias_mapping(spark: SparkSession, root: str) -> DataFrame:
@@ -131,8 +137,12 @@ def check_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.check_history(_results(spark, root))
 
 
-def alert_outbox(spark: SparkSession, root: str) -> DataFrame:
-    return reports.alert_outbox(_actions(spark, root))
+def alert_outbox(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """One alert per audit row, appended to the outbox table that delivery reads."""
+    wh = wh or fresh_warehouse(spark, root, "outbox")
+    messages = persist(wh, reports.alert_outbox(wh.table("agent_actions")), "new_alerts")
+    wh.append("alert_outbox", messages)
+    return messages
 
 
 def alert_messages(spark: SparkSession, root: str) -> DataFrame:

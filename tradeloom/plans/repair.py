@@ -26,8 +26,8 @@ DECISION_CONFIDENCE = {"auto_fix": 0.9, "needs_approval": 0.7, "escalate": 0.8}
 def remove_batch_duplicates(wh: Warehouse, batches: DataFrame) -> DataFrame:
     """Rewrite the listed batches of raw trades without their in-batch duplicates."""
     raw = wh.table("raw_trades")
-    listed = batches.select(checks.BATCH).where(F.col(checks.BATCH).isNotNull()).distinct()
-    in_scope = raw.join(listed, checks.BATCH, "left_semi")
+    listed = batches.select(checks.BATCH).distinct()
+    in_scope = raw.join(listed, raw[checks.BATCH].eqNullSafe(listed[checks.BATCH]), "left_semi")
     kept = in_scope.join(repair.survivors(in_scope), "id", "left_semi")
     kept = persist(wh, kept, "deduplicated_rows")
     return wh.replace_batches("raw_trades", kept, listed)

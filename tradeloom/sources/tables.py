@@ -1,8 +1,20 @@
-"""Warehouse tables as Parquet folders below one root."""
+"""Warehouse tables as Parquet below one root, with the changes made since.
+
+A table is ``<root>/<name>.parquet``.  Loads never rewrite it.  Each puts its new
+rows into a folder of its own below ``<root>/changes/<name>``, lists the batches
+that they replace, and commits both with a file of one row.  Readers skip whatever
+has no commit, so a load that dies half-way leaves the table as it was.
+"""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+BATCH = "source_file"
+COMMIT = "load bigint, change string"
 
 
 def table_path(root: str, name: str) -> str:
@@ -10,6 +22,44 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan a warehouse table; Catalyst prunes columns and pushes filters into it."""
-    return spark.read.parquet(table_path(root, name))
+def changes_path(root: str, name: str) -> str:
+    """Folder of the changes made to table ``name`` below ``root``."""
+    return f"{root.rstrip('/')}/changes/{name}"
+
+
+def scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet files at ``path``, or None where nothing has been written yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def read_table(spark: SparkSession, root: str, name: str, snapshot: str | None = None) -> DataFrame:
+    """The current rows of a warehouse table; Catalyst prunes columns and pushes filters into the scans.
+
+    With ``snapshot``, the table's first rows are read there and only its changes below ``root``.
+    """
+    first = scan(spark, table_path(snapshot or root, name))
+    changes = changes_path(root, name)
+    commits = scan(spark, f"{changes}/commits", COMMIT)
+    if commits is None:
+        if first is None:
+            raise FileNotFoundError(f"there is no table {name} below {snapshot or root}")
+        return first
+
+    fields = None if first is None else StructType([*first.schema.fields, StructField("change", StringType())])
+    rows = scan(spark, f"{changes}/rows", fields)
+    columns = [c for c in rows.columns if c != "change"]
+    rows = rows.join(commits, "change").select(*columns, F.col("load").alias("_load"))
+    if first is not None:
+        rows = first.withColumn("_load", F.lit(0).cast("bigint")).unionByName(rows)
+
+    replaced = scan(spark, f"{changes}/replaced")
+    if replaced is not None:
+        last = replaced.join(commits, "change").groupBy(F.col(BATCH).alias("_batch")).agg(F.max("load").alias("_last"))
+        rows = rows.join(last, F.col(BATCH).eqNullSafe(F.col("_batch")), "left").where("_last IS NULL OR _load >= _last")
+    return rows.select(*columns)

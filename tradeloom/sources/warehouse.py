@@ -1,123 +1,39 @@
 """A warehouse of Parquet tables with batch-level replacement and log appends.
 
-Tables are read from the warehouse root once written there, and from a
-read-only snapshot folder before that (copy on first write).  The raw trade
-table is partitioned by batch (``source_file``), so reloading a batch rewrites
-only that batch's folder:
-
-* non-empty replacements use dynamic partition overwrite;
-* an empty replacement (a header-only file) is cleared with a static-partition
-  ``INSERT OVERWRITE`` of no rows, which Spark executes itself.
+A load writes only its own rows, the names of the batches they replace, and a
+commit (see ``sources.tables``); no stored row is copied or rewritten.  A warehouse
+may start from a read-only ``snapshot`` folder and keep just its changes.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tradeloom.schemas import AGENT_ACTIONS, CHECK_RESULTS, RAW_PRICES, RAW_TRADES
-from tradeloom.sources.tables import table_path
-
-BATCH = "source_file"
-SCHEMAS = {
-    "raw_trades": RAW_TRADES,
-    "raw_prices": RAW_PRICES,
-    "check_results": CHECK_RESULTS,
-    "agent_actions": AGENT_ACTIONS,
-}
-PARTITIONED = {"raw_trades": BATCH}
+from tradeloom.sources.tables import BATCH, COMMIT, changes_path, read_table, scan
 
 
 class Warehouse:
-    """Named tables below ``root``, falling back to ``snapshot`` until written."""
+    """Named tables below ``root``, whose first rows may lie in ``snapshot``."""
 
-    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None, fresh: bool = False):
+    def __init__(self, spark: SparkSession, root: str, snapshot: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.snapshot = snapshot.rstrip("/") if snapshot else None
-        # Listing a batch-partitioned table is a job of its own, so each table is
-        # listed once and re-listed only after this warehouse writes it.
+        # Each table is listed once, and again only after this warehouse writes it.
         self._tables: dict[str, DataFrame] = {}
-        self._present: dict[str, bool] = {}
-        self._fresh = fresh
-
-    def path(self, name: str) -> str:
-        return table_path(self.root, name)
-
-    def _read(self, location: str, name: str) -> DataFrame:
-        reader = self.spark.read
-        schema: StructType | None = SCHEMAS.get(name)
-        if schema is not None and name in PARTITIONED:
-            reader = reader.schema(schema)
-        df = reader.parquet(location)
-        if schema is not None:
-            df = df.select(*[c for c in schema.fieldNames() if c in df.columns], *[c for c in df.columns if c not in schema.fieldNames()])
-        return df
-
-    def exists(self, name: str) -> bool:
-        """Whether the warehouse (not the snapshot) holds table ``name``."""
-        if name not in self._present:
-            if self._fresh:
-                self._present[name] = False
-            else:
-                try:
-                    self._tables[name] = self._read(self.path(name), name)
-                    self._present[name] = True
-                except AnalysisException:
-                    self._present[name] = False
-        return self._present[name]
 
     def table(self, name: str) -> DataFrame:
         """The current rows of table ``name``."""
-        if name in self._tables:
-            return self._tables[name]
-        if self.exists(name):
-            df = self._tables.get(name) or self._read(self.path(name), name)
-        elif self.snapshot is None:
-            raise FileNotFoundError(f"table {name} is not in the warehouse")
-        else:
-            df = self._read(table_path(self.snapshot, name), name)
-        self._tables[name] = df
-        return df
-
-    def _written(self, name: str) -> None:
-        self._present[name] = True
-        self._tables.pop(name, None)
-
-    def _by_partition(self, name: str, df: DataFrame) -> DataFrame:
-        """Group rows by their partition before a partitioned write.
-
-        The rebalance hint lets AQE split a batch holding many rows over several
-        tasks and merge small batches, so each task writes few files.
-        """
-        return df.hint("rebalance", PARTITIONED[name]) if name in PARTITIONED else df
-
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the whole of table ``name`` and return the stored rows."""
-        writer = self._by_partition(name, df).write.mode("overwrite")
-        if name in PARTITIONED:
-            writer = writer.partitionBy(PARTITIONED[name])
-        writer.parquet(self.path(name))
-        self._written(name)
-        return self.table(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name, self.snapshot)
+        return self._tables[name]
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to table ``name``; a first write copies the snapshot first."""
-        if not self.exists(name) and self.snapshot is not None:
-            try:
-                self.overwrite(name, self._read(table_path(self.snapshot, name), name))
-            except AnalysisException:
-                pass
-        writer = self._by_partition(name, df).write.mode("append")
-        if name in PARTITIONED:
-            writer = writer.partitionBy(PARTITIONED[name])
-        writer.parquet(self.path(name))
-        self._written(name)
+        """Append rows to table ``name``, which need not exist yet."""
+        self._write(name, df)
 
     def replace_batches(self, name: str, rows: DataFrame, batches: DataFrame) -> DataFrame:
         """Replace every batch listed in ``batches`` by its rows in ``rows``.
@@ -125,44 +41,23 @@ class Warehouse:
         Batches not listed keep their rows; a listed batch without rows is left
         empty.  Rerunning with the same input stores the same rows.
         """
-        listed = batches.select(F.col(BATCH).alias("_listed")).distinct()
-        if not self.exists(name):
-            current = self.table(name)
-            kept = current.join(listed, current[BATCH].eqNullSafe(listed["_listed"]), "left_anti")
-            return self.overwrite(name, kept.unionByName(rows.select(*current.columns)))
-        target = self.table(name)
-        rows = rows.select(*target.columns)
-        (
-            self._by_partition(name, rows).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITIONED[name])
-            .parquet(self.path(name))
-        )
-        empty = listed.join(rows.select(F.col(BATCH).alias("_listed")).distinct(), "_listed", "left_anti")
-        self._clear_partitions(name, (r["_listed"] for r in empty.toLocalIterator()))
-        self._written(name)
+        # AQE splits a batch of many rows over several tasks and merges small ones.
+        grouped = rows.select(*self.table(name).columns).hint("rebalance", BATCH)
+        self._write(name, grouped, batches.select(BATCH).distinct())
         return self.table(name)
 
-    def _clear_partitions(self, name: str, values: Iterable[str]) -> None:
-        """Empty the listed partitions with Spark's static-partition overwrite."""
-        values = [v for v in values if v is not None]
-        if not values:
-            return
-        schema = SCHEMAS[name]
-        part = PARTITIONED[name]
-        data_cols = [f for f in schema.fields if f.name != part]
-        view = f"tl_{name}_{uuid.uuid4().hex[:8]}"
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        self.spark.sql(
-            f"CREATE TABLE {view} ({cols}) USING parquet PARTITIONED BY (`{part}`) LOCATION '{self.path(name)}'"
-        )
-        try:
-            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-            for v in values:
-                literal = v.replace("\\", "\\\\").replace("'", "\\'")
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION (`{part}` = '{literal}') SELECT {nothing} WHERE false")
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {view}")
+    def _write(self, name: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Write one change and commit it; its commit is a single file, so it shows whole or not at all."""
+        changes, change = changes_path(self.root, name), f"c{uuid.uuid4().hex}"
+        rows.write.parquet(f"{changes}/rows/change={change}")
+        if replaced is not None:
+            replaced.write.parquet(f"{changes}/replaced/change={change}")
+        commits = scan(self.spark, f"{changes}/commits", COMMIT)
+        last = 0 if commits is None else commits.agg(F.max("load")).first()[0] or 0
+        self.spark.range(0, 1, 1, 1).select(
+            F.lit(last + 1).cast("bigint").alias("load"), F.lit(change).alias("change")
+        ).write.mode("append").parquet(f"{changes}/commits")
+        self._tables.pop(name, None)
 
 
 def dense_index(df: DataFrame) -> DataFrame:
@@ -175,8 +70,6 @@ def dense_index(df: DataFrame) -> DataFrame:
     written table does.
     """
     tagged = df.withColumn("_task", F.spark_partition_id()).withColumn("_seq", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
     counts = tagged.groupBy("_task").agg(F.count("*").alias("_n"), F.min("_seq").alias("_first"))
     before = Window.partitionBy(F.lit(0)).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

@@ -4,27 +4,37 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.functions.text import base_name
 from tradeloom.functions.time import ntz
 from tradeloom.plans import ingest
+from tradeloom.plans.common import utc_now
 from tradeloom.session import new_run_dir
-from tradeloom.sources.tables import read_table
+from tradeloom.sources.tables import read_table, scan
 from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming.common import BATCH_ID, read_sink, run_to_end, stream_table
 
 
-def replay_safe_id_base(raw: DataFrame, batches: DataFrame, as_of: dt.datetime) -> int:
-    """Highest raw id, ignoring rows this stream itself loaded for ``batches``.
+def id_base(wh: Warehouse, out: str, lines: DataFrame, batch_id: int) -> int:
+    """Highest id in use before micro-batch ``batch_id``.
 
-    A replayed micro-batch therefore stamps the same ids as its first attempt.
+    It is kept with the highest id the micro-batch itself may use, so a replay stamps the
+    same ids, and the raw table is searched before the first micro-batch only.
     """
-    mine = raw.join(batches, "source_file", "left_semi").where(F.col("ingested_at") == ntz(as_of))
-    others = raw.join(mine.select("id"), "id", "left_anti")
-    return ingest.highest_id(others)
+    kept = scan(wh.spark, f"{out}/ids", "batch_id bigint, base bigint, top bigint")
+    if kept is not None:
+        known = kept.agg(F.max(F.when(F.col(BATCH_ID) == batch_id, F.col("base"))), F.max("top")).first()
+        if known[0] is not None:
+            return known[0]
+    base = ingest.highest_id(wh.table("raw_trades")) if kept is None else known[1]
+    spans = lines.groupBy("path").agg(F.max("line_no").alias("span"))
+    spans.agg(F.coalesce(F.sum("span"), F.lit(0)).alias("span")).select(
+        F.lit(batch_id).cast("bigint").alias(BATCH_ID),
+        F.lit(base).cast("bigint").alias("base"),
+        (F.lit(base) + F.col("span")).cast("bigint").alias("top"),
+    ).coalesce(1).write.mode("append").parquet(f"{out}/ids")
+    return base
 
 
 def seen_paths(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
@@ -32,11 +42,8 @@ def seen_paths(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None
 
     Only earlier micro-batches count, so a replayed micro-batch sees the same set.
     """
-    try:
-        seen = spark.read.parquet(f"{out}/seen")
-    except AnalysisException:
-        return None
-    return seen.where(F.col(BATCH_ID) < batch_id).select("path").distinct()
+    seen = scan(spark, f"{out}/seen", f"path string, {BATCH_ID} bigint")
+    return None if seen is None else seen.where(F.col(BATCH_ID) < batch_id).select("path").distinct()
 
 
 def stream_trade_files(
@@ -45,9 +52,10 @@ def stream_trade_files(
     """Load, check and log every landed file as a stream; returns the loaded rows.
 
     Each micro-batch holds whole files.  It replaces their batches in the raw
-    table, then writes its loaded rows and its five check results per batch to
-    folders keyed by the micro-batch id, so a replay after a restart rewrites
-    rather than repeats them.  A path seen by an earlier micro-batch is not
+    table, then writes its loaded rows and its counts per batch to folders keyed
+    by the micro-batch id, so a replay after a restart rewrites rather than
+    repeats them.  The check log is written from those counts once all files
+    are in, so that the order of arrival doesn't change a batch's volume check.  A path seen by an earlier micro-batch is not
     processed again, even if it reappears with changed content.
     """
     out = out or new_run_dir(spark, "trade-files")
@@ -62,24 +70,23 @@ def stream_trade_files(
         lines.write.mode("overwrite").parquet(f"{work}/lines.parquet")
         lines = spark.read.parquet(f"{work}/lines.parquet")
         lines.select("path").distinct().write.mode("overwrite").parquet(f"{out}/seen/{BATCH_ID}={batch_id}")
-        batches = lines.select(base_name("path").alias("source_file")).distinct()
-        base = replay_safe_id_base(wh.table("raw_trades"), batches, as_of)
-        result = ingest.load_landed(wh, lines, as_of, id_base=base, work=work)
+        result = ingest.load_landed(wh, lines, as_of, id_base=id_base(wh, out, lines, batch_id), work=work)
         arrived = expected.join(lines.select("path").distinct(), "path", "left_semi")
-        wide = ingest.check_batches(wh, arrived, lines, result, as_of)
-        write_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        ingest.check_log_rows(wide, write_time).drop("_order").write.mode("overwrite").parquet(
-            f"{out}/check_log/{BATCH_ID}={batch_id}"
-        )
+        ingest.count_batches(arrived, lines, result.loaded).withColumn("checked_at", ntz(utc_now())).write.mode(
+            "overwrite"
+        ).parquet(f"{out}/checks/{BATCH_ID}={batch_id}")
         result.loaded.select(*ingest.LOADED_COLUMNS).write.mode("overwrite").parquet(
             f"{out}/loaded/{BATCH_ID}={batch_id}"
         )
 
     lines = stream_table(spark, root, "trade_lines")
     run_to_end(lines.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(process))
+    counted = read_sink(spark, f"{out}/checks").drop(BATCH_ID)
+    graded = ingest.grade_volume(counted, wh.table("raw_trades"), as_of)
+    ingest.check_log_rows(graded, F.col("checked_at")).drop("_order").write.mode("overwrite").parquet(f"{out}/check_log")
     return read_sink(spark, f"{out}/loaded").drop(BATCH_ID)
 
 
 def stream_check_log(spark: SparkSession, out: str) -> DataFrame:
     """The check results a trade-file stream logged, one set per batch."""
-    return read_sink(spark, f"{out}/check_log").drop(BATCH_ID)
+    return spark.read.parquet(f"{out}/check_log")
