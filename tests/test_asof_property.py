@@ -51,3 +51,29 @@ def test_nearest_join_matches_brute_force(spark, trade_rows, price_rows):
         key=repr,
     )
     assert have == brute_force(trade_rows, price_rows)
+
+
+def test_a_busy_time_bucket_is_split_over_tasks(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        left = spark.range(0, 40_000, 1, 8).selectExpr(
+            "if(id % 50 = 0, 'ETH', 'BTC') as coin",
+            "timestamp_ntz'2024-03-01 01:00:00' + make_dt_interval(0, 0, 0, id % 60) as trade_time",
+            "sha2(string(id), 256) as note",
+        )
+        right = spark.createDataFrame(
+            [(coin, BASE + dt.timedelta(hours=h), 5) for coin in ("BTC", "ETH") for h in range(3)], "coin string, fetched_at timestamp_ntz, price int"
+        )
+        joined = nearest_join(left, right, ["coin"], "trade_time", "fetched_at", TOL, ["price"])
+        assert [r["price"] for r in joined.collect()] == [5] * 40_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

@@ -7,8 +7,11 @@ most two) buckets its +/- tolerance range touches, and the right rows of one
 (key, bucket) are gathered into a small candidate array.  Left rows keep their
 one bucket and meet the arrays in an ordinary equi-join on (key, bucket); the
 nearest candidate is then picked per row with array functions.  The large side
-is shuffled at most once (not at all when the arrays are broadcast) and never
-sorted.
+is shuffled at most once, and not at all when the arrays are broadcast.
+
+The join also compares a hash of its keys.  The arrays, grouped by the keys
+alone, then need a shuffle of their own, and with a plain shuffle on both sides
+adaptive execution can split a bucket that holds many left rows.
 
 A candidate array holds the right rows of one key within two tolerances of
 time, so its size is bounded by how densely the right side is sampled in
@@ -74,6 +77,7 @@ def nearest_join(
     )
     cond = [F.col(c) == F.col(f"_r_{c}") for c in by]
     cond.append(F.col("_bucket") == F.col("_r_bucket"))
+    cond.append(F.xxhash64(*by, "_bucket") == F.xxhash64(*[f"_r_{c}" for c in by], "_r_bucket"))
     joined = lft.join(cands, on=cond, how="left")
 
     order = [*right_tiebreak, *[c for c in right_cols if c not in right_tiebreak]]

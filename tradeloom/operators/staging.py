@@ -45,9 +45,8 @@ def latest_per_bucket(
     """Keep the latest row per ``keys`` and clock hour of ``ts``, with its original time.
 
     Ties on ``ts`` go to the highest value of each tie breaker in turn.  This is
-    a ``max_by`` hash aggregate: every task keeps one row per group before the
-    shuffle, so a busy coin-hour costs no more than a quiet one, and nothing is
-    sorted.
+    a ``max_by`` aggregate: every task keeps one row per group before the
+    shuffle, so a busy coin-hour costs no more than a quiet one.
     """
     order = F.struct(F.col(ts), *[F.col(c) for c in (tie_breakers or [])])
     others = [c for c in df.columns if c not in keys]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.json_text import parse_whole_json
-from tradeloom.operators import incidents, repair
+from tradeloom.operators import history, incidents, repair, staging
 from tradeloom.operators.checks import BATCH
 from tradeloom.plans import marts
 from tradeloom.schemas import LOADER_COLUMNS
@@ -108,3 +108,15 @@ def stored_table_schema_diff(spark: SparkSession, root: str) -> DataFrame:
     return registry.join(stored, ["table_name", "column_name"], "full").select(
         "table_name", "column_name", kind.alias("kind"), "expected_type", "actual_type"
     )
+
+
+def portfolio_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's portfolio value at the end of each day, for performance curves and past reports."""
+    return history.portfolio_history(
+        staging.stage_trades(read_table(spark, root, "raw_trades")), staging.staged_prices(read_table(spark, root, "raw_prices"))
+    )
+
+
+def issue_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long each data-quality issue stayed open, and the repair decisions of that time."""
+    return history.issue_episodes(read_table(spark, root, "check_results"), read_table(spark, root, "agent_actions"))

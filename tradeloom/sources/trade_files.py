@@ -194,9 +194,9 @@ def profile_source_files(expected: DataFrame, lines: DataFrame) -> DataFrame:
     stats = lines.groupBy("path").agg(
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
         F.count_if(F.col("line_no") >= 1).cast("bigint").alias("data_rows"),
-        F.max_by(F.when(F.col("line_no") == 0, drop_trailing_cr("line")), F.col("line_no") == 0).alias("header"),
     )
-    return expected.select("file_name", "path").join(stats, "path", "left").select(
+    headers = lines.where("line_no = 0").groupBy("path").agg(F.max(drop_trailing_cr("line")).alias("header"))
+    return expected.select("file_name", "path").join(stats, "path", "left").join(headers, "path", "left").select(
         "file_name",
         "path",
         F.col("data_rows").isNotNull().alias("file_exists"),
@@ -240,63 +240,46 @@ def schema_drift(expected: DataFrame, lines: DataFrame, columns=TRADE_FILE_COLUM
     )
 
 
-# A table's column registry is schema metadata; more entries than this means
-# the registry is not what it should be.
-MAX_REGISTRY_COLUMNS = 10_000
-
-
-def registry_columns(registry: DataFrame, table: str) -> list[tuple[str, str, bool]]:
-    """(column, type, nullable) entries of one table, read once as metadata."""
-    rows = (
-        registry.where(F.col("table_name") == table)
-        .select("column_name", "data_type", "is_nullable")
-        .dropDuplicates(["column_name"])
-        .limit(MAX_REGISTRY_COLUMNS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_REGISTRY_COLUMNS:
-        raise ValueError(f"registry of {table} lists more than {MAX_REGISTRY_COLUMNS} columns")
-    return [(r["column_name"], r["data_type"], r["is_nullable"]) for r in rows]
+def registry_columns(registry: DataFrame, table: str) -> Column:
+    """The (column_name, data_type, is_nullable) entries of one table as an array, for use in any query."""
+    entry = F.struct("column_name", "data_type", "is_nullable").alias("entry")
+    named = registry.where((F.col("table_name") == table) & F.col("column_name").isNotNull())
+    return named.groupBy("column_name").agg(F.min(entry).alias("entry")).agg(F.collect_list("entry")).scalar()
 
 
 def schema_diff(lines: DataFrame, registry: DataFrame, table: str = "raw.trades", ignore=None) -> DataFrame:
     """Per landed file: registry columns its header lacks, and unknown header names.
 
-    The table's registry entries become literal arrays, so each file's header
-    is compared with them by array functions on the file's own row; no file is
+    The table's registry entries are a scalar subquery, so each file's header is
+    compared with them by array functions on the file's own row; no file is
     paired with registry rows in a join.  Missing columns carry their expected
     type and nullability; the loader's own columns never count as extra.
     """
     from tradeloom.schemas import LOADER_COLUMNS
 
-    ignore = list(ignore if ignore is not None else LOADER_COLUMNS)
-    entries = registry_columns(registry, table)
-    known = F.array(*[F.lit(n) for n, _, _ in entries]).cast("array<string>")
-    types = F.create_map(*[x for n, t, _ in entries for x in (F.lit(n), F.lit(t))]) if entries else None
-    nullable = F.create_map(*[x for n, _, b in entries for x in (F.lit(n), F.lit(b))]) if entries else None
-    skip = F.array(*[F.lit(n) for n in ignore]).cast("array<string>")
+    skip = F.array(*[F.lit(n) for n in (LOADER_COLUMNS if ignore is None else ignore)]).cast("array<string>")
     files = lines.select("path").distinct().join(file_headers(lines).select("path", "raw_names"), "path", "left")
-    names = F.coalesce(F.array_distinct("raw_names"), F.array().cast("array<string>"))
-    diffs = files.select(
+    compared = files.select(
         base_name("path").alias("source_file"),
-        F.array_except(known, names).alias("_missing"),
-        F.array_except(F.array_except(names, known), skip).alias("_extra"),
+        F.coalesce(F.array_distinct("raw_names"), F.array().cast("array<string>")).alias("_names"),
+        registry_columns(registry, table).alias("_known"),
     )
-    missing = diffs.select("source_file", F.explode("_missing").alias("column_name")).select(
-        "source_file",
-        F.lit("missing").alias("kind"),
-        "column_name",
-        (F.element_at(types, F.col("column_name")) if types is not None else F.lit(None)).cast("string").alias("expected_type"),
-        (F.element_at(nullable, F.col("column_name")) if nullable is not None else F.lit(None)).cast("boolean").alias("is_nullable"),
+    missing = F.transform(
+        F.filter("_known", lambda e: ~F.array_contains("_names", e["column_name"])),
+        lambda e: F.struct(
+            F.lit("missing").alias("kind"), e["column_name"].alias("column_name"),
+            e["data_type"].alias("expected_type"), e["is_nullable"].alias("is_nullable"),
+        ),
     )
-    extra = diffs.select("source_file", F.explode("_extra").alias("column_name")).select(
-        "source_file",
-        F.lit("extra").alias("kind"),
-        "column_name",
-        F.lit(None).cast("string").alias("expected_type"),
-        F.lit(None).cast("boolean").alias("is_nullable"),
+    unknown = F.array_except(F.array_except("_names", F.col("_known.column_name")), skip)
+    extra = F.transform(
+        unknown,
+        lambda name: F.struct(
+            F.lit("extra").alias("kind"), name.alias("column_name"),
+            F.lit(None).cast("string").alias("expected_type"), F.lit(None).cast("boolean").alias("is_nullable"),
+        ),
     )
-    return missing.unionByName(extra)
+    return compared.select("source_file", F.inline(F.concat(missing, extra)))
 
 
 def missing_registry_entries(registry: DataFrame, entries: DataFrame) -> DataFrame:

@@ -13,18 +13,14 @@ from tradeloom.sources.tables import table_path
 BATCH_ID = "batch_id"
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over table ``name`` below ``root``, a few files per micro-batch.
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A file stream over table ``name`` below ``root``; a micro-batch takes all files that are there.
 
     The glob matches the table whether it is one Parquet file or a folder.
     """
     location = table_path(root, name)
     schema: StructType = spark.read.parquet(location).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(location[:-1] + "[" + location[-1] + "]")
-    )
+    return spark.readStream.schema(schema).parquet(location[:-1] + "[" + location[-1] + "]")
 
 
 def batch_sink(folder: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
