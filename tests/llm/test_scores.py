@@ -113,6 +113,33 @@ def test_personal_data_keeps_all_fixed_spans(spark):
     assert fit_span_model(documents(spark, [])) is None and find_personal_data(documents(spark, []), None).count() == 0
 
 
+def test_common_unusual_formats_are_found(spark):
+    # Made-up contact data; every second document writes it in a way that the fixed patterns miss.
+    rng = random.Random(4)
+    number = lambda: (rng.randrange(200, 999), rng.randrange(1000, 9999))
+    rows, planted = [], {}
+    for i in range(1_200):
+        (area, line), card = number(), f"4{rng.randrange(10**14):014}"
+        card += next(d for d in "0123456789" if passes_luhn(card + d))
+        dotted = ".".join(re.findall("....", card))
+        usual = [f"+1 ({area}) 555-{line}", f"n{i}@mail.example.com", f"10.{i % 250}.3.7", card]
+        unusual = [
+            [f"({area}) 555-{line}", f"{area}-555-{line}", f"1 ({area}) 555-{line}"][i // 2 % 3], f"n{i} (at) host (dot) org", f"10[.]{i % 250}[.]3[.]7", dotted,
+        ]
+        text = prose(i, 8)
+        for at, part in enumerate(unusual if i % 2 else usual):
+            if i % 2:
+                planted[i, len(text) + 1, len(text) + 1 + len(part)] = ["phone_like", "email_like", "ip_like", "card_like"][at]
+            text += f" {part} {prose(i + at, 6)}"
+        rows.append((i, f"{text} on 2021-05-03 12:30 it was 3.14159265358 of 1234567890"))
+    docs = documents(spark, rows)
+    found = find_personal_data(docs, fit_span_model(docs)).collect()
+    added = {(r.doc_id, s.start, s.end): s.kind for r in found for s in r.spans if s.kind.endswith("_like")}
+    missed = Counter(kind for span, kind in planted.items() if added.get(span) != kind)
+    assert sum(missed.values()) <= 0.02 * len(planted), missed
+    assert len(added.keys() - planted.keys()) <= 0.02 * len(planted)
+
+
 def slow_statistics(text: str) -> tuple:
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
     runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

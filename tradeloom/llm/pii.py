@@ -1,12 +1,14 @@
 """Personal data by fixed patterns and by boosted trees over candidate spans.
 
 Generous generators propose overlapping spans that look like contact, network or
-card data: numbers without a plus, broken check digits, written-out addresses.
-Boosted trees judge each span by its format and its context.  They learn from
-spans on which the fixed patterns decide, without seeing the details that the
-patterns test (the plus, the check digit, the ``@``).  So they also find data
-written in a way that the patterns miss.  A threshold per kind is calibrated to
-the wanted precision; a kind that never reaches it adds no span.
+card data: numbers without a plus, cards with dots, written-out addresses.  What
+no way of writing could make right, such as a wrong check digit, is left out.
+Boosted trees judge the rest by format and context.  They learn from the spans of
+the fixed patterns, rewritten in the ways that the patterns miss, against dates,
+decimals, plain numbers and code of the same characters.  Unusual spans of the
+corpus itself teach nothing, so they are found however common they are.  A
+threshold per kind is calibrated to the wanted precision; a kind that never
+reaches it adds no span.
 """
 
 from __future__ import annotations
@@ -23,23 +25,28 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.boosting import BoostedTrees
 from tradeloom.llm.common import bounded_sample, text_slices
-from tradeloom.llm.pii_rules import RULES, base_spans
+from tradeloom.llm.pii_rules import NOT_DIGITS, RULES, base_spans, passes_luhn
 
 #: Generators of candidates; each may overlap with the others.
 GENERATORS = {
     "email": re.compile(
         r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:@|\((?:at|AT)\)|\[(?:at|AT)\]) ?"
-        r"[A-Za-z0-9-]{1,63}(?: ?(?:\.|\((?:dot|DOT)\)|\[(?:dot|DOT)\]) ?[A-Za-z0-9-]{1,63}){1,8}"
+        r"[A-Za-z0-9-]{1,63}(?:(?:\.| \. | ?\((?:dot|DOT)\) ?| ?\[(?:dot|DOT)\] ?)[A-Za-z0-9-]{1,63}){1,8}"
     ),
     "ip": re.compile(r"(?<![0-9.])[0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3}(?![0-9])"),
     "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{2,6}){2,4}(?![0-9])"),
-    "phone": re.compile(r"(?<![0-9+])(?:\+|00|\()?[0-9](?:[ ()./-]{0,2}[0-9]){8,14}(?![0-9])"),
+    "phone": re.compile(r"(?<![0-9+])(?<![^\W\d_](?=[0-9]{1,3} ))(?:\+|00|\()?[0-9](?:[ ()./-]{0,2}[0-9]){8,14}(?![0-9])"),
 }
 #: The kinds of added spans: like the base kind, but not in its fixed format.
 ADDED = {kind: f"{kind}_like" for kind in RULES}
 CONTEXT_CHARS = 24
-N_FEATURES = 16
+N_FEATURES = 17
+#: The least probability that any kind needs.
+LEAST_CHANCE = 0.9
 WORDS = re.compile(r"[^\W\d_]+")
+#: A span of a fixed pattern with its surroundings, and those of a gap elsewhere in the text.
+KNOWN = pa.schema({"kind": pa.int32(), **dict.fromkeys(("before", "span", "after", "far_before", "far_after"), pa.string())})
+KNOWN_SCHEMA = "kind int, before string, span string, after string, far_before string, far_after string"
 
 
 def span_features(text: str, start: int, end: int, kind: int) -> list[int]:
@@ -48,23 +55,97 @@ def span_features(text: str, start: int, end: int, kind: int) -> list[int]:
     groups = [len(group) for group in re.split("[^0-9]+", span) if group]
     before = WORDS.findall(text[max(0, start - CONTEXT_CHARS) : start])
     after = WORDS.findall(text[end : end + CONTEXT_CHARS])
+    brackets = span.count("(") + span.count("[")
+    domain = WORDS.findall(span)[-1:] if not brackets else []
     values = [
         kind, len(span), sum(groups), len(groups), max(groups, default=0), groups[0] if groups else 0, groups[-1] if groups else 0,
-        span.count("."), span.count("-"), span.count(" "), span.count("("), sum(map(str.isalpha, span)),
+        span.count("."), span.count("-"), span.count(" "), brackets, sum(map(str.isalpha, span)),
         1 + zlib.crc32(before[-1].lower().encode()) % 62 if before else 0,
         1 + zlib.crc32(after[0].lower().encode()) % 62 if after else 0,
         0 if start == 0 else 1 + text[start - 1].isspace() + 2 * text[start - 1].isalnum(),
         0 if end >= len(text) else 1 + text[end].isspace() + 2 * text[end].isalnum(),
+        1 + zlib.crc32(domain[0].lower().encode()) % 62 if domain else 0,
     ]
     return [min(63, value) for value in values]
 
 
+def possible(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether the span can be of its kind in some way of writing."""
+    span = text[start:end]
+    if kind == "email":
+        return bool(re.search("[A-Za-z]{2}$", span))
+    if kind == "ip":
+        return all(int(part) <= 255 for part in re.findall("[0-9]+", span))
+    if span.isdigit() and (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum()):
+        return False
+    return kind == "phone" or passes_luhn(NOT_DIGITS.sub("", span))
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """Proposed spans as (index of the kind, start, end)."""
     for at, (kind, pattern) in enumerate(GENERATORS.items()):
         if kind != "email" or "@" in text or "(at)" in text.lower() or "[at]" in text.lower():
             for match in pattern.finditer(text):
-                yield at, *match.span()
+                if possible(kind, text, *match.span()):
+                    yield at, *match.span()
+
+
+def other_forms(kind: str, span: str, words: list[str]) -> list[str]:
+    """A span of a fixed pattern, written in ways that the pattern does not know; ``words`` make further addresses."""
+    digits = NOT_DIGITS.sub("", span)
+    if kind == "email":
+        name, host = span.rsplit("@", 1)
+        round_dots, square_dots = host.replace(".", " (dot) "), host.replace(".", "[dot]")
+        forms = [f"{name} (at) {round_dots}", f"{name}[at]{square_dots}", f"{name} [at] {host}", f"{name}(at){host}", f"{name} @ {host}"]
+        for a, b, c in list(zip(words, words[1:], words[2:]))[:1]:
+            forms += [f"{a} (at) {b} (dot) {c}", f"{a}[at]{b}[dot]{c}", f"{a} [at] {b}.{c}", f"{a} @ {b}.{host.rsplit('.', 1)[-1]}"]
+    elif kind == "ip":
+        forms = [span.replace(".", "[.]"), "[.]".join(span.rsplit(".", 1))]
+    elif kind == "card":
+        forms = [".".join(re.findall("[0-9]{1,4}", digits)), ".".join((digits[:4], digits[4:10], digits[10:]))]
+    else:
+        national = re.sub(r"^\+[0-9]{1,3}[ ().-]+(?=[0-9])", "", span)
+        grouped = [sign.join(re.findall("[0-9]+", part)) for part in (national, span) for sign in "-. "]
+        bracketed = re.sub(r"^([0-9]+)[ ().-]+", r"(\1) ", national)
+        forms = [span[1:], f"00{span[1:]}", f"0{national}", bracketed, *grouped, f"00{grouped[-1]}", digits, NOT_DIGITS.sub("", national)]
+    return [form for form in dict.fromkeys(forms) if GENERATORS[kind].fullmatch(form)]
+
+
+def lookalikes(kind: str, span: str, words: list[str]) -> list[str]:
+    """Other data that the generator of the kind proposes too, made from the span's digits or from ``words``."""
+    d = NOT_DIGITS.sub("", span)
+    if kind == "email":
+        forms = [f"{a} @ {b}.{c}" for a, b, c in zip(words, words[1:], words[2:])][:1]
+    elif kind == "card":
+        forms = [f"{d[:4]}.{d[4:]}", d[:12], d[:13]]
+    elif kind == "phone":
+        date = f"20{d[:2]}-{d[2:4]}-{d[4:6]}"
+        threes, fours = re.findall("[0-9]{1,3}", d), re.findall("[0-9]{1,4}", d)
+        forms = [d, d[-10:], f"{date} {d[6:8]}", f"{date} {d[6:10]}", f"{d[0]}.{d[1:]}", f"{d[:3]}.{d[3:]}", " ".join(d), ".".join(threes), ".".join(fours), " ".join(fours)]
+    else:
+        forms = []
+    return [form for form in forms if GENERATORS[kind].fullmatch(form)]
+
+
+def lessons(kind: int, before: str, span: str, after: str, far_before: str, far_after: str) -> tuple[list[list[int]], list[bool]]:
+    """Features and answers from one span: its other forms in its own place, and lookalikes elsewhere in the text."""
+    name = list(RULES)[kind]
+    words = re.findall(r"\b[A-Za-z]{2,}\b", f"{far_before} {far_after}")
+    planted = [(before, form, after, True) for form in other_forms(name, span, words)]
+    planted += [(far_before, form, far_after, False) for form in lookalikes(name, span, words)]
+    features = [span_features(a + form + b, len(a), len(a) + len(form), kind) for a, form, b, _ in planted]
+    return features, [wanted for *_, wanted in planted]
+
+
+def known_spans(text: str) -> Iterator[tuple[int, str, str, str, str, str]]:
+    """Spans of the fixed patterns: kind, text before, span, text after, and both sides of a gap elsewhere."""
+    kinds = list(RULES)
+    for start, kind, end in base_spans(text):
+        gap = text.find(" ", zlib.crc32(text[start:end].encode()) % len(text)) + 1
+        yield (
+            kinds.index(kind), text[max(0, start - CONTEXT_CHARS) : start], text[start:end], text[end : end + CONTEXT_CHARS],
+            text[max(0, gap - CONTEXT_CHARS) : gap], text[max(0, gap - 1) : gap + CONTEXT_CHARS],
+        )
 
 
 @dataclass(frozen=True)
@@ -94,33 +175,30 @@ def touches(spans: list[tuple[int, int]], start: int, end: int) -> bool:
 
 
 def fit_span_model(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int = 40_000, precision: float = 0.98) -> SpanModel | None:
-    """Learn from about ``sample_docs`` documents and at most ``sample_spans`` of their candidate spans.
+    """Learn from about ``sample_docs`` documents and at most ``sample_spans`` of their spans of fixed patterns.
 
-    A candidate is a yes if a fixed pattern of its kind found the same characters.  A fifth of the spans
-    calibrates the thresholds.  None if the sample has no candidates.
+    A fifth of the spans calibrates the thresholds.  None if the sample has no such span.
     """
 
-    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = list(RULES)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            features, wanted = [], []
-            for text in filter(None, rows.column("text").to_pylist()):
-                base = {(kind, end) for _, kind, end in base_spans(text)}
-                for kind, start, end in candidates(text):
-                    features.append(bytes(span_features(text, start, end, kind)))
-                    wanted.append((kinds[kind], end) in base)
-            yield pa.RecordBatch.from_arrays([pa.array(features, pa.binary()), pa.array(wanted, pa.bool_())], ["features", "wanted"])
+            found = [span for text in filter(None, rows.column("text").to_pylist()) for span in known_spans(text)]
+            yield pa.RecordBatch.from_pylist([dict(zip(KNOWN.names, span)) for span in found], KNOWN)
 
     known = docs.select("doc_id", "text").where("doc_id is not null")
-    spans = bounded_sample(known, sample_docs, F.col("doc_id"), seed=3).mapInArrow(examples, "features binary, wanted boolean")
-    chosen = spans.orderBy(F.xxhash64("features", "wanted"), "features", "wanted").limit(sample_spans).toPandas()
-    if chosen.empty:
-        return None
-    rows = np.frombuffer(b"".join(map(bytes, chosen["features"])), np.uint8).reshape(-1, N_FEATURES).astype(np.int64)
-    wanted = chosen["wanted"].to_numpy(dtype=float)
-    order = np.random.default_rng(5).permutation(len(rows))
-    held, used = order[: len(rows) // 5], order[len(rows) // 5 :]
-    trees = BoostedTrees.fit(rows[used], wanted[used])
+    spans = bounded_sample(known, sample_docs, F.col("doc_id"), seed=3).mapInArrow(search, KNOWN_SCHEMA)
+    chosen = spans.orderBy(F.xxhash64(*KNOWN.names), *KNOWN.names).limit(sample_spans).toArrow().to_pylist()
+    return learn(chosen, precision) if chosen else None
+
+
+def learn(spans: list[dict], precision: float) -> SpanModel:
+    """Trees and thresholds from known spans; all forms of a span are on the same side of the split."""
+    taught = [lessons(**span) for span in spans]
+    rows = np.array([row for features, _ in taught for row in features], np.int64).reshape(-1, N_FEATURES)
+    wanted = np.array([answer for _, answers in taught for answer in answers], float)
+    owner = np.repeat(np.arange(len(taught)), [len(answers) for _, answers in taught])
+    held = np.random.default_rng(5).permutation(len(taught))[owner] < len(taught) // 5
+    trees = BoostedTrees.fit(rows[~held], wanted[~held])
     chances = trees.chance(rows[held])
     thresholds = tuple(
         least_chance(chances[own], wanted[held][own], precision) for own in (rows[held][:, 0] == kind for kind in range(len(RULES)))
@@ -129,12 +207,18 @@ def fit_span_model(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int
 
 
 def least_chance(chances: np.ndarray, wanted: np.ndarray, precision: float, least: int = 20) -> float:
-    """The lowest probability from which at least ``least`` held-out spans reach ``precision``; 2 if none does."""
+    """The probability above which at least ``least`` held-out spans reach ``precision``; 2 if none does.
+
+    It lies just above the next less probable span, which would break the precision.
+    """
     order = np.argsort(-chances, kind="stable")
     right = np.cumsum(wanted[order]) / np.arange(1, len(order) + 1)
     ends = np.append(np.diff(chances[order]) != 0, True) if len(order) else np.zeros(0, bool)
     good = np.flatnonzero((right >= precision) & ends & (np.arange(1, len(order) + 1) >= least))
-    return max(0.5, float(chances[order][good[-1]])) if len(good) else 2.0
+    if not len(good):
+        return 2.0
+    below = chances[order][good[-1] + 1 :]
+    return max(LEAST_CHANCE, float(np.nextafter(below[0], 1))) if len(below) else LEAST_CHANCE
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel | None) -> DataFrame:
