@@ -140,6 +140,15 @@ def test_common_unusual_formats_are_found(spark):
     assert len(added.keys() - planted.keys()) <= 0.02 * len(planted)
 
 
+def test_rare_personal_data_teaches_as_well(spark):
+    # Made-up numbers: one document in 5,000 has one in the fixed format, and one lacks the plus.
+    text = F.concat(F.lit("und so w"), F.col("id"), F.when(F.col("id") % 5_000 == 0, F.format_string(" +1 (974) 555-%04d zu", F.col("id") % 9973)).otherwise(" zu"))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    docs = docs.union(documents(spark, [(-1, "und so (974) 555-3436 zu")]).select("doc_id", "text"))
+    found = find_personal_data(docs, fit_span_model(docs)).where("doc_id = -1").first()
+    assert [(s.start, s.kind, s.end) for s in found.spans] == [(7, "phone_like", 21)]
+
+
 def slow_statistics(text: str) -> tuple:
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text) if w]
     runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]

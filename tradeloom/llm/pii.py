@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.llm.boosting import BoostedTrees
-from tradeloom.llm.common import bounded_sample, text_slices
+from tradeloom.llm.common import hash_fraction, stored, text_slices
 from tradeloom.llm.pii_rules import NOT_DIGITS, RULES, base_spans, passes_luhn
 
 #: Generators of candidates; each may overlap with the others.
@@ -174,10 +174,11 @@ def touches(spans: list[tuple[int, int]], start: int, end: int) -> bool:
     return any(s < end and start < e for s, e in spans)
 
 
-def fit_span_model(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int = 40_000, precision: float = 0.98) -> SpanModel | None:
-    """Learn from about ``sample_docs`` documents and at most ``sample_spans`` of their spans of fixed patterns.
+def fit_span_model(docs: DataFrame, sample_spans: int = 2_500, precision: float = 0.98) -> SpanModel | None:
+    """Learn from about ``sample_spans`` distinct spans of each fixed pattern, drawn from those of all documents.
 
-    A fifth of the spans calibrates the thresholds.  None if the sample has no such span.
+    All spans of a kind are used if there are no more, and all calibrate the thresholds.  None if no document
+    has such a span.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,25 +186,30 @@ def fit_span_model(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int
             found = [span for text in filter(None, rows.column("text").to_pylist()) for span in known_spans(text)]
             yield pa.RecordBatch.from_pylist([dict(zip(KNOWN.names, span)) for span in found], KNOWN)
 
-    known = docs.select("doc_id", "text").where("doc_id is not null")
-    spans = bounded_sample(known, sample_docs, F.col("doc_id"), seed=3).mapInArrow(search, KNOWN_SCHEMA)
-    chosen = spans.orderBy(F.xxhash64(*KNOWN.names), *KNOWN.names).limit(sample_spans).toArrow().to_pylist()
-    return learn(chosen, precision) if chosen else None
+    spans = stored(docs.select("text").mapInArrow(search, KNOWN_SCHEMA).distinct(), "known-spans")
+    sizes = {kind: n for kind, n in spans.groupBy("kind").count().collect()}
+    if not sizes:
+        return None
+    shares = F.create_map(*(F.lit(x) for kind, n in sizes.items() for x in (kind, sample_spans / n)))
+    chosen = spans.where(hash_fraction(*map(F.col, KNOWN.names), seed=3) < F.element_at(shares, F.col("kind"))).toArrow().to_pylist()
+    return learn(sorted(chosen, key=lambda span: tuple(span.values())), precision)
 
 
-def learn(spans: list[dict], precision: float) -> SpanModel:
-    """Trees and thresholds from known spans; all forms of a span are on the same side of the split."""
+def learn(spans: list[dict], precision: float, folds: int = 5) -> SpanModel | None:
+    """Trees from all known spans, and thresholds from the chances that trees without a span's fold give to its forms."""
     taught = [lessons(**span) for span in spans]
     rows = np.array([row for features, _ in taught for row in features], np.int64).reshape(-1, N_FEATURES)
     wanted = np.array([answer for _, answers in taught for answer in answers], float)
+    if not len(rows):
+        return None
     owner = np.repeat(np.arange(len(taught)), [len(answers) for _, answers in taught])
-    held = np.random.default_rng(5).permutation(len(taught))[owner] < len(taught) // 5
-    trees = BoostedTrees.fit(rows[~held], wanted[~held])
-    chances = trees.chance(rows[held])
-    thresholds = tuple(
-        least_chance(chances[own], wanted[held][own], precision) for own in (rows[held][:, 0] == kind for kind in range(len(RULES)))
-    )
-    return SpanModel(trees, thresholds)
+    fold = np.random.default_rng(5).permutation(len(taught))[owner] % folds
+    chances = np.zeros(len(rows))
+    for held in (fold == at for at in range(folds)):
+        if held.any() and not held.all():
+            chances[held] = BoostedTrees.fit(rows[~held], wanted[~held]).chance(rows[held])
+    thresholds = tuple(least_chance(chances[own], wanted[own], precision) for own in (rows[:, 0] == kind for kind in range(len(RULES))))
+    return SpanModel(BoostedTrees.fit(rows, wanted), thresholds)
 
 
 def least_chance(chances: np.ndarray, wanted: np.ndarray, precision: float, least: int = 20) -> float:
