@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_ROWS, documents, prose
 from tradeloom.llm.language import fit_language_model, identify_languages
-from tradeloom.llm.licenses import TEMPLATES, bigrams, scan_licenses
+from tradeloom.llm.licenses import TEMPLATES, bigrams, scan_inner_statements, scan_licenses
 from tradeloom.llm.mixing import mix_sources, source_rates
 from tradeloom.llm.pii import find_personal_data, fit_span_model, redact
 from tradeloom.llm.pii_rules import base_spans, passes_luhn
 from tradeloom.llm.quality import score_quality, text_statistics
+from tradeloom.llm.queries import license_passages
 
 
 def test_licenses_match_brute_force(spark):
@@ -43,6 +44,22 @@ def test_licenses_match_brute_force(spark):
     assert len(want) > 60
 
 
+def test_licenses_inside_longer_text(spark, tmp_path):
+    words = TEMPLATES["MIT"][2].split(" ")
+    comment = "\n".join(f" * {' '.join(words[at : at + 9])}" for at in range(0, len(words), 9))
+    rows = [
+        (100, "Copyright 2021 Jane Doe. Released under the MIT License."),
+        (101, "Intro\nThe code is on our site and is licensed under the Apache License, Version 2.0."),
+        (102, f"/*\n * Copyright 2021 Jane Doe\n *\n{comment}\n *\n * {prose(1, 90)}\n */\nint main() {{}}"),
+        (103, "Released under the MIT License."),
+        (104, "The driving license was released to Jane under the old rules of 2021."),
+    ]
+    documents(spark, [*rows, *ODD_ROWS]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted((r.doc_id, r.passage, r.license) for r in license_passages(spark, str(tmp_path)).collect())
+    assert found == [(100, -1, "MIT"), (101, -2, "Apache-2.0"), (102, -4, "MIT"), (103, 0, "MIT")]
+    assert scan_inner_statements(documents(spark, rows), {}).count() == 0
+
+
 def test_mix_reaches_its_targets_and_repeats_itself(spark):
     rows = [(i, "x" * 100, "en", "large" if i % 10 else "small") for i in range(20_000)] + [(-1, None, None, None), (-2, "", "en", None)]
     docs = documents(spark, rows)

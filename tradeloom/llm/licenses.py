@@ -5,7 +5,9 @@ templates are normalised alike: lower case, words of letters and digits only.
 The coefficient is twice the number of shared distinct bigrams over the sum of
 both numbers.  Two exact bounds spare most comparisons: a passage of more or fewer
 bigrams than a template allows cannot reach the threshold, and neither can one
-without any of the template's key words.  Everything runs in built-in functions.
+without any of the template's key words.  Statements inside longer lines or blocks
+are found by windows of a template's length, laid over the whole text wherever one
+of its key words stands.  Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -134,3 +136,63 @@ def scan_licenses(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TE
     best = F.reduce(scores, F.struct(F.lit(0.0).alias("dice"), F.lit("").alias("license")), lambda top, s: F.when(s.dice > top.dice, s).otherwise(top))
     found = measured.withColumn("best", best).where(F.col("best.dice") >= threshold)
     return found.select("doc_id", "passage", "best.license", "best.dice", "text")
+
+
+def scan_inner_statements(docs: DataFrame, templates: Mapping[str, tuple[str, ...]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+    """Licence statements inside longer lines or blocks, across line ends and comment signs.
+
+    Same columns as ``scan_licenses``: ``passage`` is -1 minus the number of the line where the statement starts,
+    ``text`` holds its normalised words.  Of overlapping statements the best stays, then the longest.  One that is
+    a whole line is left to ``scan_licenses``; one that is a whole paragraph may be in both results.
+    """
+    ratio = threshold / (2 - threshold)
+    known = [(name, re.findall(r"[^\W_]+", text.lower()), bigrams(text)) for name, texts in sorted(templates.items()) for text in texts]
+    known = [(name, words, pairs) for name, words, pairs in known if pairs]
+    if not known:
+        return docs.limit(0).selectExpr("doc_id", "0 as passage", "'' as license", "0d as dice", "text")
+    # Where a key word stands in which template.
+    spots: dict[str, list[Column]] = {}
+    for at, (_, words, pairs) in enumerate(known):
+        keys = key_words(pairs, math.ceil(ratio * len(pairs)))
+        for offset, word in enumerate(words):
+            if word in keys:
+                spots.setdefault(word, []).append(F.struct(F.lit(at).alias("template"), F.lit(offset).alias("offset"), F.lit(len(words)).alias("size")))
+    spots_of = F.create_map(*(part for word, places in spots.items() for part in (F.lit(word), F.array(*places))))
+    names, pairs_of = F.array(*(F.lit(name) for name, *_ in known)), F.array(*(F.array(*map(F.lit, pairs)) for *_, pairs in known))
+
+    def line_words(line: Column, number: Column) -> Column:
+        found = F.filter(F.split(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "), " "), lambda w: w != "")
+        return F.transform(found, lambda w: F.struct(w.alias("word"), number.alias("line")))
+
+    def starts(word: Column, at: Column) -> Column:
+        places = F.when(word.word.isin(*spots), F.element_at(spots_of, word.word))
+        return F.transform(places, lambda p: F.struct(F.greatest(at - p.offset, F.lit(0)).alias("start"), p.template.alias("template"), p.size.alias("size")))
+
+    named = docs.where(reduce(or_, (F.lower("text").contains(word) for word in spots)))
+    placed = named.select("doc_id", F.explode(F.array(F.flatten(F.transform(F.split("text", "\n"), line_words)))).alias("words"))
+    windows = F.array_distinct(F.flatten(F.filter(F.transform("words", starts), lambda found: found.isNotNull())))
+    placed = placed.select("doc_id", "words", F.explode(F.array(windows)).alias("windows"))
+
+    def measured(window: Column) -> Column:
+        own = F.transform(F.slice("words", window.start + 1, window.size), lambda w: w.word)
+        pairs = F.array_distinct(F.zip_with(F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))), F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b)))
+        template = F.get(pairs_of, window.template)
+        dice = F.transform(F.array(pairs), lambda p: 2.0 * F.size(F.array_intersect(p, template)) / (F.size(p) + F.size(template)))[0]
+        end = F.least(window.start + window.size, F.size("words"))
+        return F.struct(window.start.alias("start"), end.alias("end"), dice.alias("dice"), F.get(names, window.template).alias("license"))
+
+    def keep_best(kept: Column, new: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        better = F.struct(new.dice, new.end - new.start) > F.struct(last.dice, last.end - last.start)
+        replaced = F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(new))
+        return F.when((F.size(kept) == 0) | (last.end <= new.start), F.concat(kept, F.array(new))).when(better, replaced).otherwise(kept)
+
+    found = F.array_sort(F.filter(F.transform("windows", measured), lambda m: m.dice >= threshold))
+    none = F.array().cast("array<struct<start: int, end: int, dice: double, license: string>>")
+    best = placed.select("doc_id", "words", found.alias("found")).where(F.size("found") > 0)
+    best = best.select("doc_id", "words", F.explode(F.reduce("found", none, keep_best)).alias("best"))
+    line = lambda at: F.get(F.col("words"), at).line
+    first, last = line(F.col("best.start")), line(F.col("best.end") - 1)
+    whole_line = (first == last) & ~line(F.col("best.start") - 1).eqNullSafe(first) & ~line(F.col("best.end")).eqNullSafe(last)
+    text = F.array_join(F.transform(F.slice("words", F.col("best.start") + 1, F.col("best.end") - F.col("best.start")), lambda w: w.word), " ")
+    return best.where(~whole_line).select("doc_id", (-1 - first).alias("passage"), "best.license", "best.dice", text.alias("text"))

@@ -17,8 +17,9 @@ HELD_OUT = "coalesce(crc32(cast(cast(doc_id as string) as binary)) % 3 = 1, fals
 
 
 def license_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every line or paragraph of a document that states a licence."""
-    return licenses.scan_licenses(read_table(spark, root, "documents"))
+    """Every line or paragraph of a document that states a licence, and every statement inside a longer one."""
+    docs = read_table(spark, root, "documents")
+    return licenses.scan_licenses(docs).unionByName(licenses.scan_inner_statements(docs))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
