@@ -8,6 +8,9 @@ bigrams than a template allows cannot reach the threshold, and neither can one
 without any of the template's key words.  Statements inside longer lines or blocks
 are found by windows of a template's length, laid over the whole text wherever one
 of its key words stands.  Everything runs in built-in functions.
+
+Notices that only reserve rights ("All rights reserved.") are left out on purpose:
+they grant no licence.
 """
 
 from __future__ import annotations
