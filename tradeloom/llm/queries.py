@@ -1,6 +1,7 @@
 """The corpus operators applied to the tables of a folder, with their usual parameters.
 
-Each function takes the session and a folder that holds ``documents.parquet`` and, where named, ``labels.parquet``.
+Each function takes the session and a folder that holds ``documents.parquet`` and, where named, ``labels.parquet``,
+``embeddings.parquet`` or ``pages.parquet``.
 """
 
 from __future__ import annotations
@@ -8,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm import bpe, exact_dedup, language, licenses, mixing, passages, pii, quality, simhash, token_files
+from tradeloom.llm import (
+    archives, bpe, exact_dedup, fill_in_middle, language, licenses, mixing, passages, pii, quality, simhash, token_files, whitening,
+)
 from tradeloom.llm.encoder import default_tokenizer
 from tradeloom.sources.tables import read_table
 
@@ -85,3 +88,32 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of each document and whether it is good enough to keep."""
     scored = quality.score_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return scored.select("doc_id", *quality.STATISTICS, "base_failed", "kept", "path_length")
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading 16 whitened components of every usable embedding, one row per component."""
+    embeddings = read_table(spark, root, "embeddings")
+    fitted = whitening.fit_whitening(embeddings, components=16)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    if fitted is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*(F.lit(float(share)) for share in fitted.explained)).cast("array<double>")
+    return whitening.whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Form and digest of each document's fill-in-the-middle example, and the digest of the text restored from it."""
+    examples = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(read_table(spark, root, "documents")))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in a web archive tells, found by URL through the capture index."""
+    pages = read_table(spark, root, "pages")
+    records = archives.read_pages(pages, archives.write_archive(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
