@@ -14,12 +14,19 @@ getcontext().prec = 60
 
 
 def test_products_are_exact_at_every_size(spark):
-    pairs = [("12345678901.12345678", "1.23456789"), ("-9876543210987654.12345678", "3.00000007"), ("0.00000001", "0.00000001"), ("-5.5", "123456789012.5")]
+    pairs = [("12345678901.12345678", "1.23456789"), ("-9876543210987654.12345678", "3.00000007"), ("0.00000001", "0.00000001"), ("-5.5", "123456789012.5"),
+             ("1234567890.12345678", "1234567890123.45678901"), ("-99999999999.99999999", "99999999999.99999999"), ("9999999999999999.00000001", "-999999.99999999"),
+             ("-0.00000001", "9999999999999999.99999999")]
     df = spark.createDataFrame([(Decimal(a), Decimal(b)) for a, b in pairs], "a decimal(24,8), b decimal(24,8)")
     for row in df.select("a", "b", exact_product(F.col("a"), F.col("b")).alias("product")).collect():
         assert row["product"] == row["a"] * row["b"]
 
 
+def test_products_too_large_for_the_column_are_null(spark):
+    df = spark.createDataFrame([(Decimal("100000000000"), Decimal("99999999999.99999999")), (Decimal("100000000000"), Decimal("100000000000"))], "a decimal(34,8), b decimal(24,8)")
+    assert [r[0] for r in df.select(exact_product(F.col("a"), F.col("b"))).collect()] == [Decimal("9999999999999999999000"), None]
+
+
 def test_carriage_returns_are_not_part_of_values(spark):
     df = spark.createDataFrame([("5\r", "2024-06-01 10:00:00\r"), ("5", "2024-06-01 10:00:00"), (" 5 ", "x")], "q string, t string")
     found = df.select(lenient_decimal("q").isNotNull().alias("q"), strict_timestamp("t").isNotNull().alias("t")).collect()

@@ -54,3 +54,16 @@ def test_samples_and_top_k_limit_before_the_shuffle(spark):
     samples = _plan(quality.sample_bad_rows(spark, root))
     assert "WindowGroupLimit" in samples and "Partial" in samples
     assert "TakeOrderedAndProject" in _plan(quality.recent_actions(spark, root))
+
+
+def test_latest_prices_are_found_without_sorting(spark):
+    for job in (marts.latest_price_per_coin, marts.trades_usd_value):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "HashAggregate" in plan and "max_by" in plan
+        # The candidates of a time bucket are gathered into arrays; that is the only other aggregate.
+        assert "SortAggregate" not in plan, job.__name__
+    assert "SortAggregate" not in _plan(marts.staged_prices(spark, data_dir("sf0.001")))
+
+
+def test_constraints_do_not_multiply_rows(spark):
+    assert "Expand" not in _plan(marts.run_constraints(spark, data_dir("sf0.001")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -80,6 +81,25 @@ def test_details_reencoding():
     )
     assert reencode_details('{"7day_avg": null, "today": 5, "note": "é"}') == '{"note": "\\u00e9", "today": 5, "7day_avg": null}'
     assert reencode_details(None) == "None"
+    texts = ['["é","b", 1.50]', '"é"', "true", "null", "-1.0e3", "not json"]
+    assert [reencode_details(t) for t in texts] == ['["\\u00e9", "b", 1.50]', '"\\u00e9"', "true", "null", "-1.0e3", "not json"]
+
+
+def test_fixes_count_rows_without_a_batch_name(spark):
+    """Made-up trades: two equal rows and one without user, none with a batch name."""
+    raw = spark.createDataFrame(
+        [(1, "u", "BTC", "buy", Decimal(1), TS, None), (2, "u", "BTC", "buy", Decimal(1), TS, None), (3, None, "BTC", "buy", Decimal(1), TS, None)],
+        "id bigint, user_id string, coin string, side string, quantity decimal(24,8), trade_time timestamp_ntz, source_file string",
+    )
+    decisions = spark.createDataFrame(
+        [(TS.date(), None, ["duplicate_rows", "schema_drift"], "auto_fix"), (TS.date(), "absent.csv", ["duplicate_rows"], "auto_fix")],
+        "check_date date, source_file string, issues array<string>, decision string",
+    )
+    found = {r["source_file"]: r["action_taken"] for r in repair.apply_auto_fixes(decisions, raw).collect()}
+    assert found == {
+        None: "Removed 1 duplicate rows from None | uid→user_id mapping: 2 rows OK, 1 rows with NULL user_id in None",
+        "absent.csv": "Removed 0 duplicate rows from absent.csv",
+    }
 
 
 def test_heal_until_stable_converges(spark):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.conftest import data_dir
 from tradeloom.operators import reports
-from tradeloom.plans import ingest, marts
+from tradeloom.plans import ingest, marts, quality
+from tradeloom.sources.warehouse import Warehouse
 from tradeloom.streaming import check_failures, hourly_prices, trade_files, trade_values
 
 
@@ -35,7 +36,7 @@ def _split_table(spark, src_root: str, name: str, parts: int, order: str) -> str
             part = part.where(F.col(order) <= hi)
         part.coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
         time.sleep(1.1)
-    for other in ("coin_ids", "raw_prices", "expected_files", "raw_trades"):
+    for other in ("coin_ids", "raw_prices", "expected_files", "raw_trades", "check_results"):
         if other != name and os.path.exists(f"{src_root}/{other}.parquet"):
             spark.read.parquet(f"{src_root}/{other}.parquet").write.parquet(f"{root}/{other}.parquet")
     return root
@@ -72,6 +73,20 @@ def test_trade_value_stream_matches_batch(spark):
     assert sorted(rows_of(got.select(*want.columns))) == sorted(rows_of(want))
 
 
+def _assert_logged_once(spark, root: str, out: str) -> None:
+    """The stream added five results per arrived file to the check log, with ids of their own."""
+    log = Warehouse(spark, f"{out}/warehouse", snapshot=root).table("check_results")
+    earlier = spark.read.parquet(f"{root}/check_results.parquet")
+    added = log.where(F.col("id") > earlier.agg(F.max("id")).first()[0])
+    arrived = spark.read.parquet(f"{root}/expected_files.parquet").join(
+        spark.read.parquet(f"{root}/trade_lines.parquet").select("path").distinct(), "path", "left_semi"
+    )
+    per_batch = {r["source_file"]: (r["n"], r["checks"]) for r in added.groupBy("source_file").agg(
+        F.count("*").alias("n"), F.count_distinct("check_name").alias("checks")).collect()}
+    assert per_batch == {r["file_name"]: (5, 5) for r in arrived.collect()}
+    assert log.count() == earlier.count() + 5 * len(per_batch) and log.select("id").distinct().count() == log.count()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01"])
 def test_trade_file_stream_matches_batch_load(spark, scale):
     root = data_dir(scale)
@@ -82,8 +97,7 @@ def test_trade_file_stream_matches_batch_load(spark, scale):
     cols = [c for c in want.columns if c != "id"]
     assert sorted(rows_of(again.select(*cols))) == sorted(rows_of(want.select(*cols)))
     assert again.count() == got.count()
-    log = trade_files.stream_check_log(spark, out)
-    assert log.groupBy("source_file").count().where("count != 5").count() == 0
+    _assert_logged_once(spark, root, out)
 
 
 def test_check_failures_stream_resumes_with_new_files(spark):
@@ -111,7 +125,7 @@ def test_trade_file_stream_resumes_with_new_files(spark):
     root = data_dir("sf0.01")
     lines = spark.read.parquet(f"{root}/trade_lines.parquet")
     src = tempfile.mkdtemp(prefix="tradeloom-stream-src-")
-    for name in ("raw_trades", "expected_files"):
+    for name in ("raw_trades", "expected_files", "check_results"):
         spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
     paths = sorted(r["path"] for r in lines.select("path").distinct().collect())
     first, second = paths[: len(paths) // 2], paths[len(paths) // 2:]
@@ -128,8 +142,7 @@ def test_trade_file_stream_resumes_with_new_files(spark):
     ids = [r["id"] for r in got.select("id").collect()]
     top = spark.read.parquet(f"{root}/raw_trades.parquet").agg(F.max("id")).first()[0]
     assert len(ids) == len(set(ids)) and min(ids) > top
-    log = trade_files.stream_check_log(spark, out)
-    assert log.groupBy("source_file").count().where("count != 5").count() == 0
+    _assert_logged_once(spark, root, out)
 
 
 def test_trade_file_stream_ignores_a_path_that_reappears(spark):
@@ -139,7 +152,7 @@ def test_trade_file_stream_ignores_a_path_that_reappears(spark):
     src = tempfile.mkdtemp(prefix="tradeloom-stream-src-")
     out = tempfile.mkdtemp(prefix="tradeloom-stream-out-")
     root = data_dir("sf0.01")
-    for name in ("raw_trades", "expected_files"):
+    for name in ("raw_trades", "expected_files", "check_results"):
         spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
     schema = "path string, line_no bigint, line string"
     # Made-up landed files: a.csv first, then a changed a.csv together with b.csv.
@@ -154,3 +167,62 @@ def test_trade_file_stream_ignores_a_path_that_reappears(spark):
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(f"{src}/trade_lines.parquet")
     got = {(r["source_file"], r["user_id"]) for r in trade_files.stream_trade_files(spark, src, out).collect()}
     assert got == {("a.csv", "u1"), ("b.csv", "u2")}
+
+
+RESULT = "id bigint, table_name string, check_name string, status string, details string, timestamp timestamp_ntz, source_file string"
+
+
+def _results(spark, first_id: int, statuses: str):
+    """Made-up results of one check on one day, one per letter: f for fail, p for pass."""
+    import datetime as dt
+
+    rows = [(first_id + i, "raw.trades", "rows", {"f": "fail", "p": "pass"}[s], None, dt.datetime(2024, 6, 1), "a.csv") for i, s in enumerate(statuses)]
+    return spark.createDataFrame(rows, RESULT)
+
+
+def test_streams_see_what_jobs_commit(spark):
+    """Appended results count once, those of a job that died never, and a merged table brings nothing new."""
+    root, out = (tempfile.mkdtemp(prefix="tradeloom-stream-") for _ in range(2))
+    failures = lambda: [r["failures"] for r in check_failures.stream_check_failures(spark, root, out).collect()]
+    _results(spark, 1, "fp").write.parquet(f"{root}/check_results.parquet")
+    log = Warehouse(spark, root)
+    assert failures() == [1]
+    log.append("check_results", _results(spark, 10, "ffp"))
+    log.append("check_results", _results(spark, 20, "f"))
+    _results(spark, 30, "ff").write.parquet(f"{root}/changes/check_results/rows/change=cdead")
+    assert failures() == [4] == failures()
+    log.merge_changes("check_results")
+    log.append("check_results", _results(spark, 40, "f"))
+    assert failures() == [5] == [r["failures"] for r in reports.daily_failures(log.table("check_results")).collect()]
+    out = tempfile.mkdtemp(prefix="tradeloom-stream-")
+    assert failures() == [5]
+
+
+def test_trade_values_follow_replaced_batches(spark):
+    root, out = (tempfile.mkdtemp(prefix="tradeloom-stream-") for _ in range(2))
+    for name in ("raw_trades", "raw_prices", "trade_lines"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    trade_values.stream_trade_values(spark, root, out)
+    wh = Warehouse(spark, root)
+    ingest.load_landed(wh, wh.table("trade_lines"))
+    quality.remove_duplicates(spark, root, wh)
+    got, want = trade_values.stream_trade_values(spark, root, out), marts.trades_usd_value(spark, root)
+    assert sorted(rows_of(got.select(*want.columns)), key=repr) == sorted(rows_of(want), key=repr)
+
+
+def test_a_replayed_micro_batch_writes_nothing_twice(spark, monkeypatch):
+    """The stream dies after its writes, before its checkpoint; the restart repeats the micro-batch."""
+    root, out = data_dir("sf0.001"), tempfile.mkdtemp(prefix="tradeloom-stream-out-")
+    append = ingest.append_check_log
+
+    def append_and_die(*args, **kwargs):
+        append(*args, **kwargs)
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(ingest, "append_check_log", append_and_die)
+    with pytest.raises(Exception, match="lost"):
+        trade_files.stream_trade_files(spark, root, out)
+    monkeypatch.setattr(ingest, "append_check_log", append)
+    got, want = trade_files.stream_trade_files(spark, root, out), ingest.load_trade_files(spark, root)
+    assert sorted(rows_of(got), key=repr) == sorted(rows_of(want), key=repr)
+    _assert_logged_once(spark, root, out)

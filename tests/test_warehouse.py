@@ -11,7 +11,7 @@ from tests.conftest import data_dir
 from tests.test_load import LINES, snapshot
 from tradeloom.operators import checks
 from tradeloom.plans import daily, ingest, prices, quality
-from tradeloom.sources.tables import changes_path, read_table
+from tradeloom.sources.tables import changes_path, read_commits, read_table
 from tradeloom.sources.warehouse import Warehouse
 
 
@@ -47,6 +47,20 @@ def test_removed_duplicates_stay_removed(spark):
     assert quality.remove_duplicates(spark, data_dir("odd"), wh).where("removed > 0").count() == 0
 
 
+def test_merged_changes_leave_nothing_to_apply(spark, snapshot):
+    wh = _warehouse(spark, snapshot)
+    ingest.load_landed(wh, read_table(spark, snapshot, "trade_lines"))
+    rows = lambda table: sorted(tuple(r) for r in table.collect())
+    before = rows(wh.table("raw_trades"))
+    merged = wh.merge_changes("raw_trades")
+    assert rows(merged) == before == rows(Warehouse(spark, wh.root, snapshot=snapshot).table("raw_trades"))
+    assert "Join" not in merged._jdf.queryExecution().toString()
+    wh.merge_changes("raw_trades")
+    assert len(read_commits(spark, wh.root, "raw_trades")) == 2
+    wh.replace_batches("raw_trades", merged.limit(0), merged.select("source_file").where("source_file = 'a.csv'"))
+    assert rows(wh.table("raw_trades")) == [row for row in before if "a.csv" not in row]
+
+
 def test_jobs_append_to_their_logs(spark):
     root = data_dir("odd")
     wh = _warehouse(spark, root)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Narrow operand types whose product Spark keeps at full scale: decimal(18,8) x
 # decimal(19,8) is decimal(38,16).  Wider operands would make Spark round the
-# product to 6 places, so larger values are multiplied part by part.
+# product to 6 places, so larger values are multiplied as whole numbers.
 _NARROW_LEFT = "decimal(18,8)"
 _NARROW_RIGHT = "decimal(19,8)"
 _LEFT_BOUND = 10**10
@@ -15,21 +15,30 @@ _RIGHT_BOUND = 10**11
 
 
 def exact_product(left: Column, right: Column, result: str = "decimal(38,16)") -> Column:
-    """``left * right`` with all 16 decimal places below 1e21, and 6 from there on."""
+    """``left * right`` of numbers with 8 decimal places, exact wherever ``result`` can hold it, else NULL."""
     fits = (F.abs(left) < F.lit(_LEFT_BOUND)) & (F.abs(right) < F.lit(_RIGHT_BOUND))
     exact = left.cast(_NARROW_LEFT) * right.cast(_NARROW_RIGHT)
-    return F.when(fits, exact.cast(result)).otherwise(F.coalesce(_by_parts(left, right).try_cast(result), F.try_multiply(left, right).try_cast(result)))
-
-
-def _by_parts(left: Column, right: Column) -> Column:
-    """The exact product below 1e21 as the sum of the products of whole parts and fractions; NULL beyond."""
-    wide = "decimal(37,16)"
-    whole_left, whole_right = F.floor(left), F.floor(right)
-    part_left, part_right = (left - whole_left).cast("decimal(9,8)"), (right - whole_right).cast("decimal(9,8)")
-    total = F.try_multiply(whole_left, whole_right).try_cast(wide)
-    for a, b in ((whole_left, part_right), (whole_right, part_left), (part_left, part_right)):
-        total = F.try_add(total, F.try_multiply(a, b).try_cast(wide)).try_cast(wide)
-    return total
+    return F.when(fits, exact.cast(result)).otherwise(_product_of_steps(left, right).try_cast(result))
+
+
+def _steps(value: Column) -> Column:
+    """The size of a number with 8 decimal places as a whole number of 1e-8."""
+    size = F.abs(value)
+    whole, one = F.floor(size), F.lit(10**8).cast("decimal(9,0)")
+    return F.try_add(F.try_multiply(whole.cast("decimal(28,0)"), one), ((size - whole) * one).cast("decimal(8,0)"))
+
+
+def _product_of_steps(left: Column, right: Column) -> Column:
+    """The exact product as text; NULL if it has more than 38 digits.
+
+    Whole numbers of up to 38 digits multiply exactly.  The last 16 digits are the decimal places.  No decimal
+    type of Spark's can take both parts through an addition, so they are put together as text.
+    """
+    product, places = F.try_multiply(_steps(left), _steps(right)), F.lit(10**16).cast("decimal(17,0)")
+    fraction = product % places
+    whole = ((product - fraction) / places).cast("decimal(22,0)")
+    sign = F.when((left < 0) != (right < 0), "-").otherwise("")
+    return F.concat(sign, whole.cast("string"), F.lit("."), F.lpad(fraction.cast("decimal(16,0)").cast("string"), 16, "0"))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

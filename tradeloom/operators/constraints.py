@@ -1,8 +1,8 @@
 """Column constraints: not_null, unique and accepted_values, and their reports.
 
 A constraint passes when it finds no failing rows.  ``run_constraints`` folds
-all not_null and accepted_values tests of a model into one aggregation and
-each unique test into one grouped count, then unions the result rows.
+all not_null tests of a model into one aggregation and each unique or
+accepted_values test into one grouped count, then unions the result rows.
 """
 
 from __future__ import annotations
@@ -50,15 +50,13 @@ def run_constraints(
         for column, test in tests:
             if test == "not_null":
                 aggs.append(F.struct(*_result(model, column, test, F.count_if(F.col(column).isNull()))))
-            elif test == "accepted_values":
-                bad = F.when(~F.col(column).isin(list(accepted[(model, column)])), F.col(column))
-                aggs.append(F.struct(*_result(model, column, test, F.count_distinct(bad))))
         if aggs:
             parts.append(df.agg(F.array(*aggs).alias("r")).select(F.inline("r")))
         for column, test in tests:
-            if test == "unique":
-                dup = unique(df, column).agg(F.count("*").alias("n"))
-                parts.append(dup.select(*_result(model, column, test, F.col("n"))))
+            if test == "not_null":
+                continue
+            failing = unique(df, column) if test == "unique" else accepted_values(df, column, accepted[(model, column)])
+            parts.append(failing.agg(F.count("*").alias("n")).select(*_result(model, column, test, F.col("n"))))
     out = reduce(DataFrame.unionAll, parts)
     out = out.toDF("model", "column_name", "test", "failures")
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions.time import hour_start
+from tradeloom.functions.time import epoch_micros, hour_start
 
 
 def stage_trades(raw: DataFrame) -> DataFrame:
@@ -39,33 +41,33 @@ def valid_prices(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_per_bucket(
-    df: DataFrame, keys: list[str], ts: str, tie_breakers: list[str] | None = None
-) -> DataFrame:
-    """Keep the latest row per ``keys`` and clock hour of ``ts``, with its original time.
+def recency(ts: str, tie_breaker: str) -> Column:
+    """One number that orders rows by time and then by ``tie_breaker``, a whole number of up to 64 bits."""
+    time = epoch_micros(ts).cast("decimal(18,0)") * F.lit(Decimal(10**20))
+    return (time.cast("decimal(38,0)") + F.col(tie_breaker).cast("decimal(20,0)") + F.lit(Decimal(2**63))).cast("decimal(38,0)")
+
 
-    Ties on ``ts`` go to the highest value of each tie breaker in turn.  This is
-    a ``max_by`` aggregate: every task keeps one row per group before the
-    shuffle, so a busy coin-hour costs no more than a quiet one.
+def latest_per_bucket(df: DataFrame, keys: list[str], ts: str, values: list[str], tie_breaker: str = "id") -> DataFrame:
+    """The latest row per ``keys`` and clock hour of ``ts``: its keys, tie breaker, time and ``values``.
+
+    Ties on ``ts`` go to the highest ``tie_breaker``.  Every task keeps one row per group before the shuffle.
+    While all values have a fixed width (numbers and times, not text), groups are found by hashing, and no row
+    is sorted.
     """
-    order = F.struct(F.col(ts), *[F.col(c) for c in (tie_breakers or [])])
-    others = [c for c in df.columns if c not in keys]
-    return (
-        df.groupBy(*keys, hour_start(ts).alias("_hour"))
-        .agg(F.max_by(F.struct(*others), order).alias("_row"))
-        .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
-        .select(*df.columns)
-    )
+    latest = recency(ts, tie_breaker)
+    columns = [tie_breaker, ts, *values]
+    return df.groupBy(*keys, hour_start(ts).alias("_hour")).agg(*(F.max_by(c, latest).alias(c) for c in columns)).drop("_hour")
 
 
-def staged_prices(raw_prices: DataFrame, tie_breakers: tuple[str, ...] = ("id",)) -> DataFrame:
-    """The staged price view: valid prices, latest per coin and clock hour.
+def hourly_prices(raw_prices: DataFrame) -> DataFrame:
+    """Valid prices, latest per coin and clock hour: coin, id, fetched_at and price_usd."""
+    return latest_per_bucket(valid_prices(raw_prices), ["coin"], "fetched_at", ["price_usd"])
 
-    Ties on time go to the highest value of each tie breaker in turn.
-    """
-    return latest_per_bucket(valid_prices(raw_prices), ["coin"], "fetched_at", list(tie_breakers)).select(
-        "id", "coin", "price_usd", "fetched_at", "source"
-    )
+
+def staged_prices(raw_prices: DataFrame) -> DataFrame:
+    """The staged price view: the hourly prices with the source of each, fetched by id."""
+    sources = raw_prices.select("id", "source")
+    return hourly_prices(raw_prices).join(sources, "id", "left").select("id", "coin", "price_usd", "fetched_at", "source")
 
 
 def latest_price_per_coin(staged: DataFrame) -> DataFrame:
@@ -75,12 +77,7 @@ def latest_price_per_coin(staged: DataFrame) -> DataFrame:
     shuffle.  Staged prices hold one row per coin and hour, so the time is unique
     within a coin.
     """
-    latest = F.max_by(F.struct("price_usd", "fetched_at"), "fetched_at")
-    return (
-        staged.groupBy("coin")
-        .agg(latest.alias("_p"))
-        .select("coin", F.col("_p.price_usd").alias("current_price_usd"), F.col("_p.fetched_at").alias("fetched_at"))
-    )
+    return staged.groupBy("coin").agg(F.max_by("price_usd", "fetched_at").alias("current_price_usd"), F.max("fetched_at").alias("fetched_at"))
 
 
 STAGE_TRADES_SQL = """

@@ -113,7 +113,7 @@ def stored_table_schema_diff(spark: SparkSession, root: str) -> DataFrame:
 def portfolio_history(spark: SparkSession, root: str) -> DataFrame:
     """Every user's portfolio value at the end of each day, for performance curves and past reports."""
     return history.portfolio_history(
-        staging.stage_trades(read_table(spark, root, "raw_trades")), staging.staged_prices(read_table(spark, root, "raw_prices"))
+        staging.stage_trades(read_table(spark, root, "raw_trades")), staging.hourly_prices(read_table(spark, root, "raw_prices"))
     )
 
 

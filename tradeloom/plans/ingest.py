@@ -209,15 +209,15 @@ def check_log_rows(wide: DataFrame, write_time: Column) -> DataFrame:
     )
 
 
-def append_check_log(wh: Warehouse, log_rows: DataFrame) -> None:
-    """Append check-log rows with fresh ids above the log's current ids.
+def append_check_log(wh: Warehouse, log_rows: DataFrame, key: str | None = None) -> None:
+    """Append check-log rows with fresh ids above the log's current ids, once per ``key`` if one is given.
 
     ``log_rows`` must come from a written table so the ids are stable.
     """
     log = wh.table("check_results")
     top = log.agg(F.max("id")).first()[0] or 0
     numbered = next_ids(log_rows, int(top))
-    wh.append("check_results", numbered.select(*log.columns))
+    wh.append("check_results", numbered.select(*log.columns), key)
 
 
 def _inputs(spark: SparkSession, root: str):

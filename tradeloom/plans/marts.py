@@ -24,14 +24,19 @@ def staged_prices(spark: SparkSession, root: str) -> DataFrame:
     return staging.staged_prices(read_table(spark, root, "raw_prices"))
 
 
+def hourly_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The staged prices without their source, which valuation does not need."""
+    return staging.hourly_prices(read_table(spark, root, "raw_prices"))
+
+
 def latest_price_per_coin(spark: SparkSession, root: str) -> DataFrame:
     """Current price per coin, however old."""
-    return staging.latest_price_per_coin(staged_prices(spark, root))
+    return staging.latest_price_per_coin(hourly_prices(spark, root))
 
 
 def trades_usd_value(spark: SparkSession, root: str) -> DataFrame:
     """Every staged trade valued at the nearest staged price within 15 minutes."""
-    return valuation.trades_usd_value(staged_trades(spark, root), staged_prices(spark, root))
+    return valuation.trades_usd_value(staged_trades(spark, root), hourly_prices(spark, root))
 
 
 def net_holdings(spark: SparkSession, root: str) -> DataFrame:
@@ -41,7 +46,7 @@ def net_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def portfolio_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = MART_AS_OF) -> DataFrame:
     """Holdings marked to the latest price, computed without writing anything."""
-    prices = staged_prices(spark, root)
+    prices = hourly_prices(spark, root)
     valued = valuation.trades_usd_value(staged_trades(spark, root), prices)
     return valuation.portfolio_value(
         valuation.net_holdings(valued), staging.latest_price_per_coin(prices), as_of

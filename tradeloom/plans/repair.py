@@ -118,23 +118,16 @@ def reply_actions(parsed: DataFrame, replies_df: DataFrame, results: DataFrame,
             F.max((F.col("check_name") == "schema_drift").cast("int")).alias("_drift"),
         )
     )
-    removed = repair.remove_duplicates_report(raw).select(checks.BATCH, "removed")
-    alias = repair.verify_alias_mapping(raw).select(checks.BATCH, "ok_rows", "null_rows")
-    base = (
-        parsed.join(replies_df.select("reply_id", checks.BATCH), "reply_id")
-        .join(open_names, checks.BATCH, "left")
-        .join(removed, checks.BATCH, "left")
-        .join(alias, checks.BATCH, "left")
-    )
+    named = parsed.join(replies_df.select("reply_id", checks.BATCH), "reply_id")
+    open_names = open_names.withColumnRenamed(checks.BATCH, "_open_batch")
+    named = named.join(open_names, F.col(checks.BATCH).eqNullSafe(F.col("_open_batch")), "left")
+    base = repair.with_fix_counts(named, raw)
     dup_open = F.coalesce(F.col("_dup"), F.lit(0)) == 1
     drift_open = F.coalesce(F.col("_drift"), F.lit(0)) == 1
     fix_text = F.concat_ws(
         " | ",
-        F.when(dup_open, repair.removed_message(F.coalesce("removed", F.lit(0)), F.col(checks.BATCH))),
-        F.when(
-            drift_open,
-            repair.alias_message(F.coalesce("ok_rows", F.lit(0)), F.coalesce("null_rows", F.lit(0)), F.col(checks.BATCH)),
-        ),
+        F.when(dup_open, repair.removed_message(F.col("removed"), F.col(checks.BATCH))),
+        F.when(drift_open, repair.alias_message(F.col("ok_rows"), F.col("null_rows"), F.col(checks.BATCH))),
     )
     fixing = (F.col("decision") == "auto_fix") & (dup_open | drift_open)
     return base.select(
@@ -213,15 +206,14 @@ def heal_until_stable(spark: SparkSession, root: str) -> DataFrame:
         decisions = incidents.triage(results.withColumn("id", F.lit(0).cast("bigint"))).where(
             F.col("decision") != incidents.NO_ACTION
         )
-        removed = repair.remove_duplicates_report(raw).select(checks.BATCH, "removed")
-        summary = decisions.join(removed, checks.BATCH, "left").select(
+        summary = repair.with_fix_counts(decisions, raw).select(
             F.lit(round_no).alias("round"),
             checks.BATCH,
             "issues",
             "decision",
             F.when(
                 (F.col("decision") == "auto_fix") & F.array_contains("issues", "duplicate_rows"),
-                F.coalesce("removed", F.lit(0)),
+                F.col("removed"),
             ).otherwise(F.lit(0)).cast("bigint").alias("removed"),
         )
         summary = persist(wh, summary, f"round_{round_no}_summary")

@@ -3,18 +3,21 @@
 A table is ``<root>/<name>.parquet``.  Loads never rewrite it.  Each puts its new
 rows into a folder of its own below ``<root>/changes/<name>``, lists the batches
 that they replace, and commits both with a file of one row.  Readers skip whatever
-has no commit, so a load that dies half-way leaves the table as it was.
+has no commit, so a load that dies half-way leaves the table as it was.  A commit may
+also hold the whole table with all earlier changes merged in; reads then begin there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 BATCH = "source_file"
-COMMIT = "load bigint, change string"
+COMMIT = "load bigint, change string, replaces boolean, whole boolean, key string"
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,28 +41,49 @@ def scan(spark: SparkSession, path: str, schema: StructType | str | None = None)
         return None
 
 
-def read_table(spark: SparkSession, root: str, name: str, snapshot: str | None = None) -> DataFrame:
-    """The current rows of a warehouse table; Catalyst prunes columns and pushes filters into the scans.
+def read_commits(spark: SparkSession, root: str, name: str) -> list[Row]:
+    """The commits of a table, oldest first: one short row per load."""
+    commits = scan(spark, f"{changes_path(root, name)}/commits", COMMIT)
+    return [] if commits is None else sorted(commits.collect())
 
-    With ``snapshot``, the table's first rows are read there and only its changes below ``root``.
-    """
-    first = scan(spark, table_path(snapshot or root, name))
-    changes = changes_path(root, name)
-    commits = scan(spark, f"{changes}/commits", COMMIT)
-    if commits is None:
-        if first is None:
-            raise FileNotFoundError(f"there is no table {name} below {snapshot or root}")
-        return first
 
-    fields = None if first is None else StructType([*first.schema.fields, StructField("change", StringType())])
-    rows = scan(spark, f"{changes}/rows", fields)
-    columns = [c for c in rows.columns if c != "change"]
-    rows = rows.join(commits, "change").select(*columns, F.col("load").alias("_load"))
+def changed_parts(spark: SparkSession, root: str, name: str, kind: str, commits: Sequence[Row], schema: StructType | None = None) -> DataFrame:
+    """What the commits wrote as ``kind`` (``rows`` or ``replaced``), with the number of its load as ``_load``."""
+    folder = f"{changes_path(root, name)}/{kind}"
+    reader = spark.read if schema is None else spark.read.schema(StructType([*schema.fields, StructField("change", StringType())]))
+    found = reader.option("basePath", folder).parquet(*(f"{folder}/change={commit.change}" for commit in commits))
+    loads = F.create_map(*(F.lit(value) for commit in commits for value in (commit.change, commit.load)))
+    return found.withColumn("_load", loads[F.col("change")]).drop("change")
+
+
+def apply_changes(spark: SparkSession, root: str, name: str, first: DataFrame | None, commits: Sequence[Row]) -> DataFrame | None:
+    """The rows of ``first`` and of the commits, less those whose batch a later commit replaced."""
+    if not commits:
+        return first
+    rows = changed_parts(spark, root, name, "rows", commits, None if first is None else first.schema)
+    columns = [c for c in rows.columns if c != "_load"]
     if first is not None:
         rows = first.withColumn("_load", F.lit(0).cast("bigint")).unionByName(rows)
-
-    replaced = scan(spark, f"{changes}/replaced")
-    if replaced is not None:
-        last = replaced.join(commits, "change").groupBy(F.col(BATCH).alias("_batch")).agg(F.max("load").alias("_last"))
+    replacing = [commit for commit in commits if commit.replaces]
+    if replacing:
+        replaced = changed_parts(spark, root, name, "replaced", replacing)
+        last = replaced.groupBy(F.col(BATCH).alias("_batch")).agg(F.max("_load").alias("_last"))
         rows = rows.join(last, F.col(BATCH).eqNullSafe(F.col("_batch")), "left").where("_last IS NULL OR _load >= _last")
     return rows.select(*columns)
+
+
+def read_table(spark: SparkSession, root: str, name: str, snapshot: str | None = None) -> DataFrame:
+    """The current rows of a warehouse table; Catalyst prunes columns and pushes filters into the scans.
+
+    With ``snapshot``, the table's first rows are read there and only its changes below ``root``.
+    """
+    commits = read_commits(spark, root, name)
+    merged = max((at for at, commit in enumerate(commits) if commit.whole), default=None)
+    if merged is None:
+        first = scan(spark, table_path(snapshot or root, name))
+    else:
+        first = changed_parts(spark, root, name, "rows", commits[merged : merged + 1]).drop("_load")
+        commits = commits[merged + 1 :]
+    if first is None and not commits:
+        raise FileNotFoundError(f"there is no table {name} below {snapshot or root}")
+    return apply_changes(spark, root, name, first, commits)

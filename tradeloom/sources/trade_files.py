@@ -30,6 +30,9 @@ from tradeloom.schemas import BOUND_CELLS, MAX_COIN, MAX_SIDE, MAX_USER_ID, TRAD
 BOUND_COLUMNS = ["source_file", "line_no", *BOUND_CELLS]
 CONFORMED_COLUMNS = ["source_file", "line_no", "user_id", "coin", "side", "quantity", "raw_quantity", "trade_time"]
 
+# Groups of files that lay out their ids independently.
+ID_GROUPS = 1024
+
 # Kinds of raw-contract violation, in the order they are checked.
 VIOLATIONS = (
     "null_user_id", "null_coin", "null_trade_time", "bad_trade_time", "long_user_id", "long_coin", "long_side",
@@ -156,14 +159,19 @@ def quarantined_lines(conformed: DataFrame, grades: DataFrame) -> DataFrame:
 
 
 def id_blocks(lines: DataFrame) -> DataFrame:
-    """Per file: the start of its block of ids, laid out in path order.
+    """Per file: the start of its block of ids, as many as its highest line number.
 
-    Each file gets as many ids as its highest line number.  The layout runs
-    over one row per file (file metadata, not lines).
+    Files are dealt into groups by the hash of their path.  Blocks are laid out within each group,
+    and the groups, a fixed number, one after the other.
     """
-    spans = lines.where(F.col("line_no") >= 1).groupBy("path").agg(F.max("line_no").alias("_span"))
-    w = Window.partitionBy(F.lit(0)).orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-    return spans.select("path", F.coalesce(F.sum("_span").over(w), F.lit(0)).alias("_start"))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    spans = lines.where(F.col("line_no") >= 1).groupBy("path").agg(F.max("line_no").alias("_span")).withColumn(
+        "_group", F.pmod(F.xxhash64("path"), F.lit(ID_GROUPS))
+    )
+    groups = spans.groupBy("_group").agg(F.sum("_span").alias("_size"))
+    groups = groups.select("_group", F.coalesce(F.sum("_size").over(before(Window.partitionBy(F.lit(0)).orderBy("_group"))), F.lit(0)).alias("_first"))
+    within = F.coalesce(F.sum("_span").over(before(Window.partitionBy("_group").orderBy("path"))), F.lit(0))
+    return spans.withColumn("_within", within).join(groups, "_group").select("path", (F.col("_first") + F.col("_within")).alias("_start"))
 
 
 def with_ids(rows: DataFrame, blocks: DataFrame, base: int, as_of: dt.datetime) -> DataFrame:

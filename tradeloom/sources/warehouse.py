@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradeloom.sources.tables import BATCH, COMMIT, changes_path, read_table, scan
+from tradeloom.sources.tables import BATCH, changes_path, read_commits, read_table
 
 
 class Warehouse:
@@ -31,32 +31,46 @@ class Warehouse:
             self._tables[name] = read_table(self.spark, self.root, name, self.snapshot)
         return self._tables[name]
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to table ``name``, which need not exist yet."""
-        self._write(name, df)
+    def append(self, name: str, df: DataFrame, key: str | None = None) -> None:
+        """Append rows to table ``name``, which need not exist yet; a ``key`` that was committed before adds nothing."""
+        self._write(name, df, key=key)
 
-    def replace_batches(self, name: str, rows: DataFrame, batches: DataFrame) -> DataFrame:
+    def replace_batches(self, name: str, rows: DataFrame, batches: DataFrame, key: str | None = None) -> DataFrame:
         """Replace every batch listed in ``batches`` by its rows in ``rows``.
 
         Batches not listed keep their rows; a listed batch without rows is left
-        empty.  Rerunning with the same input stores the same rows.
+        empty.  Rerunning with the same input stores the same rows, and rerunning
+        with the same ``key`` writes nothing.
         """
         # AQE splits a batch of many rows over several tasks and merges small ones.
-        grouped = rows.select(*self.table(name).columns).hint("rebalance", BATCH)
-        self._write(name, grouped, batches.select(BATCH).distinct())
+        self._write(name, rows.hint("rebalance", BATCH), batches.select(BATCH).distinct(), key)
         return self.table(name)
 
-    def _write(self, name: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def merge_changes(self, name: str) -> DataFrame:
+        """Store table ``name`` anew with all changes merged in, so that later reads find none to apply.
+
+        The table stays readable throughout: until the new rows are committed, readers see the old ones
+        with their changes.
+        """
+        commits = read_commits(self.spark, self.root, name)
+        if commits and not commits[-1].whole:
+            self._write(name, self.table(name).hint("rebalance"), whole=True)
+        return self.table(name)
+
+    def _write(self, name: str, rows: DataFrame, replaced: DataFrame | None = None, key: str | None = None, whole: bool = False) -> None:
         """Write one change and commit it; its commit is a single file, so it shows whole or not at all."""
         changes, change = changes_path(self.root, name), f"c{uuid.uuid4().hex}"
+        commits = read_commits(self.spark, self.root, name)
+        if key is not None and any(commit.key == key for commit in commits):
+            return
         rows.write.parquet(f"{changes}/rows/change={change}")
         if replaced is not None:
             replaced.write.parquet(f"{changes}/replaced/change={change}")
-        commits = scan(self.spark, f"{changes}/commits", COMMIT)
-        last = 0 if commits is None else commits.agg(F.max("load")).first()[0] or 0
-        self.spark.range(0, 1, 1, 1).select(
-            F.lit(last + 1).cast("bigint").alias("load"), F.lit(change).alias("change")
-        ).write.mode("append").parquet(f"{changes}/commits")
+        load = commits[-1].load + 1 if commits else 1
+        commit = [F.lit(load).cast("bigint"), F.lit(change), F.lit(replaced is not None), F.lit(whole), F.lit(key).cast("string")]
+        self.spark.range(0, 1, 1, 1).select(*commit).toDF("load", "change", "replaces", "whole", "key").write.mode("append").parquet(
+            f"{changes}/commits"
+        )
         self._tables.pop(name, None)
 
 

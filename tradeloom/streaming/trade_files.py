@@ -52,10 +52,10 @@ def stream_trade_files(
     """Load, check and log every landed file as a stream; returns the loaded rows.
 
     Each micro-batch holds whole files.  It replaces their batches in the raw
-    table, then writes its loaded rows and its counts per batch to folders keyed
-    by the micro-batch id, so a replay after a restart rewrites rather than
-    repeats them.  The check log is written from those counts once all files
-    are in, so that the order of arrival doesn't change a batch's volume check.  A path seen by an earlier micro-batch is not
+    table, appends five results per batch to the check log and writes its loaded
+    rows to a folder of its own.  All of them are keyed by the micro-batch, so a
+    replay after a restart repeats nothing.  A batch's volume is compared with the
+    batches loaded up to then.  A path seen by an earlier micro-batch is not
     processed again, even if it reappears with changed content.
     """
     out = out or new_run_dir(spark, "trade-files")
@@ -72,21 +72,15 @@ def stream_trade_files(
         lines.select("path").distinct().write.mode("overwrite").parquet(f"{out}/seen/{BATCH_ID}={batch_id}")
         result = ingest.load_landed(wh, lines, as_of, id_base=id_base(wh, out, lines, batch_id), work=work)
         arrived = expected.join(lines.select("path").distinct(), "path", "left_semi")
-        ingest.count_batches(arrived, lines, result.loaded).withColumn("checked_at", ntz(utc_now())).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/checks/{BATCH_ID}={batch_id}")
+        counted = ingest.count_batches(arrived, lines, result.loaded)
+        ingest.grade_volume(counted, result.raw, as_of).write.mode("overwrite").parquet(f"{work}/batch_checks.parquet")
+        graded = wh.spark.read.parquet(f"{work}/batch_checks.parquet")
+        ingest.append_check_log(wh, ingest.check_log_rows(graded, ntz(utc_now())), key=f"trade-files-{batch_id}")
         result.loaded.select(*ingest.LOADED_COLUMNS).write.mode("overwrite").parquet(
             f"{out}/loaded/{BATCH_ID}={batch_id}"
         )
 
     lines = stream_table(spark, root, "trade_lines")
     run_to_end(lines.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(process))
-    counted = read_sink(spark, f"{out}/checks").drop(BATCH_ID)
-    graded = ingest.grade_volume(counted, wh.table("raw_trades"), as_of)
-    ingest.check_log_rows(graded, F.col("checked_at")).drop("_order").write.mode("overwrite").parquet(f"{out}/check_log")
     return read_sink(spark, f"{out}/loaded").drop(BATCH_ID)
 
-
-def stream_check_log(spark: SparkSession, out: str) -> DataFrame:
-    """The check results a trade-file stream logged, one set per batch."""
-    return spark.read.parquet(f"{out}/check_log")
