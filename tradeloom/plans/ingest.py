@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.numeric import ratio, round_half_even
-from tradeloom.functions.text import strict_timestamp
+from tradeloom.functions.text import base_name, strict_timestamp
 from tradeloom.functions.time import iso_date, ntz
 from tradeloom.operators import checks
 from tradeloom.plans.common import details_json, fresh_warehouse, persist, utc_now
 from tradeloom.schemas import RAW_TRADES
-from tradeloom.session import new_run_dir
 from tradeloom.sources import trade_files
+from tradeloom.sources.landing import read_landed_lines
 from tradeloom.sources.tables import read_table
 from tradeloom.sources.warehouse import Warehouse, next_ids
 
@@ -100,6 +100,7 @@ def count_batches(expected: DataFrame, lines: DataFrame, loaded: DataFrame) -> D
     per_path = dup.groupBy("path").agg(
         F.sum("cnt").cast("bigint").alias("rows"),
         F.count_if(F.col("cnt") > 1).cast("bigint").alias("duplicate_groups"),
+        F.sum(F.col("cnt") - 1).cast("bigint").alias("repeated_rows"),
     )
     bad = stored.groupBy("path").agg(F.count_if(checks.unparsed_quantity()).cast("bigint").alias("bad_rows"))
     drift = trade_files.schema_drift(expected, lines)
@@ -117,6 +118,7 @@ def count_batches(expected: DataFrame, lines: DataFrame, loaded: DataFrame) -> D
         iso_date("logical_date").alias("date"),
         rows.cast("bigint").alias("rows"),
         groups.cast("bigint").alias("duplicate_groups"),
+        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
         bad_rows.cast("bigint").alias("bad_rows"),
         F.col("missing_columns"),
         F.col("unexpected_columns"),
@@ -355,11 +357,19 @@ def register_schema_entries(spark: SparkSession, root: str) -> DataFrame:
     return register_schema(fresh_warehouse(spark, root, "registry"), list(LOADER_REGISTRY_ENTRIES))
 
 
-def load_landed_files(spark: SparkSession, root: str, landing: str, as_of: dt.datetime = INGEST_AS_OF) -> LoadResult:
-    """Load the trade files found under ``landing`` (CSV on storage) into the warehouse at ``root``."""
-    from tradeloom.sources.landing import read_landed_lines
+def landed_files(lines: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The files that were found, with the date in their name, or that of the load where there is none."""
+    name = base_name("path")
+    date = F.to_date(F.nullif(F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2})", 1), F.lit("")).try_cast("date"))
+    return lines.select("path").distinct().select(name.alias("file_name"), "path", F.coalesce(date, F.lit(as_of.date())).alias("logical_date"))
 
-    work = new_run_dir(spark, "landed")
-    read_landed_lines(spark, landing).write.mode("overwrite").parquet(f"{work}/trade_lines.parquet")
-    lines = spark.read.parquet(f"{work}/trade_lines.parquet")
-    return load_landed(Warehouse(spark, root), lines, as_of, work=work)
+
+def load_landed_files(wh: Warehouse, landing: str, as_of: dt.datetime = INGEST_AS_OF) -> DataFrame:
+    """Load the trade files found below the folder ``landing`` and log five checks for each; returns the rows stored.
+
+    Accepted files replace their earlier rows.  Rejected ones keep them; ``batch_grades`` and ``quarantine``
+    beside the warehouse say why.
+    """
+    lines = persist(wh, read_landed_lines(wh.spark, landing), "landed_lines")
+    result, _ = run_trade_checks(wh, lines, landed_files(lines, as_of), as_of)
+    return result.loaded.select(*LOADED_COLUMNS)

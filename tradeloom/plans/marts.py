@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.operators import constraints, coverage, staging, valuation
+from tradeloom.operators import constraints, coverage, gains, staging, valuation
 from tradeloom.session import new_run_dir
 from tradeloom.sources.tables import read_table, table_path
 
@@ -44,6 +44,11 @@ def net_holdings(spark: SparkSession, root: str) -> DataFrame:
     return valuation.net_holdings(trades_usd_value(spark, root))
 
 
+def realized_gains(spark: SparkSession, root: str) -> DataFrame:
+    """The gain of every sale, matched with purchases first in, first out."""
+    return gains.realized_gains(trades_usd_value(spark, root))
+
+
 def portfolio_snapshot(spark: SparkSession, root: str, as_of: dt.datetime = MART_AS_OF) -> DataFrame:
     """Holdings marked to the latest price, computed without writing anything."""
     prices = hourly_prices(spark, root)

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.operators import checks, incidents, repair, reports
+from tradeloom.plans import ingest
 from tradeloom.plans.common import fresh_warehouse, persist
 from tradeloom.plans.repair import remove_batch_duplicates
 from tradeloom.sources.tables import read_table
@@ -66,6 +68,20 @@ def remove_duplicates(spark: SparkSession, root: str, wh: Warehouse | None = Non
     return report
 
 
+def merge_trade_changes(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
+    """Reload the landed batches, remove duplicates, and store the raw trades anew with all changes merged in.
+
+    Returns the rows, quantity and time span of each batch, read back from the stored table.
+    """
+    wh = wh or fresh_warehouse(spark, root, "merge")
+    ingest.load_landed(wh, wh.table("trade_lines"))
+    remove_duplicates(spark, root, wh)
+    return wh.merge_changes("raw_trades").groupBy("source_file").agg(
+        F.count("*").alias("rows"), F.sum("quantity").cast("decimal(38,8)").alias("quantity"),
+        F.min("trade_time").alias("first_trade"), F.max("trade_time").alias("last_trade"),
+    )
+
+
 def verify_alias_mapping(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, rows with and without a user id."""
     return repair.verify_alias_mapping(_raw(spark, root))

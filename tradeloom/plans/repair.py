@@ -72,17 +72,21 @@ def record_actions(wh: Warehouse, actions: DataFrame, write_time: dt.datetime) -
     return audit
 
 
-def triage_and_fix(wh: Warehouse, results: DataFrame, write_time: dt.datetime | None = None) -> DataFrame:
-    """Triage every day and batch, fix auto_fix batches, and record each incident."""
+def triage_and_fix(wh: Warehouse, results: DataFrame, write_time: dt.datetime | None = None, work: str = "") -> DataFrame:
+    """Triage every day and batch, fix auto_fix batches, and record each incident.
+
+    ``work`` begins the names of the steps written on the way, for runs that share a warehouse.
+    """
     raw = wh.table("raw_trades")
     decisions = incidents.triage(results).where(F.col("decision") != incidents.NO_ACTION)
-    decisions = persist(wh, decisions, "decisions")
+    decisions = persist(wh, decisions, f"{work}decisions")
     fixes = repair.apply_auto_fixes(decisions, raw)
-    actions = persist(wh, policy_actions(decisions, fixes), "incident_actions")
+    actions = persist(wh, policy_actions(decisions, fixes), f"{work}incident_actions")
     dup_batches = decisions.where(
         (F.col("decision") == "auto_fix") & F.array_contains("issues", "duplicate_rows")
     ).select(checks.BATCH)
-    remove_batch_duplicates(wh, dup_batches)
+    if not dup_batches.isEmpty():
+        remove_batch_duplicates(wh, dup_batches)
     record_actions(wh, actions, write_time or utc_now())
     return actions
 
