@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -12,7 +13,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_ROWS, documents, prose
-from tradeloom.llm.language import fit_language_model, identify_languages
+from tradeloom.llm import mixing
+from tradeloom.llm.common import hash_fraction
+from tradeloom.llm.language import BUCKETS, LanguageModel, fit_language_model, identify_languages
 from tradeloom.llm.licenses import TEMPLATES, bigrams, scan_inner_statements, scan_licenses
 from tradeloom.llm.mixing import mix_sources, source_rates
 from tradeloom.llm.pii import find_personal_data, fit_span_model, redact
@@ -77,6 +80,33 @@ def test_mix_reaches_its_targets_and_repeats_itself(spark):
     assert mix_sources(documents(spark, [])).count() == 0 and mix_sources(documents(spark, ODD_ROWS)).columns[:2] == ["doc_id", "text"]
 
 
+def test_a_tiny_source_is_repeated_in_parts(spark):
+    """Every document appears as often as separate Poisson draws of the parts of its rate say."""
+    rows = [(1, "x", "en", "tiny"), (2, "y", "en", "tiny"), *((10 + i, "z" * 1_000, "en", "large") for i in range(400))]
+    docs = documents(spark, rows)
+    assert {r.source: r.rate for r in source_rates(docs).collect()}["tiny"] == 100_000.5
+    mixed = mix_sources(docs).where("source = 'tiny'")
+    counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    parts = -(-100_000.5 // mixing.MOST_RATE)
+    limits = np.cumsum([math.exp(-100_000.5 / parts + k * math.log(100_000.5 / parts) - math.lgamma(k + 1)) for k in range(mixing.MOST_COPIES)])
+    chances = spark.range(int(parts)).selectExpr("explode(array(1L, 2L)) as doc_id", "'tiny' as source", "id").select(
+        "doc_id", hash_fraction(F.col("doc_id"), F.col("source"), F.col("id"), seed=17).alias("chance")).toPandas()
+    drawn = np.searchsorted(limits, chances.chance, side="right")
+    assert counts == {doc_id: drawn[chances.doc_id == doc_id].sum() for doc_id in (1, 2)}
+    assert mixed.select("doc_id", "copy").distinct().count() == mixed.count()
+
+
+def test_signs_are_no_letters(spark):
+    found = identify_languages(documents(spark, [(1, "½ ①² 12"), (2, "ª")]), LanguageModel(("aa",), np.zeros((BUCKETS, 1), np.float32), 1.0, 0.0))
+    assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "und", 2: "aa"}
+
+
+def test_many_statements_in_one_text(spark):
+    rows = [(1, "note. " + "Released under the MIT License. " * 3_000)]
+    found = scan_inner_statements(documents(spark, rows)).groupBy("license").count().collect()
+    assert [(r.license, r["count"]) for r in found] == [("MIT", 3_000)]
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     # Invented syllables stand for two languages.
     rng = random.Random(2)
@@ -134,7 +164,7 @@ def test_common_unusual_formats_are_found(spark):
     # Made-up contact data; every second document writes it in a way that the fixed patterns miss.
     rng = random.Random(4)
     number = lambda: (rng.randrange(200, 999), rng.randrange(1000, 9999))
-    rows, planted = [], {}
+    rows, planted, cards = [], {}, set()
     for i in range(1_200):
         (area, line), card = number(), f"4{rng.randrange(10**14):014}"
         card += next(d for d in "0123456789" if passes_luhn(card + d))
@@ -147,14 +177,23 @@ def test_common_unusual_formats_are_found(spark):
         for at, part in enumerate(unusual if i % 2 else usual):
             if i % 2:
                 planted[i, len(text) + 1, len(text) + 1 + len(part)] = ["phone_like", "email_like", "ip_like", "card_like"][at]
+            elif part == card:
+                # The fixed pattern misses a card after a word that ends in digits.
+                cards.add((i, len(text) + 1, len(text) + 17))
             text += f" {part} {prose(i + at, 6)}"
         rows.append((i, f"{text} on 2021-05-03 12:30 it was 3.14159265358 of 1234567890"))
+    # Two cards with one space between them, which the fixed pattern takes for one long number.
+    rows += [(2_000 + i, f"{prose(i, 5)} 4465758382889437 4465758382889437 {prose(i + 1, 5)}") for i in range(3)]
+    for i, text in rows[-3:]:
+        at = text.index("4465")
+        planted |= {(i, at, at + 16): "card_like", (i, at + 17, at + 33): "card_like"}
     docs = documents(spark, rows)
     found = find_personal_data(docs, fit_span_model(docs)).collect()
     added = {(r.doc_id, s.start, s.end): s.kind for r in found for s in r.spans if s.kind.endswith("_like")}
     missed = Counter(kind for span, kind in planted.items() if added.get(span) != kind)
     assert sum(missed.values()) <= 0.02 * len(planted), missed
-    assert len(added.keys() - planted.keys()) <= 0.02 * len(planted)
+    assert all(added.get(span) == kind for span, kind in planted.items() if span[0] >= 2_000)
+    assert len(added.keys() - planted.keys() - cards) <= 0.02 * len(planted)
 
 
 def test_rare_personal_data_teaches_as_well(spark):

@@ -39,6 +39,8 @@ BLOCK_CAPTURES, MOST_BLOCKS = 3000, 1 << 17
 DIRECTORY_KEY_BYTES = 200
 #: Neighbouring records are read together up to this many bytes, and dealt to tasks in stretches of this size.
 READ_BYTES, STRETCH_BYTES = 4 << 20, 64 << 20
+#: Index blocks that one task searches.
+BLOCKS_AT_ONCE = 64
 
 CAPTURE = "file string, offset bigint, length bigint"
 RECORD = pa.schema(
@@ -248,11 +250,12 @@ def find_captures(urls: DataFrame, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(files, pa.string()), pa.array(offsets, pa.int64()), pa.array(lengths, pa.int64())], ["file", "offset", "length"])
 
     requests = urls.select("url").distinct().mapInArrow(locate, "block int, url_key binary").distinct()
-    return requests.repartition("block").sortWithinPartitions("block").mapInArrow(search, CAPTURE)
+    # The rows are tiny, the blocks and records behind them are not; so both searches name the number of their tasks.
+    return requests.repartition(1 + len(places) // BLOCKS_AT_ONCE, "block").sortWithinPartitions("block").mapInArrow(search, CAPTURE)
 
 
 def read_records(captures: DataFrame) -> DataFrame:
-    """The records at the given places, with the columns of ``RECORD``; neighbours are read in one request.
+    """The records at the given places, a written table, with the columns of ``RECORD``; neighbours are read in one request.
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, also for revisits, whose payload is null.
     """
@@ -273,10 +276,11 @@ def read_records(captures: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(values, field.type) for values, field in zip(zip(*records), RECORD)], schema=RECORD)
                 at = end
 
-    stretches = captures.repartition("file", F.floor(F.col("offset") / STRETCH_BYTES))
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // STRETCH_BYTES
+    stretches = captures.repartition(tasks, "file", F.floor(F.col("offset") / STRETCH_BYTES))
     return stretches.sortWithinPartitions("file", "offset").mapInArrow(read, RECORD_COLUMNS)
 
 
 def read_pages(urls: DataFrame, folder: str) -> DataFrame:
     """All archived records of the URLs in column ``url``, found through the index."""
-    return read_records(find_captures(urls, folder))
+    return read_records(stored(find_captures(urls, folder), "found-captures"))

@@ -68,7 +68,11 @@ def take_snapshot(digests: DataFrame) -> Snapshot:
 
 
 def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """The groups whose text may be in the snapshot, by its filters; a text of the snapshot always passes."""
+    """The groups whose text may be in the snapshot, by its filters; a text of the snapshot always passes.
+
+    A delivery that is large for the snapshot is dealt into parts of each bucket, and every part gets the bucket's filter.
+    """
+    parts = 1 + groups.count() // (snapshot.buckets * DIGESTS_PER_BUCKET)
 
     def check(known: pa.Table, new: pa.Table) -> pa.Table:
         if not known.num_rows or not new.num_rows:
@@ -76,8 +80,10 @@ def screen(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
         keys = new.column("key").to_numpy().astype(np.int64).view(np.uint64)
         return new.filter(pa.array(FuseFilter.from_bytes(known.column("filter")[0].as_py()).contains(keys)))
 
-    keyed = in_buckets(groups, snapshot.buckets).select("bucket", "key", "text_sha256")
-    return snapshot.filters.groupBy("bucket").cogroup(keyed.groupBy("bucket")).applyInArrow(check, keyed.schema)
+    part = F.pmod(F.shiftright("key", 24), F.lit(parts)).alias("part")
+    keyed = in_buckets(groups, snapshot.buckets).select("bucket", part, "key", "text_sha256")
+    filters = snapshot.filters.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))))
+    return filters.groupBy("bucket", "part").cogroup(keyed.groupBy("bucket", "part")).applyInArrow(check, keyed.schema)
 
 
 def add_documents(snapshots: list[Snapshot], digests: DataFrame) -> DataFrame:

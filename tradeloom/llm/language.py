@@ -9,7 +9,6 @@ probabilities, and the score below which a prediction is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ from tradeloom.llm.common import hash_fraction, text_slices
 
 BUCKETS = 1 << 13
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 NEW_COLUMNS = {"lang_pred": T.StringType(), "score": T.DoubleType(), "accepted": T.BooleanType()}
 
@@ -53,7 +51,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its probability and whether it is accepted; ``und`` for texts without a letter."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         counts = subword_counts(text)
         chances = softmax((counts @ self.weights / max(1, counts.sum()) / self.temperature)[None])[0]

@@ -159,8 +159,9 @@ def scan_inner_statements(docs: DataFrame, templates: Mapping[str, tuple[str, ..
         keys = key_words(pairs, math.ceil(ratio * len(pairs)))
         for offset, word in enumerate(words):
             if word in keys:
-                spots.setdefault(word, []).append(F.struct(F.lit(at).alias("template"), F.lit(offset).alias("offset"), F.lit(len(words)).alias("size")))
+                spots.setdefault(word, []).append(F.struct(F.lit(at).alias("template"), F.lit(offset).alias("offset")))
     spots_of = F.create_map(*(part for word, places in spots.items() for part in (F.lit(word), F.array(*places))))
+    sizes = F.array(*(F.lit(len(words)) for _, words, _ in known))
     names, pairs_of = F.array(*(F.lit(name) for name, *_ in known)), F.array(*(F.array(*map(F.lit, pairs)) for *_, pairs in known))
 
     def line_words(line: Column, number: Column) -> Column:
@@ -169,7 +170,8 @@ def scan_inner_statements(docs: DataFrame, templates: Mapping[str, tuple[str, ..
 
     def starts(word: Column, at: Column) -> Column:
         places = F.when(word.word.isin(*spots), F.element_at(spots_of, word.word))
-        return F.transform(places, lambda p: F.struct(F.greatest(at - p.offset, F.lit(0)).alias("start"), p.template.alias("template"), p.size.alias("size")))
+        # A window is one number, its start and template; equal numbers are found by hashing, equal structs pair by pair.
+        return F.transform(places, lambda p: F.greatest(at - p.offset, F.lit(0)).cast("bigint") * len(known) + p.template)
 
     named = docs.where(reduce(or_, (F.lower("text").contains(word) for word in spots)))
     placed = named.select("doc_id", F.explode(F.array(F.flatten(F.transform(F.split("text", "\n"), line_words)))).alias("words"))
@@ -177,12 +179,14 @@ def scan_inner_statements(docs: DataFrame, templates: Mapping[str, tuple[str, ..
     placed = placed.select("doc_id", "words", F.explode(F.array(windows)).alias("windows"))
 
     def measured(window: Column) -> Column:
-        own = F.transform(F.slice("words", window.start + 1, window.size), lambda w: w.word)
+        start, template_at = F.floor(window / len(known)).cast("int"), (window % len(known)).cast("int")
+        size = F.get(sizes, template_at)
+        own = F.transform(F.slice("words", start + 1, size), lambda w: w.word)
         pairs = F.array_distinct(F.zip_with(F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))), F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b)))
-        template = F.get(pairs_of, window.template)
+        template = F.get(pairs_of, template_at)
         dice = F.transform(F.array(pairs), lambda p: 2.0 * F.size(F.array_intersect(p, template)) / (F.size(p) + F.size(template)))[0]
-        end = F.least(window.start + window.size, F.size("words"))
-        return F.struct(window.start.alias("start"), end.alias("end"), dice.alias("dice"), F.get(names, window.template).alias("license"))
+        end = F.least(start + size, F.size("words"))
+        return F.struct(start.alias("start"), end.alias("end"), dice.alias("dice"), F.get(names, template_at).alias("license"))
 
     def keep_best(kept: Column, new: Column) -> Column:
         last = F.get(kept, F.size(kept) - 1)

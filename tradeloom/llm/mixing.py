@@ -3,8 +3,10 @@
 Each source has a mean repetition rate: its share of the target over its share of
 the corpus.  Every document draws how often it appears from a Poisson
 distribution with that mean, by inverting it at a number hashed from the seed and
-the document, so a rerun gives the same mix.  The copies are then shuffled
-globally.  Everything runs in built-in functions.
+the document, so a rerun gives the same mix.  A large rate is drawn in parts, since
+independent Poisson draws add up to one of their summed rate; the parts of one document
+go to different tasks.  The copies are then shuffled globally.  Everything runs in
+built-in functions.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm.common import hash_fraction, stored
 
+#: The largest rate that is drawn at once, and more copies than such a draw can give.
+MOST_RATE, MOST_COPIES = 16.0, 128
+
 
 def source_rates(docs: DataFrame, weights: Mapping[str, float] | None = None, growth: float = 1.0) -> DataFrame:
     """source, n_chars, weight and the mean repetition rate of its documents.
@@ -58,15 +63,19 @@ def cumulative_poisson(rate: Column) -> Column:
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, growth: float = 1.0, seed: int = 17) -> DataFrame:
     """The documents of ``docs``, each as often as drawn, in random order.
 
-    Adds ``copy`` (from 1) and ``shuffle_key``, the random number that orders the rows; both replace columns
-    of these names.  Rates are those of ``source_rates``.  Equal rows are drawn alike, since a draw depends on
+    Adds ``copy``, which tells the copies of a document apart, and ``shuffle_key``, the random number that
+    orders the rows; both replace columns of these names.  Rates are those of ``source_rates``.  Equal rows are drawn alike, since a draw depends on
     doc_id, source and seed only.  Null texts add no characters but are drawn like others of their source.
     Other columns are kept.
     """
-    own = "_mix_source", "_mix_sums"
-    rates = stored(source_rates(docs, weights, growth).select(F.col("source").alias(own[0]), cumulative_poisson(F.col("rate")).alias(own[1])), "source-rates")
-    chance = hash_fraction(F.col("doc_id"), F.col("source"), seed=seed)
-    drawn = docs.drop("copy", "shuffle_key").withColumn(own[0], F.coalesce("source", F.lit(""))).join(rates, own[0])
-    times = F.size(F.filter(own[1], lambda limit: limit <= chance))
-    copies = drawn.withColumn("copy", F.explode(F.when(times > 0, F.sequence(F.lit(1), times)))).drop(*own)
+    source, sums, parts, part = own = "_mix_source", "_mix_sums", "_mix_parts", "_mix_part"
+    n_parts = F.greatest(F.ceil(F.col("rate") / MOST_RATE), F.lit(1))
+    rates = source_rates(docs, weights, growth).select(F.col("source").alias(source), n_parts.alias(parts), cumulative_poisson(F.col("rate") / n_parts).alias(sums))
+    sized = docs.drop("copy", "shuffle_key").withColumn(source, F.coalesce("source", F.lit(""))).join(stored(rates, "source-rates"), source)
+    several = sized.where(F.col(parts) > 1).withColumn(part, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(parts) - 1)))
+    drawn = sized.where(F.col(parts) == 1).withColumn(part, F.lit(0).cast("bigint")).unionByName(several.repartition("doc_id", part))
+    chance = hash_fraction(F.col("doc_id"), F.col("source"), F.col(part), seed=seed)
+    times = F.size(F.filter(sums, lambda limit: limit <= chance))
+    before = F.col(part) * MOST_COPIES
+    copies = drawn.withColumn("copy", F.explode(F.when(times > 0, F.sequence(before + 1, before + times)))).drop(*own)
     return copies.withColumn("shuffle_key", F.xxhash64(F.lit(seed), "doc_id", "copy")).orderBy("shuffle_key")

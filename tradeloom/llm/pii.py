@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -133,6 +135,10 @@ def lessons(kind: int, before: str, span: str, after: str, far_before: str, far_
     words = re.findall(r"\b[A-Za-z]{2,}\b", f"{far_before} {far_after}")
     planted = [(before, form, after, True) for form in other_forms(name, span, words)]
     planted += [(far_before, form, far_after, False) for form in lookalikes(name, span, words)]
+    if name == "card":
+        # The fixed pattern takes two numbers with one space between them for a single long one.
+        digits = NOT_DIGITS.sub("", span)
+        planted += [(f"{before}{digits} ", digits, after, True), (before, digits, f" {digits}{after}", True)]
     features = [span_features(a + form + b, len(a), len(a) + len(form), kind) for a, form, b, _ in planted]
     return features, [wanted for *_, wanted in planted]
 
@@ -158,20 +164,19 @@ class SpanModel:
     def find(self, text: str, base: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
         """Accepted candidates that no base span touches; of overlapping ones the more probable, then earlier, stays."""
         taken = sorted((start, end) for start, _, end in base)
-        free = [c for c in candidates(text) if not touches(taken, c[1], c[2])]
+        starts, reach = [start for start, _ in taken], list(accumulate((end for _, end in taken), max))
+        # Of the spans that begin before a candidate's end, one touches it if the furthest end lies beyond its start.
+        free = [c for c in candidates(text) if not (n := bisect_left(starts, c[2])) or reach[n - 1] <= c[1]]
         if not free:
             return []
         chances = self.trees.chance(np.array([span_features(text, s, e, kind) for kind, s, e in free]))
         kinds, found = list(RULES), []
         for chance, (kind, start, end) in sorted(zip(chances, free), key=lambda x: (-x[0], x[1])):
-            if chance >= self.thresholds[kind] and not any(start < e and s < end for s, _, e in found):
-                found.append((start, ADDED[kinds[kind]], end))
-        return sorted(found)
-
-
-def touches(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    """Whether any span shares a character with start to end."""
-    return any(s < end and start < e for s, e in spans)
+            # Spans found so far don't overlap, so only the last one that begins before this one's end can touch it.
+            at = bisect_left(found, (end,))
+            if chance >= self.thresholds[kind] and (not at or found[at - 1][2] <= start):
+                found.insert(at, (start, ADDED[kinds[kind]], end))
+        return found
 
 
 def fit_span_model(docs: DataFrame, sample_spans: int = 2_500, precision: float = 0.98) -> SpanModel | None:
