@@ -2,8 +2,8 @@
 
 ``STAGES`` lists the steps in order.  Each takes the session, the documents that the
 step before it kept, and the folder of input tables.  All steps but the last return
-the columns of the documents.  Rows without doc_id cannot be named as copies and pass
-both de-duplication steps.
+the columns of the documents.  Repeated and missing doc_ids do no harm: copies are
+found and dropped by row.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from tradeloom.llm.common import stored
 from tradeloom.llm.encoder import default_tokenizer
 from tradeloom.sources.tables import read_table
 
+ROW = "_row"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents whose language the model rejects: no letters, or like none it has learned."""
@@ -23,16 +25,25 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return language.identify_languages(docs, model).where("accepted").select(*docs.columns)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row in ``ROW``, written so that it stays the same; doc_ids may repeat or be missing."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of those that are equal without white space."""
-    verdicts = exact_dedup.deduplicate(*exact_dedup.in_two_deliveries(docs))
-    return docs.join(verdicts.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of those that are equal without white space: the longest, then that of smallest doc_id."""
+    rows = with_row_keys(docs)
+    named = rows.select(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW).alias("doc_id"), "text")
+    copies = exact_dedup.deduplicate(*exact_dedup.in_two_deliveries(named)).where(~F.col("kept"))
+    return rows.join(copies.select(f"doc_id.{ROW}"), ROW, "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document of smallest doc_id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near-duplicates."""
+    rows = with_row_keys(docs)
+    groups = simhash.near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle=3, max_bits=2)
+    copies = groups.where("doc_id != component_id")
+    return rows.join(copies.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
