@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from tradeloom.functions.json_text import reencode_details
 from tradeloom.operators import incidents, repair
+from tradeloom.plans import quality
+from tradeloom.sources.warehouse import Warehouse
 
 TS = dt.datetime(2024, 6, 2, 7, 0, 0)
 DRIFT_ALIAS = '{"missing_columns": ["user_id"], "unexpected_columns": ["uid"]}'
@@ -68,10 +71,12 @@ def test_fix_messages_and_dedup(spark):
         "alias.csv": "Removed 3 duplicate rows from alias.csv | "
         "uid→user_id mapping: 3 rows OK, 2 rows with NULL user_id in alias.csv"
     }
-    kept = sorted(r["id"] for r in repair.deduplicate(_trades(spark)).collect())
-    assert kept == [1, 4, 6]
-    again = repair.remove_duplicates_report(repair.deduplicate(_trades(spark))).collect()
-    assert all(r["removed"] == 0 for r in again)
+    root = tempfile.mkdtemp(prefix="tradeloom-repair-")
+    _trades(spark).write.parquet(f"{root}/raw_trades.parquet")
+    wh = Warehouse(spark, root)
+    quality.remove_duplicates(spark, root, wh)
+    assert sorted(r["id"] for r in wh.table("raw_trades").collect()) == [1, 4, 6]
+    assert all(r["removed"] == 0 for r in quality.remove_duplicates(spark, root, wh).collect())
 
 
 def test_details_reencoding():

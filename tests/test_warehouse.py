@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.test_load import LINES, snapshot
 from tradeloom.operators import checks
-from tradeloom.plans import daily, ingest, prices, quality
+from tradeloom.plans import daily, ingest, prices, quality, repair
 from tradeloom.sources.tables import changes_path, read_commits, read_table
 from tradeloom.sources.warehouse import Warehouse
 
@@ -71,6 +71,40 @@ def test_jobs_append_to_their_logs(spark):
     assert quality.alert_outbox(spark, root, wh).count() == wh.table("alert_outbox").count() > 0
 
 
+def test_polled_prices_are_stored(spark):
+    root = data_dir("sf0.001")
+    wh = _warehouse(spark, root)
+    earlier = wh.table("raw_prices")
+    known = {r[0] for r in earlier.select("id").collect()}
+    polled = prices.load_polls(wh, wh.table("price_payloads"), wh.table("coin_ids"))
+    stored = Warehouse(spark, wh.root, snapshot=root).table("raw_prices").where(~F.col("id").isin(known)).collect()
+    want = prices.parse_price_payloads(spark, root).collect()
+    assert len(stored) == polled.count() == len(want) > 0 and len({r["id"] for r in stored}) == len(stored)
+    assert sorted((r["coin"], r["price_usd"]) for r in stored) == sorted((r["coin"], r["price_usd"]) for r in want)
+    assert {r["fetched_at"] for r in stored} <= {r[0] for r in wh.table("price_payloads").select("logical_time").collect()}
+
+
+def test_registry_keeps_entries_it_has(spark):
+    root = data_dir("sf0.001")
+    wh = _warehouse(spark, root)
+    before = {(r["table_name"], r["column_name"]): r for r in wh.table("expected_schemas").collect()}
+    held = next(iter(before))
+    ingest.register_schema(wh, [(*held, "other type", True), ("raw.trades", "new_column", "text", True)])
+    after = {(r["table_name"], r["column_name"]): r for r in Warehouse(spark, wh.root, snapshot=root).table("expected_schemas").collect()}
+    assert after.pop(("raw.trades", "new_column"))["data_type"] == "text" and after == before
+
+
+def test_reply_decisions_are_recorded(spark):
+    root = data_dir("sf0.001")
+    wh = _warehouse(spark, root)
+    logged, replies = wh.table("agent_actions").count(), wh.table("agent_replies").count()
+    recorded = repair.record_reply_decisions(spark, root, wh).collect()
+    log = wh.table("agent_actions").orderBy(F.desc("id")).limit(replies).collect()
+    assert len(recorded) == replies and wh.table("agent_actions").count() == logged + replies == logged + wh.table("alert_outbox").count()
+    listed = lambda rows: sorted(repr((r["source_file"], r["decision"], r["action_taken"], r["diagnosis"])) for r in rows)
+    assert listed(log) == listed(recorded)
+
+
 def test_rejected_batches_are_quarantined(spark, snapshot):
     wh = _warehouse(spark, snapshot)
     ingest.trade_contract_violations(spark, snapshot, wh)

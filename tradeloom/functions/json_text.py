@@ -59,4 +59,4 @@ def parse_whole_json(text: Column) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(listed.isNotNull() & member.isNotNull(), F.try_parse_json(text))
+    return F.when(member.isNotNull(), F.try_variant_get(listed, "$[0]", "variant"))

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.operators import reports
-from tradeloom.sources.tables import read_table
+from tradeloom.plans.common import fresh_warehouse, persist
 
 
-def dashboard_panels(actions: DataFrame, results: DataFrame) -> dict[str, DataFrame]:
-    """Every panel of the page over the newest 200 actions and 500 check results.
+def dashboard_panels(recent_actions: DataFrame, recent_checks: DataFrame) -> dict[str, DataFrame]:
+    """Every panel of the page over the newest 200 actions and 500 check results, as ``reports`` lists them.
 
     The failure trend is only drawn when the recent results span more than one day.
     """
-    recent_actions = reports.recent_actions(actions)
-    recent_checks = reports.recent_checks(results)
     days = reports.distinct_check_days(recent_checks)
     trend = reports.daily_failures(recent_checks)
     if not days.first()["show_trend"]:
@@ -41,8 +39,12 @@ def dashboard_panels(actions: DataFrame, results: DataFrame) -> dict[str, DataFr
 
 
 def monitoring_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """All panels as (panel, row) pairs, each row as JSON."""
-    panels = dashboard_panels(read_table(spark, root, "agent_actions"), read_table(spark, root, "check_results"))
+    """All panels as (panel, row) pairs, each row as JSON; both logs are read once, for their newest rows."""
+    wh = fresh_warehouse(spark, root, "dashboard")
+    panels = dashboard_panels(
+        persist(wh, reports.recent_actions(wh.table("agent_actions")), "recent_actions"),
+        persist(wh, reports.recent_checks(wh.table("check_results")), "recent_checks"),
+    )
     parts = [
         df.select(F.lit(name).alias("panel"), F.to_json(F.struct(*df.columns)).alias("row"))
         for name, df in panels.items()

@@ -147,9 +147,9 @@ def reply_actions(parsed: DataFrame, replies_df: DataFrame, results: DataFrame,
     )
 
 
-def record_reply_decisions(spark: SparkSession, root: str) -> DataFrame:
+def record_reply_decisions(spark: SparkSession, root: str, wh: Warehouse | None = None) -> DataFrame:
     """Turn every agent reply into an audit row, running safe fixes for auto_fix."""
-    wh = fresh_warehouse(spark, root, "replies")
+    wh = wh or fresh_warehouse(spark, root, "replies")
     replies_df = wh.table("agent_replies")
     actions = reply_actions(
         replies.parse_replies(replies_df), replies_df, wh.table("check_results"), wh.table("raw_trades")

@@ -181,18 +181,6 @@ def with_ids(rows: DataFrame, blocks: DataFrame, base: int, as_of: dt.datetime)
     ).withColumn("ingested_at", ntz(as_of)).drop("_start")
 
 
-def stamp_ids(lines: DataFrame, max_existing_id: int, as_of: dt.datetime) -> DataFrame:
-    """Give each data line an id above ``max_existing_id`` that rises in file order.
-
-    id = base + block start + line_no.  The ids depend only on the paths and
-    line numbers, never on how the input is split into tasks.
-    """
-    data = lines.where(F.col("line_no") >= 1).select("path", "line_no")
-    return with_ids(data, id_blocks(lines), max_existing_id, as_of).select(
-        base_name("path").alias("source_file"), "line_no", "id", "ingested_at", "path"
-    )
-
-
 def profile_source_files(expected: DataFrame, lines: DataFrame) -> DataFrame:
     """Per expected file: whether it arrived, its size, header and data-row count.
 
