@@ -8,6 +8,7 @@ found and dropped by row.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row in ``ROW``, written so that it stays the same; doc_ids may repeat or be missing."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+    """The documents with a number for each row in ``ROW``; doc_ids may repeat or be missing.
+
+    It is made of the row's file and its place there, so every reading gives the same.  Documents that don't come
+    straight from files are written first.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = stored(docs, "documents")
+    # One short row per file, of the files that the driver has listed for the scan anyway.
+    paths = sorted(row[0] for row in docs.select("_metadata.file_path").distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), "_file bigint, _path string")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias(ROW))
+    return placed.join(F.broadcast(files), "_path").withColumn(ROW, F.shiftleft("_file", 40) + F.col(ROW)).drop("_file", "_path")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
