@@ -14,7 +14,7 @@ from tradeloom.llm.components import connected_components
 from tradeloom.llm.exact_dedup import add_documents, deduplicate, in_two_deliveries, take_snapshot, text_digests
 from tradeloom.llm.fuse import FuseFilter, build_filter
 from tradeloom.llm.passages import remove_repeated_passages
-from tradeloom.llm import simhash
+from tradeloom.llm import passages, simhash
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -157,3 +157,19 @@ def test_repeated_passages(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in found if r.doc_id is not None} == want
     assert sorted(r.text for r in found if r.doc_id is None) == ["", "a text without a number"]
     assert sum(removed > 0 for _, removed, _ in want.values()) > 50
+
+
+def test_a_passage_in_every_document_adds_one_place_to_its_group():
+    hashes, parts = np.full(5_000, 77, np.uint64), 10
+    for later_only, known in ((True, 4_999), (False, 5_000)):
+        rows = [row for batch in passages.deal(hashes, np.arange(5_000), np.zeros(5_000, np.int64), parts, later_only) for row in batch.to_pylist()]
+        compared, apart = sorted(rows, key=lambda row: row["part"])
+        assert compared["part"] == 7 and np.frombuffer(compared["doc_ids"], "<i8").tolist() == [0]
+        assert parts <= apart["part"] < 2 * parts and not apart["hashes"] and len(apart["doc_ids"]) == 8 * known
+
+
+def test_repeated_passages_over_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(passages, "GROUP_BYTES", 500)
+    rows = [(i, f"{prose(i, 30, 9_999)} {prose(i % 7 + 900, 40)}") for i in range(90)]
+    found = remove_repeated_passages(documents(spark, rows, parts=6)).collect()
+    assert {r.doc_id: r.n_removed >= 40 for r in found} == {i: i >= 7 for i in range(90)}

@@ -9,8 +9,10 @@ same place within the window, however they are aligned.  Only windows around an
 that occurs twice are then extended to all of their 20 words and compared.
 
 Both comparisons deal hashes to groups by value.  Each task first settles what repeats
-among its own rows and sends one row per distinct hash, so a passage in a third of all
-documents adds a row per task to its group, not one per document.
+among about a million of its hashes at a time, and sends only the first place of each to
+the hash's group.  The other places are already decided and travel apart from it.  So a
+passage in every document adds 20 bytes per million hashes to its group, not a place per
+document.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 #: Text behind one group of hashes; the number of groups grows with the corpus.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 8_000_000
+#: Hashes that a task gathers before it deals them out; more of them share a row, however many groups there are.
+DEALT_AT_ONCE = 1_000_000
 
 PACKED = "part bigint, hashes binary, doc_ids binary, starts binary"
 PLACES = "doc_id bigint, starts binary"
@@ -78,12 +82,26 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def deal_all(found: Iterator[tuple[np.ndarray, ...]], parts: int, later_only: bool) -> Iterator[pa.RecordBatch]:
+    """Deal the hashes, doc_ids and starts of many slices of text together."""
+    held, size = [], 0
+    for places in found:
+        held.append(places)
+        size += len(places[0])
+        if size >= DEALT_AT_ONCE:
+            yield from deal(*map(np.concatenate, zip(*held)), parts, later_only)
+            held, size = [], 0
+    if held:
+        yield from deal(*map(np.concatenate, zip(*held)), parts, later_only)
+
+
 def deal(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, parts: int, later_only: bool) -> Iterator[pa.RecordBatch]:
-    """Send the first place of each hash to the hash's group, and the places already known to be wanted.
+    """Send the first place of each hash to the hash's group, and the places already known to be wanted elsewhere.
 
-    Wanted are all places of a repeated hash, or with ``later_only`` all but its first.  Known places travel
-    without their hash.  Of the others' hashes the group takes a part and the rest is sent: 64 bits where it
-    decides, and 32 bits where it only tells what to look at closer, which few of a group's hashes share.
+    Wanted are all places of a repeated hash, or with ``later_only`` all but its first.  Known places need no
+    comparison: they travel without their hash, in one row, to one of as many further groups.  Of the others'
+    hashes the group takes a part and the rest is sent: 64 bits where it decides, and 32 bits where it only tells
+    what to look at closer, which few of a group's hashes share.
     """
     order = np.lexsort((starts, doc_ids, hashes))
     hashes, doc_ids, starts = hashes[order], doc_ids[order], starts[order]
@@ -95,7 +113,9 @@ def deal(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, parts: int
         known[:-1] |= known[1:]
     group = (hashes % np.uint64(parts)).astype(np.int64)
     rest = (hashes // np.uint64(parts)).astype(rest_type(later_only))
-    for chosen, with_hash in ((first, True), (known, False)):
+    # Chosen by a place, not by a hash, which many tasks may share.
+    apart = parts + int((combined(doc_ids[known][:1].astype(np.uint64), starts[known][:1].astype(np.uint64)) % np.uint64(parts)).sum())
+    for chosen, group, with_hash in ((first, group, True), (known, np.full(len(hashes), apart), False)):
         some = np.flatnonzero(chosen)
         some = some[np.lexsort((starts[some], doc_ids[some], group[some]))]
         cuts = [0, *(np.flatnonzero(np.diff(group[some])) + 1).tolist(), len(some)]
@@ -157,21 +177,21 @@ def with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
 def anchors(docs: DataFrame, parts: int) -> DataFrame:
     """Every document's anchors, dealt by hash."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         for rows in text_slices(batches):
             words = Words(rows.column("text").to_pylist())
             hashes = run_hashes(words.hashes, ANCHOR)
             size = len(hashes)
             at = np.flatnonzero(np.isin(words.position[:size] % PERIOD, COVER) & (words.left[:size] >= ANCHOR))
-            yield from deal(hashes[at], rows.column("doc_id").to_numpy()[words.doc[at]], words.position[at], parts, later_only=False)
+            yield hashes[at], rows.column("doc_id").to_numpy()[words.doc[at]], words.position[at]
 
-    return docs.mapInArrow(find, PACKED)
+    return docs.mapInArrow(lambda batches: deal_all(find(batches), parts, later_only=False), PACKED)
 
 
 def windows(marked: DataFrame, parts: int) -> DataFrame:
     """The windows around the marked anchors of each document, dealt by the hash of all their words."""
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         marked_only = (batch.filter(batch.column("places").is_valid()) for batch in batches)
         for rows in text_slices(marked_only):
             words = Words(rows.column("text").to_pylist())
@@ -183,9 +203,9 @@ def windows(marked: DataFrame, parts: int) -> DataFrame:
                 np.add.at(near, words.first[doc] + marks + 1, -1)
             size = len(hashes)
             at = np.flatnonzero((np.cumsum(near)[:size] > 0) & (words.left[:size] >= WINDOW))
-            yield from deal(hashes[at], rows.column("doc_id").to_numpy()[words.doc[at]], words.position[at], parts, later_only=True)
+            yield hashes[at], rows.column("doc_id").to_numpy()[words.doc[at]], words.position[at]
 
-    return marked.mapInArrow(extend, PACKED)
+    return marked.mapInArrow(lambda batches: deal_all(extend(batches), parts, later_only=True), PACKED)
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
