@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from tradeloom.functions.time import epoch_micros, hour_start
 
 
-def stage_trades(raw: DataFrame) -> DataFrame:
+def stage_trades(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Cleaned trades: trimmed user, upper-trimmed coin, lower-trimmed side.
 
     Keeps rows with a user, coin, time and a positive quantity.  ``trim`` strips
     spaces only, so tabs stay and a blank user becomes ''.  Repeated rows,
     unusual sides and unknown coins all stay; only repair removes duplicates.
+    ``keep`` names further columns to pass on.
     """
     user = F.trim("user_id")
     coin = F.upper(F.trim("coin"))
@@ -30,6 +32,7 @@ def stage_trades(raw: DataFrame) -> DataFrame:
         "trade_time",
         "source_file",
         "ingested_at",
+        *keep,
     )
 
 

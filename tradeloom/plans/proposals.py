@@ -34,11 +34,16 @@ def proposed_prices(staged_trades: DataFrame, prices: DataFrame, window_seconds:
     )
 
 
-def proposed_quantities(raw: DataFrame) -> DataFrame:
-    """For every trade whose quantity text could not be parsed, the number in it, alone or followed by the trade's own coin."""
+def proposed_quantity() -> Column:
+    """The number in a raw trade's quantity text, alone or followed by the trade's own coin."""
     text, coin = F.trim("raw_quantity"), F.upper(F.trim("coin"))
     number = F.when(F.upper(text).endswith(F.concat(F.lit(" "), coin)), F.left(text, F.length(text) - F.length(coin))).otherwise(text)
-    quantity = lenient_decimal(number)
+    return lenient_decimal(number)
+
+
+def proposed_quantities(raw: DataFrame) -> DataFrame:
+    """A quantity for every trade whose quantity text could not be parsed."""
+    quantity = proposed_quantity()
     return raw.where(checks.unparsed_quantity()).select(
         "id", checks.BATCH, "coin", "raw_quantity", quantity.alias("proposed_quantity"), decision(quantity).alias("decision")
     )
