@@ -38,7 +38,7 @@ GROUP_BYTES = 8_000_000
 DEALT_AT_ONCE = 1_000_000
 
 PACKED = "part bigint, hashes binary, doc_ids binary, starts binary"
-PLACES = "doc_id bigint, starts binary"
+PLACES = "doc_id bigint, start int"
 
 
 def combined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -141,7 +141,10 @@ PACKED_ROWS = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("doc_id
 
 
 def settle(dealt: DataFrame, later_only: bool) -> DataFrame:
-    """The wanted places of each document over all tasks: doc_id and its packed starts, in one or more rows."""
+    """The wanted places of all documents, one row each.
+
+    A document's places come from many groups, so packing them here would make a row per group and document.
+    """
 
     def compare(rows: pa.Table) -> pa.Table:
         own, known = (rows.filter(pa.array([bool(h) == keep for h in rows.column("hashes").to_pylist()], pa.bool_())) for keep in (True, False))
@@ -160,18 +163,19 @@ def settle(dealt: DataFrame, later_only: bool) -> DataFrame:
             wanted[:-1] |= wanted[1:] & again[1:]
         doc_ids = np.concatenate([doc_ids[wanted], joined(known, "doc_ids", "<i8")])
         starts = np.concatenate([starts[wanted], joined(known, "starts", "<i4")])
-        order = np.argsort(doc_ids, kind="stable")
-        doc_ids, starts = doc_ids[order], starts[order]
-        cuts = np.flatnonzero(np.diff(doc_ids)) + 1
-        firsts = np.concatenate([[0], cuts])[: len(doc_ids)].astype(np.int64)
-        return pa.table({"doc_id": pa.array(doc_ids[firsts], pa.int64()), "starts": pa.array([s.tobytes() for s in np.split(starts, cuts)][: len(firsts)], pa.binary())})
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "start": pa.array(starts, pa.int32())})
 
     return dealt.groupBy("part").applyInArrow(compare, PLACES)
 
 
 def with_places(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``docs`` with all packed starts of their doc_id as the array ``places``, null where there are none."""
-    return docs.join(places.groupBy("doc_id").agg(F.collect_list("starts").alias("places")), "doc_id", "left")
+    """``docs`` with all starts of their doc_id as the array ``places``, null where there are none."""
+    return docs.join(places.groupBy("doc_id").agg(F.collect_list("start").alias("places")), "doc_id", "left")
+
+
+def place_arrays(rows: pa.RecordBatch) -> Iterator[np.ndarray | None]:
+    """The places of each document, None where there are none."""
+    return (places.values.to_numpy().astype(np.int64) if places.is_valid else None for places in rows.column("places"))
 
 
 def anchors(docs: DataFrame, parts: int) -> DataFrame:
@@ -197,8 +201,7 @@ def windows(marked: DataFrame, parts: int) -> DataFrame:
             words = Words(rows.column("text").to_pylist())
             hashes = run_hashes(words.hashes, WINDOW)
             near = np.zeros(len(words.hashes) + 1, np.int64)
-            for doc, places in enumerate(rows.column("places").to_pylist()):
-                marks = np.frombuffer(b"".join(places), "<i4").astype(np.int64)
+            for doc, marks in enumerate(place_arrays(rows)):
                 np.add.at(near, words.first[doc] + np.maximum(marks - (PERIOD - 1), 0), 1)
                 np.add.at(near, words.first[doc] + marks + 1, -1)
             size = len(hashes)
@@ -226,20 +229,19 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            found = [keep_words(text, places) for text, places in zip(rows.column("text").to_pylist(), rows.column("places").to_pylist())]
+            found = [keep_words(text, places) for text, places in zip(rows.column("text").to_pylist(), place_arrays(rows))]
             columns = [pa.array(values, kind) for values, kind in zip(zip(*found), (pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *columns], ["doc_id", "n_words", "n_removed", "text"])
 
     return with_places(texts, repeated).mapInArrow(cut, "doc_id bigint, n_words bigint, n_removed bigint, text string")
 
 
-def keep_words(text: str | None, places: list[bytes] | None) -> tuple[int, int, str]:
-    """The number of words, how many the windows at ``places`` cover, and the others joined by one space."""
+def keep_words(text: str | None, starts: np.ndarray | None) -> tuple[int, int, str]:
+    """The number of words, how many the windows at ``starts`` cover, and the others joined by one space."""
     words = split_words(text)
     removed = 0
-    if places:
+    if starts is not None:
         cover = np.zeros(len(words) + WINDOW + 1, np.int64)
-        starts = np.frombuffer(b"".join(places), "<i4").astype(np.int64)
         starts = starts[starts + WINDOW <= len(words)]
         np.add.at(cover, starts, 1)
         np.add.at(cover, starts + WINDOW, -1)
