@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.plans import backfill, proposals
 from tradeloom.schemas import AGENT_ACTIONS, CHECK_RESULTS, RAW_PRICES, RAW_TRADES
-from tradeloom.sources.tables import read_table
+from tradeloom.sources.tables import read_commits, read_table
 from tradeloom.sources.warehouse import Warehouse
 
 HEADER = "user_id,coin,side,quantity,trade_time"
@@ -69,6 +69,22 @@ def test_each_date_starts_from_the_table_the_last_one_repaired(spark, root):
     assert read_table(spark, f"{wh.root}/marts", "fct_trades_usd_value").where("trade_id > 100 OR coin = 'ETH'").count() == 1
 
 
+def test_dates_are_loaded_and_repaired_together(spark, root):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="tradeloom-wh-"), snapshot=root)
+    backfill.run_dates(wh)
+    assert len(read_commits(spark, wh.root, "raw_trades")) == 2
+    ids = {r["source_file"]: r["id"] for r in wh.table("raw_trades").groupBy("source_file").agg(F.max("id").alias("id")).collect()}
+    assert ids["a1.csv"] < ids["a2.csv"]
+
+
+def test_a_batch_that_is_due_again_is_loaded_after_its_first_repair(spark):
+    days = [FIRST + dt.timedelta(days=n) for n in range(4)]
+    names = ["a.csv", "b.csv", "a.csv", "c.csv"]
+    due = [(name, f"in/{day}/{name}", day) for name, day in zip(names, days)]
+    expected = spark.createDataFrame(due, "file_name string, path string, logical_date date")
+    assert backfill.side_by_side(expected, days) == [days[:2], days[2:]]
+
+
 def test_a_single_date(spark, root):
     report = _report(backfill.backfill_daily_runs(spark, root, [SECOND]).collect())
     assert report["a2.csv"] == (1, "pass", "pass", None, "no_action", 0) and set(report) == {"a2.csv", "b2.csv"}
