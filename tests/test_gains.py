@@ -8,6 +8,7 @@ from collections import Counter, defaultdict, deque
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tradeloom.operators.gains import realized_gains
@@ -54,6 +55,25 @@ def test_matches_equal_a_queue(spark, section):
     assert Counter((r.buy_id, r.sell_id, r.quantity, r.closed_at, r.gain_usd) for r in found) == by_queue(trades)
 
 
+def test_a_user_with_many_trades_is_dealt_over_tasks(spark):
+    trades = [(i, "a", "BTC", "buy" if i % 2 else "sell", Decimal(1), dt.datetime(2024, 6, 1) + dt.timedelta(minutes=i), None) for i in range(400)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = realized_gains(spark.createDataFrame(trades, VALUED), 20)
+        assert found.select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_repeated_trades_each_count_in_every_section(spark):
+    at = dt.datetime(2024, 6, 1)
+    trades = [*[(1, "a", "BTC", "buy", Decimal(1), at, None)] * 4, (2, "a", "BTC", "sell", Decimal(4), at, None)]
+    found = realized_gains(spark.createDataFrame(trades, VALUED), 1).collect()
+    assert [(r.buy_id, r.sell_id, r.quantity) for r in found] == [(1, 2, 4)]
+
+
 def test_users_who_only_buy_have_no_gains(spark):
     trades = [(1, "a", "BTC", "buy", Decimal(1), dt.datetime(2024, 6, 1), None)]
     assert realized_gains(spark.createDataFrame(trades, VALUED)).count() == 0
